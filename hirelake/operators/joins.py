@@ -1,0 +1,22 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A rate table lists currencies; ISO 4217 has fewer than 200 codes, so anything
+# near this bound is a broken input and falls back to a shuffle join.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the bound the plain
+    DataFrame is returned and Spark picks a shuffle join (or an adaptive
+    broadcast, if runtime statistics allow).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

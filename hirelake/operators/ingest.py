@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.schemas import EMPLOYER_ITEM, VACANCY_ITEM
-from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, exploded_items,
-                                     page_stats, whole_number)
+from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, page_stats, raw_items,
+                                     typed_items, whole_number)
 
 # Host of the job board; only employers with a page there have crawlable vacancies.
 BOARD_HOST = "jobs.example"
@@ -24,7 +24,7 @@ _ITEM_ID = T.StructType([T.StructField("id", T.StringType())])
 
 def scan_json_pages(landed: DataFrame) -> DataFrame:
     """Every element of every usable response, with its 0-based position."""
-    rows = exploded_items(landed)
+    rows = raw_items(landed)
     return (rows.select("fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"),
                         F.from_json("item", _ITEM_ID).getField("id").alias("item_id"), "item")
             .dropDuplicates(["fetch_id", "pos"]))
@@ -192,6 +192,6 @@ def approx_distinct_vacancy_ids(landed: DataFrame, rsd: float = 0.005) -> DataFr
     With a relative standard deviation of 0.5%, the estimate stays within 2% of
     the exact count in well over 95% of runs.
     """
-    items = exploded_items(landed)
-    ids = whole_number(F.from_json("item", _ITEM_ID).getField("id"))
+    items = typed_items(landed, _ITEM_ID)
+    ids = whole_number(F.col("rec.id"))
     return items.agg(F.approx_count_distinct(ids, rsd).cast("double").alias("estimate"))

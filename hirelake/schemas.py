@@ -70,18 +70,8 @@ TABLE_SCHEMAS = {
 # Declared limits of the stored vacancies table (VARCHAR(n)), in code points.
 VACANCY_LENGTH_LIMITS = [("vac_name", 255), ("vac_url", 255), ("area_name", 200), ("address", 255)]
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-# First-level parse of a landed page: items stay raw JSON text so that no item
-# member can make the page look malformed; any other member is skipped.
-PAGE_ENVELOPE = T.StructType([
-    T.StructField("items", T.ArrayType(T.StringType())),
-    T.StructField("pages", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
-
-# Second-level parse of one vacancy item. Typed leaves turn a value of the wrong
-# JSON type into NULL without touching sibling members.
+# One vacancy item. Typed leaves turn a value of the wrong JSON type into NULL
+# without touching sibling members.
 VACANCY_ITEM = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -103,12 +93,7 @@ EMPLOYER_ITEM = T.StructType([
     T.StructField("alternate_url", T.StringType()),
 ])
 
-# Currency dictionary: entries stay raw JSON so one odd entry spoils nothing.
-CURRENCY_ENVELOPE = T.StructType([
-    T.StructField("currency", T.ArrayType(T.StringType())),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
-
+# One entry of a currency dictionary's currency array.
 CURRENCY_ENTRY = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("rate", T.DoubleType()),

@@ -6,10 +6,9 @@ with equal ``fetch_id`` are copies of one response. For every request page the
 *current* response is the usable one with the greatest ``fetched_at``, then the
 greatest ``fetch_id``; later rows are judged by that time, not by arrival.
 
-Bodies are parsed once, map-side, in two levels: the envelope keeps each item
-as raw JSON text so no item member can make a page look malformed, and items
-are then parsed with a typed schema in which a value of the wrong JSON type
-becomes NULL. Only the narrow typed records are shuffled, never raw bodies.
+Bodies are parsed once, map-side, with a typed schema in which a value of the
+wrong JSON type becomes NULL without touching its siblings. Only the narrow
+typed records are shuffled, never raw bodies.
 """
 
 from __future__ import annotations
@@ -18,29 +17,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelake.schemas import CORRUPT_COLUMN, PAGE_ENVELOPE
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 PAGE_KEYS = ["request_key", "page"]
 
+# Element type for jobs that only count items.
+_NO_MEMBERS = T.StructType([])
+
 
 def whole_number(text: Column) -> Column:
     """Text of a whole number as bigint, else NULL (digits with an optional '-')."""
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
-def parse_pages(landed: DataFrame) -> DataFrame:
-    """Add ``items`` (raw JSON text per element), ``declared_pages``, ``item_count`` and ``usable``."""
-    env = F.from_json(F.col("body"), PAGE_ENVELOPE, _JSON_OPTIONS)
-    parsed = landed.withColumn("_env", env)
-    usable = F.col("_env.items").isNotNull() & F.col(f"_env.{CORRUPT_COLUMN}").isNull()
+def _envelope(element: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("items", T.ArrayType(element)), T.StructField("pages", T.StringType())])
+
+
+def parse_pages(landed: DataFrame, item_schema: T.StructType | None = None) -> DataFrame:
+    """Add ``usable``, ``declared_pages``, ``item_count`` and typed ``items`` from ``body``.
+
+    The body is parsed once with the typed item schema. Malformed JSON leaves
+    no partial result, so a missing ``items`` means the page is unusable, with
+    one exception: an element that is not an object fails the typed array. Only
+    for rows without typed items is the body parsed again with items as raw
+    JSON text, and each element is then parsed on its own.
+    """
+    element = item_schema if item_schema is not None else _NO_MEMBERS
+    parsed = (landed
+              .withColumn("_t", F.from_json(F.col("body"), _envelope(element), _JSON_OPTIONS))
+              .withColumn("_r", F.when(F.col("_t.items").isNull(),
+                                       F.from_json(F.col("body"), _envelope(T.StringType()), _JSON_OPTIONS))))
+    items = F.coalesce(F.col("_t.items"),
+                       F.transform(F.col("_r.items"), lambda x: F.from_json(x, element, _JSON_OPTIONS)))
+    usable = F.col("_t.items").isNotNull() | F.col("_r.items").isNotNull()
     return (parsed
             .withColumn("usable", usable)
-            .withColumn("items", F.when(usable, F.col("_env.items")))
-            .withColumn("declared_pages", F.when(usable, F.col("_env.pages").try_cast("int")))
+            .withColumn("items", items)
+            .withColumn("declared_pages",
+                        F.when(usable, F.coalesce(F.col("_t.pages"), F.col("_r.pages")).try_cast("int")))
             .withColumn("item_count", F.when(usable, F.size(F.col("items"))))
-            .drop("_env", "body"))
+            .drop("_t", "_r", "body"))
 
 
 def page_meta(landed: DataFrame) -> DataFrame:
@@ -77,19 +95,22 @@ def current_responses(landed: DataFrame) -> DataFrame:
                     F.col("current.declared_pages").cast("int").alias("declared_pages")))
 
 
-def exploded_items(landed: DataFrame, item_schema: T.StructType | None = None) -> DataFrame:
-    """One row per element of every usable landed row, with ``pos`` from 0.
+def raw_items(landed: DataFrame) -> DataFrame:
+    """One row per element of every usable landed row, the element kept as JSON text.
 
-    With ``item_schema`` the element is parsed into the struct column ``rec``;
-    otherwise the raw element text stays in ``item``. Copies of a response are
-    not removed here.
+    ``pos`` counts from 0. Copies of a response are not removed here.
     """
-    parsed = parse_pages(landed).where(F.col("usable"))
-    rows = parsed.select("fetch_id", "request_key", "page", "fetched_at",
-                         F.posexplode("items").alias("pos", "item"))
-    if item_schema is not None:
-        rows = rows.withColumn("rec", F.from_json(F.col("item"), item_schema, _JSON_OPTIONS)).drop("item")
-    return rows
+    env = F.from_json(F.col("body"), _envelope(T.StringType()), _JSON_OPTIONS)
+    return (landed.withColumn("_r", env).where(F.col("_r.items").isNotNull())
+            .select("fetch_id", "request_key", "page", "fetched_at",
+                    F.posexplode("_r.items").alias("pos", "item")))
+
+
+def typed_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
+    """One row per element of every usable landed row, parsed into the struct ``rec``."""
+    return (parse_pages(landed, item_schema).where(F.col("usable"))
+            .select("fetch_id", "request_key", "page", "fetched_at",
+                    F.posexplode("items").alias("pos", "rec")))
 
 
 def current_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
@@ -99,10 +120,9 @@ def current_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
     usable responses take part in the choice through a marker row, because an
     empty newer response makes an older one non-current.
     """
-    parsed = parse_pages(landed).where(F.col("usable"))
-    rows = (parsed.select("fetch_id", "request_key", "page", "fetched_at",
-                          F.posexplode_outer("items").alias("pos", "item"))
-            .withColumn("rec", F.from_json(F.col("item"), item_schema, _JSON_OPTIONS)).drop("item"))
+    parsed = parse_pages(landed, item_schema).where(F.col("usable"))
+    rows = parsed.select("fetch_id", "request_key", "page", "fetched_at",
+                         F.posexplode_outer("items").alias("pos", "rec"))
     per_page = Window.partitionBy(*PAGE_KEYS)
     chosen = (rows.withColumn("_cur", F.max(_newest()).over(per_page))
               .where((F.col("fetch_id") == F.col("_cur.fetch_id")) & F.col("pos").isNotNull())

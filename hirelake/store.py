@@ -1,0 +1,122 @@
+"""Versioned tables published through an append-only commit log.
+
+Parquet folders cannot be updated in place, and several tables cannot be
+replaced in one step, so jobs write new data into fresh folders and then
+publish with one commit record:
+
+    <root>/data/<table>/<job>-<attempt>/   data files written by a job attempt
+    <root>/_log/<seq>-<job>/part-*.json    one commit record
+
+A record lists, for each table it touches, every data path that makes up the
+table from then on (an append lists the old paths plus its new folder). A table
+is read from the highest committed record that names it, so readers see the
+previous version until the record lands, a job that stops before committing
+leaves nothing visible, and a record covering several tables publishes them
+together. A job key identifies a job and its input; rerunning a committed job
+writes nothing. Attempt folders are never deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("job_key", T.StringType()),
+    T.StructField("committed_at", T.StringType()),
+    T.StructField("tables", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("paths", T.ArrayType(T.StringType())),
+    ]))),
+])
+
+STORE_DIR_SETTING = "hirelake.store.dir"
+
+
+def store_root(spark: SparkSession, store_dir: str | None = None) -> str:
+    """The store folder: the argument, else the ``hirelake.store.dir`` setting."""
+    root = store_dir or spark.conf.get(STORE_DIR_SETTING, None)
+    if not root:
+        raise RuntimeError(f"pass store_dir or set {STORE_DIR_SETTING} to a folder shared by all executors")
+    return root.rstrip("/")
+
+
+def fingerprint(df: DataFrame, columns: list[str]) -> str:
+    """A short digest of a table's contents in ``columns`` (row count and an order-free hash sum)."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*columns)).cast("string").alias("h")).collect()[0]
+    return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()[:16]
+
+
+def job_key(name: str, *parts: str) -> str:
+    digest = hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
+    return f"{name}-{digest}"
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def open(cls, spark: SparkSession, store_dir: str | None = None, namespace: str | None = None) -> "TableStore":
+        root = store_root(spark, store_dir)
+        if namespace:
+            root = f"{root}/{hashlib.sha1(namespace.encode()).hexdigest()[:12]}"
+        return cls(spark, root)
+
+    def log(self) -> DataFrame:
+        try:
+            return (self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_log"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _entries(self) -> list:
+        # The log holds one small record per commit; reading it whole is cheap.
+        return self.log().orderBy("seq").collect()
+
+    def is_committed(self, key: str) -> bool:
+        return any(r["job_key"] == key for r in self._entries())
+
+    def paths(self, table: str) -> list[str] | None:
+        current = None
+        for r in self._entries():
+            for t in r["tables"] or []:
+                if t["name"] == table:
+                    current = list(t["paths"])
+        return current
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        paths = self.paths(table)
+        if paths is None:
+            raise KeyError(f"table {table} has no committed version in {self.root}")
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def new_folder(self, table: str, key: str) -> str:
+        return f"{self.root}/data/{table}/{key}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, df: DataFrame, table: str, key: str) -> str:
+        """Write ``df`` to a fresh attempt folder; nothing is visible until ``commit``."""
+        folder = self.new_folder(table, key)
+        df.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def commit(self, key: str, tables: dict[str, list[str]]) -> int:
+        """Publish the given table versions together with one log record."""
+        entries = self._entries()
+        seq = (max(r["seq"] for r in entries) + 1) if entries else 1
+        record = [(seq, key, datetime.now(timezone.utc).isoformat(),
+                   [(name, list(paths)) for name, paths in tables.items()])]
+        (self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
+         .json(f"{self.root}/_log/{seq:012d}-{key}"))
+        return seq

@@ -180,3 +180,115 @@ def filter_active(folder, flag="archived"):
             if member(it, flag) is not True:
                 rows.append((r["fetch_id"], pos, whole(member(it, "id"))))
     return rows
+
+
+def _rate(v):
+    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+
+def exchange_rate_history(folder):
+    rows = []
+    df = load(folder, "currency_dicts").drop_duplicates("fetch_id")
+    for r in df.to_dict("records"):
+        j = parse(r["body"])
+        if j is None or not isinstance(j.get("currency"), list):
+            continue
+        last = {}
+        for e in j["currency"]:
+            code = member(e, "code")
+            if code is not None:
+                last[as_text(code)] = _rate(member(e, "rate"))
+        rows += [(r["fetch_id"], code, rate) for code, rate in last.items()]
+    return rows
+
+
+def ingest_exchange_rates(folder):
+    df = load(folder, "currency_dicts").drop_duplicates("fetch_id")
+    best = None
+    for r in df.to_dict("records"):
+        j = parse(r["body"])
+        if j is None or not isinstance(j.get("currency"), list):
+            continue
+        if best is None or (r["fetched_at"], r["fetch_id"]) > (best["fetched_at"], best["fetch_id"]):
+            best = r
+    if best is None:
+        return []
+    return [(code, rate, fid) for fid, code, rate in exchange_rate_history(folder) if fid == best["fetch_id"]]
+
+
+LIMITS = [("vac_name", 255), ("vac_url", 255), ("area_name", 200), ("address", 255)]
+FIELDS = ["vac_outid", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross", "area_name",
+          "address", "vac_requirements"]
+
+
+def records(folder):
+    cols = ["fetch_id", "request_key", "page", "pos", *FIELDS]
+    cur = current(folder, "vacancy_pages")
+    out = []
+    for row in ingest_vacancies(folder):
+        rec = dict(zip(cols, row))
+        rec["fetched_at"] = cur[(rec["request_key"], rec["page"])]["fetched_at"]
+        out.append(rec)
+    return out
+
+
+def violations(rec):
+    v = []
+    if rec["vac_outid"] is None:
+        v.append("vac_outid_null")
+    if rec["vac_name"] is None:
+        v.append("vac_name_null")
+    for name, limit in LIMITS:
+        if rec[name] is not None and len(rec[name]) > limit:
+            v.append(f"{name}_too_long")
+    return v
+
+
+def eligible(folder, host="jobs.example"):
+    emp = load(folder, "employers")
+    return [e for e in emp.to_dict("records") if isinstance(e["empl_url"], str) and host in e["empl_url"]]
+
+
+def attach(folder, recs=None, employers=None):
+    employers = eligible(folder) if employers is None else employers
+    by_outid = {}
+    for e in employers:
+        by_outid.setdefault(e["employer_outid"], []).append(e["employer_id"])
+    out = []
+    for rec in (records(folder) if recs is None else recs):
+        outid = whole(rec["request_key"])
+        for eid in by_outid.get(outid, []):
+            out.append({**rec, "employer_id": eid})
+    return out
+
+
+def quarantine(folder):
+    codes = set(load(folder, "exchange_rate")["cur_code"].dropna())
+    outids = {e["employer_outid"] for e in eligible(folder)}
+    out = []
+    for rec in records(folder):
+        reasons = set(violations(rec))
+        if rec["sal_currency"] is not None and rec["sal_currency"] not in codes:
+            reasons.add("unknown_currency")
+        if whole(rec["request_key"]) not in outids:
+            reasons.add("no_employer")
+        out.append((rec["fetch_id"], rec["pos"], rec["vac_outid"], not reasons, tuple(sorted(reasons))))
+    return out
+
+
+def load_vacancies(folder):
+    """(employer_id, vac_outid) -> record fields of the loaded row, and the duplicate-url pairs."""
+    good = {(f, p) for f, p, _, ok, _ in quarantine(folder) if ok}
+    recs = [r for r in records(folder) if (r["fetch_id"], r["pos"]) in good]
+    latest = {}
+    for r in attach(folder, recs):
+        k = (r["employer_id"], r["vac_outid"])
+        if k not in latest or (r["fetched_at"], r["fetch_id"], r["pos"]) > \
+                (latest[k]["fetched_at"], latest[k]["fetch_id"], latest[k]["pos"]):
+            latest[k] = r
+    holders = {}
+    for k, r in latest.items():
+        if r["vac_url"] is not None:
+            holders.setdefault(r["vac_url"], []).append(k)
+    dup = {k for ks in holders.values() if len(ks) > 1 for k in ks}
+    return {k: r for k, r in latest.items() if k not in dup}, dup

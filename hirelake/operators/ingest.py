@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.schemas import EMPLOYER_ITEM, VACANCY_ITEM
-from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, page_stats, raw_items,
+from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, page_stats, raw_items, spread,
                                      typed_items, whole_number)
 
 # Host of the job board; only employers with a page there have crawlable vacancies.
@@ -44,7 +44,7 @@ def project_paths(landed: DataFrame, paths: Sequence[str] = tuple(DEFAULT_PATHS)
     """
     v = F.try_parse_json(F.col("body"))
     items = F.try_variant_get(v, "$.items", "array<variant>")
-    rows = (landed.select("fetch_id", items.alias("_items"))
+    rows = (spread(landed).select("fetch_id", items.alias("_items"))
             .where(F.col("_items").isNotNull())
             .select("fetch_id", F.posexplode("_items").alias("pos", "_item")))
     lookups = F.array(*[F.struct(F.lit(p).alias("path"),
@@ -62,7 +62,11 @@ def dedupe_page_fetches(landed: DataFrame) -> DataFrame:
 
 def vacancy_records(landed: DataFrame) -> DataFrame:
     """Typed vacancy records of the current responses, one per item."""
-    items = current_items(landed, VACANCY_ITEM)
+    return vacancy_fields(current_items(landed, VACANCY_ITEM))
+
+
+def vacancy_fields(items: DataFrame) -> DataFrame:
+    """Map typed vacancy items (``rec``) to record columns."""
     r = F.col("rec")
     return items.select(
         "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"), "fetched_at",
@@ -88,7 +92,11 @@ def ingest_vacancies(landed: DataFrame) -> DataFrame:
 
 
 def employer_records(landed: DataFrame) -> DataFrame:
-    items = current_items(landed, EMPLOYER_ITEM)
+    return employer_fields(current_items(landed, EMPLOYER_ITEM))
+
+
+def employer_fields(items: DataFrame) -> DataFrame:
+    """Map typed employer items (``rec``) to record columns."""
     r = F.col("rec")
     return items.select("fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"),
                         "fetched_at", whole_number(r["id"]).alias("employer_outid"),

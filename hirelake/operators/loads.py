@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.ingest import BOARD_HOST, attach_records
-from hirelake.operators.joins import broadcast_if_small
 from hirelake.operators.numbering import number_rows
-from hirelake.operators.quality import MAX_KEYS_BROADCAST, quarantine
-from hirelake.schemas import VACANCY_OUTPUT_COLUMNS
+from hirelake.operators.quality import quarantine
+from hirelake.schemas import VACANCIES, VACANCY_OUTPUT_COLUMNS
 
 RECORD_FIELDS = ["vac_outid", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross",
                  "area_name", "address", "vac_requirements"]
@@ -49,7 +48,6 @@ def split_loadable(records: DataFrame, employers: DataFrame, rates: DataFrame,
     latest = latest_per(paired, ["employer_id", "vac_outid"], carried)
     shared = (latest.where(F.col("vac_url").isNotNull()).groupBy("vac_url")
               .agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1).select("vac_url"))
-    shared = broadcast_if_small(shared, MAX_KEYS_BROADCAST)
     duplicates = (latest.join(shared, "vac_url", "left_semi")
                   .withColumn("reasons", F.array(F.lit("duplicate_url"))))
     loadable = latest.join(shared, "vac_url", "left_anti")
@@ -143,3 +141,9 @@ def crawl_changes(crawl: DataFrame, stored: DataFrame) -> DataFrame:
               .when(F.col("same"), F.lit("same"))
               .otherwise(F.lit("changed")))
     return per_id.select("vac_outid", change.alias("change"))
+
+
+def vacancy_table_schema() -> list:
+    """Fields of loaded vacancies tables, in output column order."""
+    by_name = {f.name: f for f in VACANCIES.fields}
+    return [by_name[c] for c in VACANCY_OUTPUT_COLUMNS]

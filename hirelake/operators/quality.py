@@ -2,7 +2,10 @@
 
 Checks against a parent table first reduce the child to its distinct keys, so
 a key shared by a large share of rows costs one row per task before any
-shuffle, and only the offending keys travel back to the rows.
+shuffle, and only the offending keys travel back to the rows. Those key sets
+are usually tiny; Spark broadcasts them when adaptive execution measures them
+below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and uses a sort-merge
+join otherwise, so no size is assumed.
 """
 
 from __future__ import annotations
@@ -13,14 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.ingest import BOARD_HOST, eligible_employers
-from hirelake.operators.joins import broadcast_if_small
 from hirelake.schemas import VACANCY_LENGTH_LIMITS
 from hirelake.sources.landed import whole_number
 
-# Bound on offending keys sent to every task; beyond it a shuffle join is used.
-MAX_KEYS_BROADCAST = 1_000_000
-
-
 def column_violations(vac_outid: Column, vac_name: Column, columns: dict[str, Column]) -> Column:
     """Names of the broken NOT NULL and length rules, in a fixed order."""
     named = [F.when(vac_outid.isNull(), F.lit("vac_outid_null")),
@@ -52,7 +50,7 @@ def _request_outids(records: DataFrame) -> DataFrame:
 def unknown_currency_flags(records: DataFrame, rates: DataFrame) -> DataFrame:
     """Distinct non-NULL currency codes of the records that no rate row lists exactly."""
     codes = records.where(F.col("sal_currency").isNotNull()).select("sal_currency").distinct()
-    known = broadcast_if_small(rates.select(F.col("cur_code").alias("sal_currency")).distinct())
+    known = rates.select(F.col("cur_code").alias("sal_currency")).distinct()
     return codes.join(known, "sal_currency", "left_anti")
 
 
@@ -65,10 +63,10 @@ def request_keys_without(records: DataFrame, parent_outids: DataFrame) -> DataFr
 
 
 def check_foreign_keys(records: DataFrame, employers: DataFrame, rates: DataFrame) -> DataFrame:
-    bad_codes = broadcast_if_small(unknown_currency_flags(records, rates), MAX_KEYS_BROADCAST)
+    bad_codes = unknown_currency_flags(records, rates)
     currency = (records.join(bad_codes, "sal_currency", "left_semi")
                 .select("fetch_id", "pos", F.lit("sal_currency").alias("check"), F.col("sal_currency").alias("value")))
-    bad_keys = broadcast_if_small(request_keys_without(records, employers), MAX_KEYS_BROADCAST)
+    bad_keys = request_keys_without(records, employers)
     employer = (records.join(bad_keys, "request_key", "left_semi")
                 .select("fetch_id", "pos", F.lit("employer").alias("check"), F.col("request_key").alias("value")))
     return currency.unionByName(employer)
@@ -77,11 +75,8 @@ def check_foreign_keys(records: DataFrame, employers: DataFrame, rates: DataFram
 def quarantine(records: DataFrame, employers: DataFrame, rates: DataFrame,
                host: str = BOARD_HOST) -> DataFrame:
     """Every record with ``good`` and the sorted, distinct ``reasons`` that block its load."""
-    bad_codes = broadcast_if_small(unknown_currency_flags(records, rates).withColumn("_bad_cur", F.lit(True)),
-                                   MAX_KEYS_BROADCAST)
-    no_emp = broadcast_if_small(
-        request_keys_without(records, eligible_employers(employers, host)).withColumn("_no_emp", F.lit(True)),
-        MAX_KEYS_BROADCAST)
+    bad_codes = unknown_currency_flags(records, rates).withColumn("_bad_cur", F.lit(True))
+    no_emp = request_keys_without(records, eligible_employers(employers, host)).withColumn("_no_emp", F.lit(True))
     cols = {n: F.col(n) for n, _ in VACANCY_LENGTH_LIMITS}
     flagged = (records.join(bad_codes, "sal_currency", "left").join(no_emp, "request_key", "left"))
     reasons = F.array_sort(F.array_distinct(F.concat(
@@ -102,33 +97,47 @@ def _null_or_repeated(df: DataFrame, key: str) -> DataFrame:
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(key))
     return df.where(F.col(key).isNull()).unionByName(
-        df.join(broadcast_if_small(repeated, MAX_KEYS_BROADCAST), key, "left_semi"))
+        df.join(repeated, key, "left_semi"))
 
 
 def _missing_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     keys = child.where(F.col(key).isNotNull()).select(key).distinct()
     missing = keys.join(parent.select(F.col(parent_key).alias(key)).distinct(), key, "left_anti")
-    return child.join(broadcast_if_small(missing, MAX_KEYS_BROADCAST), key, "left_semi")
+    return child.join(missing, key, "left_semi")
+
+
+def _row_rules(vacancies: DataFrame) -> DataFrame:
+    """NOT NULL and length rules of vacancies, checked in one pass over the table."""
+    rules = [F.when(F.col("vac_outid").isNull(), F.struct(F.lit("not_null").alias("check"),
+                                                          F.lit("vac_outid").alias("column_name"))),
+             F.when(F.col("vac_name").isNull(), F.struct(F.lit("not_null").alias("check"),
+                                                         F.lit("vac_name").alias("column_name")))]
+    for name, limit in VACANCY_LENGTH_LIMITS:
+        rules.append(F.when(F.length(name) > limit, F.struct(F.lit("length").alias("check"),
+                                                             F.lit(name).alias("column_name"))))
+    broken = F.filter(F.array(*rules), lambda x: x.isNotNull())
+    return (vacancies.select("vac_id", F.explode(broken).alias("_rule"))
+            .select(F.lit("vacancies").alias("table_name"), "_rule.check", "_rule.column_name",
+                    F.col("vac_id").cast("string").alias("key_value")))
 
 
 def validate_stored_tables(employers: DataFrame, vacancies: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per offending row and check; empty when the tables are valid."""
+    """One row per offending row and check; empty when the tables are valid.
+
+    Row-level rules take one pass; each key rule reduces its column to
+    distinct or counted keys before anything travels back to the rows.
+    """
+    with_url = vacancies.where(F.col("vac_url").isNotNull())
+    shared_urls = (with_url.groupBy("vac_url").agg(F.count(F.lit(1)).alias("_n"))
+                   .where(F.col("_n") > 1).select("vac_url"))
     parts = [
         _violation_rows(_null_or_repeated(employers, "employer_id"), "employers", "pk", "employer_id", "employer_id"),
         _violation_rows(employers.where(F.col("employer_outid").isNull()), "employers", "not_null",
                         "employer_outid", "employer_id"),
         _violation_rows(_null_or_repeated(vacancies, "vac_id"), "vacancies", "pk", "vac_id", "vac_id"),
-        _violation_rows(vacancies.where(F.col("vac_outid").isNull()), "vacancies", "not_null", "vac_outid", "vac_id"),
-        _violation_rows(vacancies.where(F.col("vac_name").isNull()), "vacancies", "not_null", "vac_name", "vac_id"),
-    ]
-    for name, limit in VACANCY_LENGTH_LIMITS:
-        parts.append(_violation_rows(vacancies.where(F.length(name) > limit), "vacancies", "length", name, "vac_id"))
-    with_url = vacancies.where(F.col("vac_url").isNotNull())
-    parts += [
-        _violation_rows(with_url.join(
-            broadcast_if_small(with_url.groupBy("vac_url").agg(F.count(F.lit(1)).alias("_n"))
-                               .where(F.col("_n") > 1).select("vac_url"), MAX_KEYS_BROADCAST),
-            "vac_url", "left_semi"), "vacancies", "unique", "vac_url", "vac_id"),
+        _row_rules(vacancies),
+        _violation_rows(with_url.join(shared_urls, "vac_url", "left_semi"), "vacancies", "unique", "vac_url",
+                        "vac_id"),
         _violation_rows(_missing_parent(vacancies, "employer_id", employers, "employer_id"),
                         "vacancies", "fk", "employer_id", "vac_id"),
         _violation_rows(_missing_parent(vacancies, "sal_currency", rates, "cur_code"),

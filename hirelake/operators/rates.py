@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.joins import broadcast_if_small
 from pyspark.sql import types as T
 
 from hirelake.schemas import CURRENCY_ENTRY
@@ -74,7 +73,7 @@ def ingest_exchange_rates(dicts: DataFrame) -> DataFrame:
 
 def missing_currencies(vacancies: DataFrame, new_rates: DataFrame) -> DataFrame:
     used = vacancies.where(F.col("sal_currency").isNotNull()).select("sal_currency").distinct()
-    known = broadcast_if_small(new_rates.select(F.col("cur_code").alias("sal_currency")).distinct())
+    known = new_rates.select(F.col("cur_code").alias("sal_currency")).distinct()
     return used.join(known, "sal_currency", "left_anti")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.income import DEFAULT_TAX, effective_rate, net_income
 from hirelake.functions.text import DEFAULT_KEYWORDS, any_keyword
-from hirelake.operators.joins import broadcast_if_small
 from hirelake.operators.numbering import number_rows
 
 # Total order shared by the income rankings: income descending, then company
@@ -25,11 +24,13 @@ def income_order() -> list:
 def price_vacancies(vacancies: DataFrame, rates: DataFrame, tax: float = DEFAULT_TAX) -> DataFrame:
     """Add ``rate`` and ``income`` to every vacancy.
 
-    The rate table is keyed by currency code and is small, so it is broadcast
-    after a size check; the vacancies are never shuffled for it.
+    The rate table lists currencies (ISO 4217 has fewer than 200 codes). The
+    planner broadcasts it because its file statistics are far below
+    ``spark.sql.autoBroadcastJoinThreshold``, so the vacancies are never
+    shuffled for it; a rate table above the threshold would get a sort-merge
+    join instead.
     """
-    rate_side = broadcast_if_small(rates.select(F.col("cur_code").alias("_code"),
-                                                F.col("cur_rate").alias("_rate")))
+    rate_side = rates.select(F.col("cur_code").alias("_code"), F.col("cur_rate").alias("_rate"))
     joined = vacancies.join(rate_side, vacancies["sal_currency"] == F.col("_code"), "left")
     rate = effective_rate(F.col("_rate"), F.col("sal_currency"))
     return (joined.withColumn("rate", rate)

@@ -46,6 +46,7 @@ def publish(spark: SparkSession, data_dir: str, job: str, store_dir: str | None,
     leave the previous version in place.
     """
     store = open_store(spark, data_dir, job, store_dir)
+    store.refresh()
     key = job_key(job, data_dir, params, *[input_identity(spark, data_dir, t) for t in inputs])
     if not store.is_committed(key):
         paths = {name: store.write(df, name, key) for name, df in frames.items()}

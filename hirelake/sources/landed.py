@@ -31,6 +31,20 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Spread landed rows over the cluster's cores when they arrive in fewer splits.
+
+    Parsing bodies is the costly step; a table held in a few large files would
+    otherwise be parsed by a few tasks. The rows are hash-partitioned on
+    fetch_id, which is deterministic and keeps copies of a response together.
+    A table already split at least as finely as the cores is left alone.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores, "fetch_id")
+    return landed
+
+
 def _envelope(element: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("items", T.ArrayType(element)), T.StructField("pages", T.StringType())])
 
@@ -45,7 +59,7 @@ def parse_pages(landed: DataFrame, item_schema: T.StructType | None = None) -> D
     JSON text, and each element is then parsed on its own.
     """
     element = item_schema if item_schema is not None else _NO_MEMBERS
-    parsed = (landed
+    parsed = (spread(landed)
               .withColumn("_t", F.from_json(F.col("body"), _envelope(element), _JSON_OPTIONS))
               .withColumn("_r", F.when(F.col("_t.items").isNull(),
                                        F.from_json(F.col("body"), _envelope(T.StringType()), _JSON_OPTIONS))))
@@ -101,7 +115,7 @@ def raw_items(landed: DataFrame) -> DataFrame:
     ``pos`` counts from 0. Copies of a response are not removed here.
     """
     env = F.from_json(F.col("body"), _envelope(T.StringType()), _JSON_OPTIONS)
-    return (landed.withColumn("_r", env).where(F.col("_r.items").isNotNull())
+    return (spread(landed).withColumn("_r", env).where(F.col("_r.items").isNotNull())
             .select("fetch_id", "request_key", "page", "fetched_at",
                     F.posexplode("_r.items").alias("pos", "item")))
 
@@ -113,20 +127,33 @@ def typed_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
                     F.posexplode("items").alias("pos", "rec")))
 
 
-def current_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Typed items of the current response of every page, copies removed.
+def usable_item_rows(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
+    """Typed items of every usable landed row; an empty response gives one marker row (``pos`` NULL).
 
-    Items are parsed before the shuffle, so only typed members move. Empty
-    usable responses take part in the choice through a marker row, because an
-    empty newer response makes an older one non-current.
+    Markers let an empty response take part in choosing the current response,
+    because an empty newer response makes an older one non-current.
     """
     parsed = parse_pages(landed, item_schema).where(F.col("usable"))
-    rows = parsed.select("fetch_id", "request_key", "page", "fetched_at",
+    return parsed.select("fetch_id", "request_key", "page", "fetched_at",
                          F.posexplode_outer("items").alias("pos", "rec"))
+
+
+def newest_per_page(rows: DataFrame, keep_markers: bool = False) -> DataFrame:
+    """Rows of the newest response per page among item and marker rows, copies removed."""
     per_page = Window.partitionBy(*PAGE_KEYS)
     chosen = (rows.withColumn("_cur", F.max(_newest()).over(per_page))
-              .where((F.col("fetch_id") == F.col("_cur.fetch_id")) & F.col("pos").isNotNull())
+              .where(F.col("fetch_id") == F.col("_cur.fetch_id"))
               .drop("_cur"))
+    if not keep_markers:
+        chosen = chosen.where(F.col("pos").isNotNull())
     # Copies share (fetch_id, pos); grouping keys include the page keys, so the
     # existing page partitioning is reused and nothing is shuffled again.
     return chosen.dropDuplicates(["request_key", "page", "fetch_id", "pos"])
+
+
+def current_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
+    """Typed items of the current response of every page, copies removed.
+
+    Items are parsed before the shuffle, so only typed members move.
+    """
+    return newest_per_page(usable_item_rows(landed, item_schema))

@@ -64,6 +64,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, store_dir: str | None = None, namespace: str | None = None) -> "TableStore":
@@ -79,9 +80,16 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def refresh(self) -> None:
+        """Forget the cached log, so the next lookup sees commits made elsewhere."""
+        self._cached = None
+
     def _entries(self) -> list:
-        # The log holds one small record per commit; reading it whole is cheap.
-        return self.log().orderBy("seq").collect()
+        # The log holds one small record per commit; it is read whole and kept
+        # until the next refresh or commit.
+        if self._cached is None:
+            self._cached = self.log().orderBy("seq").collect()
+        return self._cached
 
     def is_committed(self, key: str) -> bool:
         return any(r["job_key"] == key for r in self._entries())
@@ -113,10 +121,12 @@ class TableStore:
 
     def commit(self, key: str, tables: dict[str, list[str]]) -> int:
         """Publish the given table versions together with one log record."""
+        self.refresh()
         entries = self._entries()
         seq = (max(r["seq"] for r in entries) + 1) if entries else 1
         record = [(seq, key, datetime.now(timezone.utc).isoformat(),
                    [(name, list(paths)) for name, paths in tables.items()])]
         (self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/_log/{seq:012d}-{key}"))
+        self.refresh()
         return seq

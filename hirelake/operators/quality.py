@@ -144,4 +144,4 @@ def validate_stored_tables(employers: DataFrame, vacancies: DataFrame, rates: Da
                         "vacancies", "fk", "sal_currency", "vac_id"),
         _violation_rows(_null_or_repeated(rates, "cur_code"), "exchange_rate", "pk", "cur_code", "cur_code"),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).distinct()

@@ -59,3 +59,52 @@ def validate_stored_tables(spark: SparkSession, data_dir: str, store_dir: str |
             raise TableRuleViolation("stored tables break declared rules: " + "; ".join(
                 f"{r['table_name']}.{r['column_name']} {r['check']} at {r['key_value']}" for r in found))
     return written
+
+
+# Reference SQL (DuckDB dialect) for the stored-table jobs.
+SEARCH_EMPLOYERS_SQL = """
+SELECT e.employer_id, e.empl_name FROM employers e
+WHERE (contains(lower(e.empl_name), 'снаб') OR contains(lower(e.empl_name), 'фарм')
+       OR contains(lower(e.empl_name), 'гранит'))
+  AND EXISTS (SELECT 1 FROM vacancies v WHERE v.employer_id = e.employer_id)"""
+
+REPEATED_EMPLOYER_OUTIDS_SQL = """
+SELECT employer_outid, count(*) AS rows_held, count(DISTINCT empl_name) AS names, min(employer_id) AS min_employer_id
+FROM employers WHERE employer_outid IS NOT NULL GROUP BY employer_outid HAVING count(*) > 1"""
+
+VALIDATE_STORED_TABLES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'employers' AS table_name, 'pk' AS "check", 'employer_id' AS column_name,
+         CAST(employer_id AS VARCHAR) AS key_value FROM employers
+  WHERE employer_id IS NULL OR employer_id IN (SELECT employer_id FROM employers GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'employers', 'not_null', 'employer_outid', CAST(employer_id AS VARCHAR) FROM employers
+  WHERE employer_outid IS NULL
+  UNION ALL
+  SELECT 'vacancies', 'pk', 'vac_id', CAST(vac_id AS VARCHAR) FROM vacancies
+  WHERE vac_id IS NULL OR vac_id IN (SELECT vac_id FROM vacancies GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'vacancies', 'not_null', 'vac_outid', CAST(vac_id AS VARCHAR) FROM vacancies WHERE vac_outid IS NULL
+  UNION ALL
+  SELECT 'vacancies', 'not_null', 'vac_name', CAST(vac_id AS VARCHAR) FROM vacancies WHERE vac_name IS NULL
+  UNION ALL
+  SELECT 'vacancies', 'length', 'vac_name', CAST(vac_id AS VARCHAR) FROM vacancies WHERE length(vac_name) > 255
+  UNION ALL
+  SELECT 'vacancies', 'length', 'vac_url', CAST(vac_id AS VARCHAR) FROM vacancies WHERE length(vac_url) > 255
+  UNION ALL
+  SELECT 'vacancies', 'length', 'area_name', CAST(vac_id AS VARCHAR) FROM vacancies WHERE length(area_name) > 200
+  UNION ALL
+  SELECT 'vacancies', 'length', 'address', CAST(vac_id AS VARCHAR) FROM vacancies WHERE length(address) > 255
+  UNION ALL
+  SELECT 'vacancies', 'unique', 'vac_url', CAST(vac_id AS VARCHAR) FROM vacancies
+  WHERE vac_url IN (SELECT vac_url FROM vacancies WHERE vac_url IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'vacancies', 'fk', 'employer_id', CAST(vac_id AS VARCHAR) FROM vacancies v
+  WHERE employer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employers e WHERE e.employer_id = v.employer_id)
+  UNION ALL
+  SELECT 'vacancies', 'fk', 'sal_currency', CAST(vac_id AS VARCHAR) FROM vacancies v
+  WHERE sal_currency IS NOT NULL AND NOT EXISTS (SELECT 1 FROM exchange_rate r WHERE r.cur_code = v.sal_currency)
+  UNION ALL
+  SELECT 'exchange_rate', 'pk', 'cur_code', cur_code FROM exchange_rate
+  WHERE cur_code IS NULL OR cur_code IN (SELECT cur_code FROM exchange_rate GROUP BY 1 HAVING count(*) > 1)
+)"""

@@ -68,3 +68,37 @@ def approx_distinct_vacancy_ids(spark: SparkSession, data_dir: str) -> DataFrame
 def filter_employer_url(spark: SparkSession, data_dir: str, host: str = I.BOARD_HOST) -> DataFrame:
     """Stored employers whose page is on the board's host."""
     return I.filter_employer_url(read_table(spark, data_dir, "employers"), host)
+
+
+# Reference SQL (DuckDB dialect, views named after the tables). A response is
+# usable when its body is valid JSON with an items array; copies share fetch_id.
+_LANDED_META_SQL = """
+r AS (SELECT DISTINCT ON (fetch_id) fetch_id, request_key, page, fetched_at, body FROM vacancy_pages),
+p AS (SELECT fetch_id, request_key, page, fetched_at, body,
+             coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.items') = 'ARRAY' END, false) AS usable
+      FROM r),
+m AS (SELECT fetch_id, request_key, page, timezone('UTC', fetched_at) AS fetched_at, usable,
+             CASE WHEN usable THEN CAST(json_array_length(body, '$.items') AS INTEGER) END AS item_count,
+             CASE WHEN usable THEN TRY_CAST(json_extract(body, '$.pages') AS INTEGER) END AS declared_pages
+      FROM p),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_key, page
+                                                  ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                       FROM m WHERE usable) WHERE rn = 1)"""
+
+DEDUPE_PAGE_FETCHES_SQL = "WITH" + _LANDED_META_SQL + """
+SELECT request_key, page, fetch_id, fetched_at, item_count, declared_pages FROM cur"""
+
+LOAD_SUMMARY_SQL = "WITH" + _LANDED_META_SQL + """,
+newest AS (SELECT request_key, declared_pages
+           FROM (SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                 FROM m WHERE usable) WHERE rn = 1),
+recs AS (SELECT request_key, CAST(sum(item_count) AS BIGINT) AS records FROM cur GROUP BY request_key),
+per AS (SELECT request_key, count(*) AS responses, count(*) FILTER (WHERE NOT usable) AS unusable,
+               count(DISTINCT page) FILTER (WHERE usable) AS pages_landed
+        FROM m GROUP BY request_key)
+SELECT per.request_key, per.responses, per.unusable, per.pages_landed, newest.declared_pages AS pages_declared,
+       coalesce(recs.records, CAST(0 AS BIGINT)) AS records
+FROM per LEFT JOIN newest USING (request_key) LEFT JOIN recs USING (request_key)"""
+
+FILTER_EMPLOYER_URL_SQL = """
+SELECT employer_id, employer_outid, empl_name FROM employers WHERE contains(empl_url, 'jobs.example')"""

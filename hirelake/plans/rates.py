@@ -56,3 +56,26 @@ def reprice_and_average(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Reprice all vacancies, then report the mean positive income under the new rates."""
     incomes = reprice_vacancies(spark, data_dir, store_dir)
     return incomes.where(F.col("income") > 0).agg(F.avg("income").alias("avg_income"))
+
+
+# Reference SQL (DuckDB dialect). A dictionary response is usable when its body
+# is valid JSON with a currency array; the last entry listing a code wins.
+_RATE_ENTRIES_SQL = """
+r AS (SELECT DISTINCT ON (fetch_id) fetch_id, fetched_at, body FROM currency_dicts),
+u AS (SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, body FROM r
+      WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.currency') = 'ARRAY' END, false)),
+e AS (SELECT fetch_id, fetched_at, i, json_extract(body, '$.currency[' || CAST(i AS VARCHAR) || ']') AS entry
+      FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.currency') AS BIGINT))) AS i FROM u)),
+c AS (SELECT fetch_id, fetched_at, i, json_extract_string(entry, '$.code') AS cur_code,
+             CASE WHEN json_type(entry, '$.rate') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(entry, '$.rate') AS DOUBLE) END AS cur_rate
+      FROM e),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id, cur_code ORDER BY i DESC) AS rn
+                        FROM c WHERE cur_code IS NOT NULL) WHERE rn = 1)"""
+
+EXCHANGE_RATE_HISTORY_SQL = "WITH" + _RATE_ENTRIES_SQL + """
+SELECT fetch_id, fetched_at, cur_code, cur_rate FROM last"""
+
+INGEST_EXCHANGE_RATES_SQL = "WITH" + _RATE_ENTRIES_SQL + """,
+newest AS (SELECT fetch_id FROM u ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1)
+SELECT cur_code, cur_rate, fetch_id FROM last WHERE fetch_id IN (SELECT fetch_id FROM newest)"""

@@ -65,11 +65,11 @@ def vacancy_records(landed: DataFrame) -> DataFrame:
     return vacancy_fields(current_items(landed, VACANCY_ITEM))
 
 
-def vacancy_fields(items: DataFrame) -> DataFrame:
-    """Map typed vacancy items (``rec``) to record columns."""
+def vacancy_fields(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Map typed vacancy items (``rec``) to record columns, carrying ``keep`` along."""
     r = F.col("rec")
     return items.select(
-        "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"), "fetched_at",
+        *keep, "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"), "fetched_at",
         whole_number(r["id"]).alias("vac_outid"),
         r["name"].alias("vac_name"),
         r["alternate_url"].alias("vac_url"),
@@ -95,10 +95,10 @@ def employer_records(landed: DataFrame) -> DataFrame:
     return employer_fields(current_items(landed, EMPLOYER_ITEM))
 
 
-def employer_fields(items: DataFrame) -> DataFrame:
-    """Map typed employer items (``rec``) to record columns."""
+def employer_fields(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Map typed employer items (``rec``) to record columns, carrying ``keep`` along."""
     r = F.col("rec")
-    return items.select("fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"),
+    return items.select(*keep, "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"),
                         "fetched_at", whole_number(r["id"]).alias("employer_outid"),
                         r["name"].alias("empl_name"), r["alternate_url"].alias("empl_url"))
 

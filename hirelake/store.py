@@ -119,6 +119,20 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
+    def write_buckets(self, df: DataFrame, table: str, key: str, column: str = "bucket") -> dict[int, str]:
+        """Write ``df`` partitioned by an integer bucket column; return the folder of each bucket written."""
+        folder = self.new_folder(table, key)
+        df.write.mode("errorifexists").partitionBy(column).parquet(folder)
+        written = self.spark.read.parquet(folder).select(column).distinct().collect()
+        return {int(r[column]): f"{folder}/{column}={int(r[column])}" for r in written}
+
+    def bucket_paths(self, table: str) -> dict[int, str]:
+        """Current folder of every bucket of a bucketed table (paths end in ``bucket=<n>``)."""
+        out = {}
+        for path in self.paths(table) or []:
+            out[int(path.rsplit("=", 1)[1])] = path
+        return out
+
     def commit(self, key: str, tables: dict[str, list[str]]) -> int:
         """Publish the given table versions together with one log record."""
         self.refresh()

@@ -54,6 +54,16 @@ def project_paths(landed: DataFrame, paths: Sequence[str] = tuple(DEFAULT_PATHS)
             .dropDuplicates(["fetch_id", "pos", "path"]))
 
 
+def union_pages(landed: dict[str, DataFrame]) -> DataFrame:
+    """UNION ALL of landed page tables (or batches of one), each row tagged with its source."""
+    parts = [df.select(F.lit(name).alias("source"), "fetch_id", "request_key", "page", "fetched_at", "http_status")
+             for name, df in landed.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def dedupe_page_fetches(landed: DataFrame) -> DataFrame:
     """The one current response of every request page that has a usable response."""
     return current_responses(landed).select("request_key", "page", "fetch_id", "fetched_at",

@@ -70,6 +70,17 @@ def filter_employer_url(spark: SparkSession, data_dir: str, host: str = I.BOARD_
     return I.filter_employer_url(read_table(spark, data_dir, "employers"), host)
 
 
+def scan_table(spark: SparkSession, data_dir: str, table: str = "vacancies",
+               columns: Sequence[str] = ("vac_id", "vac_outid", "vac_name", "employer_id")) -> DataFrame:
+    """Chosen columns of a stored table; only those columns are read from the files."""
+    return read_table(spark, data_dir, table).select(*columns)
+
+
+def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed page rows of both landed tables as one table, duplicates kept."""
+    return I.union_pages({name: read_table(spark, data_dir, name) for name in ("vacancy_pages", "employer_pages")})
+
+
 # Reference SQL (DuckDB dialect, views named after the tables). A response is
 # usable when its body is valid JSON with an items array; copies share fetch_id.
 _LANDED_META_SQL = """
@@ -102,3 +113,11 @@ FROM per LEFT JOIN newest USING (request_key) LEFT JOIN recs USING (request_key)
 
 FILTER_EMPLOYER_URL_SQL = """
 SELECT employer_id, employer_outid, empl_name FROM employers WHERE contains(empl_url, 'jobs.example')"""
+
+SCAN_TABLE_SQL = "SELECT vac_id, vac_outid, vac_name, employer_id FROM vacancies"
+
+UNION_PAGES_SQL = """
+SELECT 'vacancy_pages' AS source, fetch_id, request_key, page, timezone('UTC', fetched_at) AS fetched_at, http_status
+FROM vacancy_pages
+UNION ALL
+SELECT 'employer_pages', fetch_id, request_key, page, timezone('UTC', fetched_at), http_status FROM employer_pages"""

@@ -85,6 +85,49 @@ def filter_terms(spark: SparkSession, data_dir: str, entries: list[str] | None =
     return vac.select("vac_id", contains_terms(F.col("vac_requirements"), entries, mode).alias("matches"))
 
 
+def lookup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate each stored vacancy is priced with: its currency's rate, else 1."""
+    vac, rates = _tables(spark, data_dir, "vacancies", "exchange_rate")
+    priced = R.price_vacancies(vac.select("vac_id", "sal_from", "sal_to", "sal_gross", "sal_currency"), rates)
+    return priced.select("vac_id", "sal_currency", "rate")
+
+
+def filter_positive_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vacancies with a positive take-home income (unstated salaries drop out)."""
+    vac, rates = _tables(spark, data_dir, "vacancies", "exchange_rate")
+    return R.net_income_table(vac, rates).where(F.col("income") > 0).select("vac_id", "income")
+
+
+def mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean take-home income over every stored vacancy (NULL for an empty table)."""
+    vac, rates = _tables(spark, data_dir, "vacancies", "exchange_rate")
+    return R.net_income_table(vac, rates).agg(F.avg("income").alias("mean_income"))
+
+
+def filter_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vacancies, with or without employer, paid strictly above the mean positive income."""
+    vac, rates = _tables(spark, data_dir, "vacancies", "exchange_rate")
+    mean = R.average_income(vac, rates).scalar()
+    return R.net_income_table(vac, rates).where(F.col("income") > mean).select("vac_id", "income")
+
+
+def count_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored vacancies per company name (namesakes merge), unranked."""
+    vac, emp = _tables(spark, data_dir, "vacancies", "employers")
+    return R.company_vacancy_counts(vac, emp).select("empl_name", "vacancy_count")
+
+
+def sort_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacancies with an employer in income order: income descending, then name, external id, id.
+
+    The result is a sorted DataFrame (a range-partitioned sort); ``position``
+    states each row's place so the order survives any later reshuffle.
+    """
+    ranked = all_vacancies(spark, data_dir)
+    return (ranked.select(F.col("n").alias("position"), "vac_id", "income", "empl_name")
+            .orderBy("position"))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns; the tests
 # run it over the same Parquet tables, registered as views under their names.
 _PRICED_SQL = """
@@ -156,3 +199,21 @@ SELECT vac_id,
             ELSE contains(vac_requirements, 'Python')
                  AND contains(vac_requirements, 'SQL') AND contains(vac_requirements, 'Git') END AS matches
 FROM vacancies"""
+
+LOOKUP_RATE_SQL = "WITH" + _PRICED_SQL + " SELECT vac_id, sal_currency, rate FROM priced"
+
+FILTER_POSITIVE_INCOME_SQL = "WITH" + _PRICED_SQL + " SELECT vac_id, income FROM priced WHERE income > 0"
+
+MEAN_INCOME_SQL = "WITH" + _PRICED_SQL + " SELECT avg(income) AS mean_income FROM priced"
+
+FILTER_ABOVE_MEAN_SQL = "WITH" + _PRICED_SQL + """
+SELECT vac_id, income FROM priced WHERE income > (SELECT avg(income) FROM priced WHERE income > 0)"""
+
+COUNT_BY_COMPANY_SQL = """
+SELECT e.empl_name, count(*) AS vacancy_count
+FROM vacancies v JOIN employers e ON v.employer_id = e.employer_id GROUP BY e.empl_name"""
+
+SORT_BY_INCOME_SQL = "WITH" + _PRICED_SQL + """
+SELECT row_number() OVER (ORDER BY p.income DESC, e.empl_name ASC NULLS LAST, p.vac_outid, p.vac_id) AS position,
+       p.vac_id, p.income, e.empl_name
+FROM priced p JOIN employers e ON p.employer_id = e.employer_id"""

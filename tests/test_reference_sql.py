@@ -11,6 +11,8 @@ CASES = [
     (ingest.dedupe_page_fetches, ingest.DEDUPE_PAGE_FETCHES_SQL),
     (ingest.load_summary, ingest.LOAD_SUMMARY_SQL),
     (ingest.filter_employer_url, ingest.FILTER_EMPLOYER_URL_SQL),
+    (ingest.scan_table, ingest.SCAN_TABLE_SQL),
+    (ingest.union_pages, ingest.UNION_PAGES_SQL),
     (rates.exchange_rate_history, rates.EXCHANGE_RATE_HISTORY_SQL),
     (rates.ingest_exchange_rates, rates.INGEST_EXCHANGE_RATES_SQL),
     (employers.search_employers, employers.SEARCH_EMPLOYERS_SQL),

@@ -34,7 +34,16 @@ def input_identity(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def open_store(spark: SparkSession, data_dir: str, job: str, store_dir: str | None) -> TableStore:
-    return TableStore.open(spark, store_dir, namespace=f"{data_dir}|{job}")
+    """The store a job publishes to.
+
+    An explicit ``store_dir`` is the dataset's store, shared by every job that
+    is given it (appends then build on earlier loads). Without one, the
+    ``hirelake.store.dir`` setting is used with a folder per data folder and
+    job, so independent runs never see each other's tables.
+    """
+    if store_dir:
+        return TableStore(spark, store_dir)
+    return TableStore.open(spark, None, namespace=f"{data_dir}|{job}")
 
 
 def publish(spark: SparkSession, data_dir: str, job: str, store_dir: str | None,

@@ -13,7 +13,7 @@ typed records are shuffled, never raw bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,16 +139,21 @@ def usable_item_rows(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
 
 
 def newest_per_page(rows: DataFrame, keep_markers: bool = False) -> DataFrame:
-    """Rows of the newest response per page among item and marker rows, copies removed."""
-    per_page = Window.partitionBy(*PAGE_KEYS)
-    chosen = (rows.withColumn("_cur", F.max(_newest()).over(per_page))
-              .where(F.col("fetch_id") == F.col("_cur.fetch_id"))
-              .drop("_cur"))
+    """Rows of the newest response per page among item and marker rows, copies removed.
+
+    Copies are dropped first, combined map-side, so a response landed many
+    times costs one row per task before the shuffle. The newest response of
+    each page comes from a partial aggregate (one row per page), and a semi
+    join on page and fetch_id keeps its rows; hashing on fetch_id as well
+    spreads a page with very many retries over many tasks.
+    """
+    unique = rows.dropDuplicates(["request_key", "page", "fetch_id", "pos"])
+    chosen = (unique.groupBy(*PAGE_KEYS).agg(F.max(_newest()).alias("_cur"))
+              .select(*PAGE_KEYS, F.col("_cur.fetch_id").alias("fetch_id")))
+    current = unique.join(chosen, [*PAGE_KEYS, "fetch_id"], "left_semi")
     if not keep_markers:
-        chosen = chosen.where(F.col("pos").isNotNull())
-    # Copies share (fetch_id, pos); grouping keys include the page keys, so the
-    # existing page partitioning is reused and nothing is shuffled again.
-    return chosen.dropDuplicates(["request_key", "page", "fetch_id", "pos"])
+        current = current.where(F.col("pos").isNotNull())
+    return current
 
 
 def current_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:

@@ -1,0 +1,56 @@
+"""The versioned store: atomic multi-table publish, invisible uncommitted writes, idempotent reruns."""
+
+from __future__ import annotations
+
+import tempfile
+
+from hirelake.plans import loads
+from hirelake.store import TableStore
+from tests.conftest import data_dir
+
+
+def test_commit_publishes_tables_together(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    a = spark.createDataFrame([(1, "x")], "k long, v string")
+    b = spark.createDataFrame([(2.5,)], "r double")
+    pa = store.write(a, "alpha", "job-1")
+    pb = store.write(b, "beta", "job-1")
+    # Written but not committed: nothing is visible yet.
+    assert store.paths("alpha") is None and not store.is_committed("job-1")
+    store.commit("job-1", {"alpha": [pa], "beta": [pb]})
+    assert store.is_committed("job-1")
+    assert store.read("alpha", a.schema).collect() == a.collect()
+    assert store.read("beta", b.schema).collect() == b.collect()
+    # A later version of one table leaves the other as it was.
+    pa2 = store.write(spark.createDataFrame([(3, "y")], a.schema), "alpha", "job-2")
+    store.commit("job-2", {"alpha": [pa, pa2]})
+    assert sorted(r["k"] for r in store.read("alpha", a.schema).collect()) == [1, 3]
+    assert store.paths("beta") == [pb]
+
+
+def test_abandoned_attempt_stays_invisible(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    df = spark.createDataFrame([(1,)], "k long")
+    first = store.write(df, "t", "job")
+    store.commit("job", {"t": [first]})
+    store.write(spark.createDataFrame([(9,)], "k long"), "t", "job-stopped")
+    assert [r["k"] for r in store.read("t", df.schema).collect()] == [1]
+
+
+def test_rerun_of_a_load_commits_nothing_new(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    d = data_dir("sf0.001")
+    first = sorted(map(tuple, loads.load_employers(spark, d, store_dir=root).collect()))
+    commits = TableStore(spark, root).log().count()
+    again = sorted(map(tuple, loads.load_employers(spark, d, store_dir=root).collect()))
+    assert again == first
+    assert TableStore(spark, root).log().count() == commits == 1
+
+
+def test_rebuild_publishes_all_tables_in_one_commit(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    loads.rebuild_dataset(spark, data_dir("sf0.001"), store_dir=root)
+    log = TableStore(spark, root).log().collect()
+    assert len(log) == 1
+    names = {t["name"] for t in log[0]["tables"]}
+    assert {"employers", "exchange_rate", "vacancies", "vacancy_quarantine", "load_summary"} <= names

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelake.operators.joins import dimension_join
 from hirelake.schemas import EMPLOYER_ITEM, VACANCY_ITEM
 from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, page_stats, raw_items, spread,
                                      typed_items, whole_number)
@@ -130,13 +131,13 @@ def filter_employer_url(employers: DataFrame, host: str = BOARD_HOST) -> DataFra
 def attach_records(records: DataFrame, employers: DataFrame, host: str = BOARD_HOST) -> DataFrame:
     """Pair each record with every eligible employer whose outid equals its request key.
 
-    A dominant employer makes one request key hot; adaptive execution either
-    broadcasts the employer keys (small) or splits the skewed partition.
+    A dominant employer makes one request key hot; the employer keys are
+    broadcast when their count is proven small, and otherwise the hot key is
+    split over several tasks (see ``dimension_join``).
     """
     keys = eligible_employers(employers, host).select("employer_id", F.col("employer_outid").alias("_outid"))
     keyed = records.withColumn("_req_outid", whole_number(F.col("request_key")))
-    return (keyed.join(keys, keyed["_req_outid"] == keys["_outid"], "inner")
-            .drop("_req_outid", "_outid"))
+    return dimension_join(keyed, keys, "_req_outid", "_outid").drop("_req_outid")
 
 
 def attach_employer(landed: DataFrame, employers: DataFrame) -> DataFrame:

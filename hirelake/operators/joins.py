@@ -1,0 +1,65 @@
+"""Joining a large fact table to a dimension, safe against a dominant key.
+
+A dimension whose row count is proven small is broadcast, so the fact table is
+never shuffled and no key can overload a task. Beyond that bound the join
+shuffles, and keys that hold more rows than ``skew_rows`` are split: their fact
+rows get a deterministic salt from a hash of the row, their dimension rows are
+repeated once per salt, and the join runs on (key, salt). Finding those keys
+costs one aggregate over the fact's key column, combined map-side; at most
+``max_hot_keys`` of them come back to the driver.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelake.session import shuffle_partitions
+
+# Dimensions up to this many rows are broadcast (a few hundred MB of narrow rows at most).
+MAX_BROADCAST_ROWS = 2_000_000
+# A key holding more fact rows than this is split over several tasks.
+SKEW_ROWS = 1_000_000
+# At most this many keys are split; the rest use the plain shuffle join.
+MAX_HOT_KEYS = 256
+
+_SALT = "_salt"
+
+
+def hot_keys(fact: DataFrame, key: str, skew_rows: int = SKEW_ROWS,
+             max_hot_keys: int = MAX_HOT_KEYS) -> dict:
+    """Keys holding more than ``skew_rows`` fact rows, with their row counts (largest first)."""
+    counts = (fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+              .where(F.col("_rows") > skew_rows).orderBy(F.col("_rows").desc()).limit(max_hot_keys))
+    return {r[key]: r["_rows"] for r in counts.collect()}
+
+
+def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
+                   how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                   skew_rows: int = SKEW_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Join ``fact`` to ``dim`` on ``fact_key`` = ``dim_key``; the result keeps ``fact_key``.
+
+    ``how`` is 'inner' or 'left' (every fact row kept). The dimension may
+    repeat a key; each repetition pairs with the fact rows as in a plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    dim_key = dim_key or fact_key
+    side = dim if dim_key == fact_key else dim.withColumnRenamed(dim_key, fact_key)
+    if side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(side), fact_key, how)
+    hot = hot_keys(fact, fact_key, skew_rows, max_hot_keys)
+    if not hot:
+        return fact.join(side, fact_key, how)
+    parts = shuffle_partitions(fact.sparkSession)
+    splits = {k: max(1, min(parts, math.ceil(n / skew_rows))) for k, n in hot.items()}
+    entries = []
+    for k, n in splits.items():
+        entries += [F.lit(k), F.lit(n)]
+    split_of = F.coalesce(F.element_at(F.create_map(*entries), F.col(fact_key)), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.withColumn(_SALT, F.pmod(row_hash, split_of.cast("long")).cast("int"))
+    salted_dim = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), split_of - 1)))
+    return salted_fact.join(salted_dim, [fact_key, _SALT], how).drop(_SALT)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.income import DEFAULT_TAX, effective_rate, net_income
 from hirelake.functions.text import DEFAULT_KEYWORDS, any_keyword
+from hirelake.operators.joins import dimension_join
 from hirelake.operators.numbering import number_rows
 
 # Total order shared by the income rankings: income descending, then company
@@ -53,11 +54,11 @@ def rank_by_income(vacancies: DataFrame, rates: DataFrame) -> DataFrame:
 def join_employers(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
     """Inner equi-join on employer_id; NULL or unmatched keys drop out.
 
-    Spark shuffles both sides on employer_id (or broadcasts employers when
-    adaptive execution sees it is small); a dominant employer is split by the
-    adaptive skew-join handling.
+    Employers are broadcast when their count is proven small; otherwise the
+    join shuffles and an employer holding a large share of the vacancies is
+    split over several tasks (see ``dimension_join``).
     """
-    return vacancies.join(employers, "employer_id", "inner")
+    return dimension_join(vacancies, employers, "employer_id")
 
 
 def company_vacancy_counts(vacancies: DataFrame, employers: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from hirelake.operators.joins import dimension_join
 from hirelake.schemas import EMPLOYER_ITEM, VACANCY_ITEM
-from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, page_stats, raw_items, spread,
-                                     typed_items, whole_number)
+from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, landed_rows, meta_of,
+                                     newest_per_page, page_stats, raw_items, spread, stats_of_meta,
+                                     typed_items, usable_rows_of, whole_number)
 
 # Host of the job board; only employers with a page there have crawlable vacancies.
 BOARD_HOST = "jobs.example"
@@ -76,6 +77,21 @@ def vacancy_records(landed: DataFrame) -> DataFrame:
     return vacancy_fields(current_items(landed, VACANCY_ITEM))
 
 
+def parsed_vacancy_pages(landed: DataFrame) -> DataFrame:
+    """One parse of vacancy responses serving both the records and the load audit (``landed_rows``)."""
+    return landed_rows(landed, VACANCY_ITEM)
+
+
+def records_of(rows: DataFrame) -> DataFrame:
+    """Vacancy records of the current responses from ``parsed_vacancy_pages``."""
+    return vacancy_fields(newest_per_page(usable_rows_of(rows)))
+
+
+def summary_of(rows: DataFrame) -> DataFrame:
+    """The load audit from ``parsed_vacancy_pages`` or ``parsed_employer_pages``."""
+    return summary_of_stats(stats_of_meta(meta_of(rows)))
+
+
 def vacancy_fields(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Map typed vacancy items (``rec``) to record columns, carrying ``keep`` along."""
     r = F.col("rec")
@@ -106,6 +122,15 @@ def employer_records(landed: DataFrame) -> DataFrame:
     return employer_fields(current_items(landed, EMPLOYER_ITEM))
 
 
+def parsed_employer_pages(landed: DataFrame) -> DataFrame:
+    """One parse of employer responses serving both the records and the load audit."""
+    return landed_rows(landed, EMPLOYER_ITEM)
+
+
+def employer_records_of(rows: DataFrame) -> DataFrame:
+    return employer_fields(newest_per_page(usable_rows_of(rows)))
+
+
 def employer_fields(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Map typed employer items (``rec``) to record columns, carrying ``keep`` along."""
     r = F.col("rec")
@@ -155,12 +180,16 @@ def filter_active(landed: DataFrame, flag: str = "archived") -> DataFrame:
 
 
 def load_summary(landed: DataFrame) -> DataFrame:
-    """Per request: responses, unusable responses, pages landed and declared, records.
+    """Per request: responses, unusable responses, pages landed and declared, records."""
+    return summary_of_stats(page_stats(landed))
+
+
+def summary_of_stats(stats: DataFrame) -> DataFrame:
+    """Per-request audit from per-page statistics (``stats_of_meta``).
 
     Aggregates per page first, then per request, so a request with a very large
     number of pages is combined map-side rather than in one task.
     """
-    stats = page_stats(landed)
     newest = F.when(F.col("has_usable"), F.struct("current.fetched_at", "current.fetch_id"))
     return (stats.groupBy("request_key").agg(
         F.sum("responses").cast("long").alias("responses"),

@@ -75,11 +75,17 @@ def _require_valid(employers: DataFrame, rates: DataFrame):
     return check
 
 
-def _vacancy_tables(records: DataFrame, employers: DataFrame, rates: DataFrame, landed: DataFrame):
+def _parsed_vacancies(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the vacancy responses once; return (current records, load audit)."""
+    rows = materialize(I.parsed_vacancy_pages(landed), "vacancy-pages")
+    return materialize(I.records_of(rows), "crawl-records"), I.summary_of(rows)
+
+
+def _vacancy_tables(records: DataFrame, employers: DataFrame, rates: DataFrame, summary: DataFrame):
     keyed, quarantined = L.load_vacancy_rows(records, employers, rates)
     return {"vacancies": L.vacancy_table(keyed),
             "vacancy_quarantine": quarantined,
-            "load_summary": I.load_summary(landed)}
+            "load_summary": summary}
 
 
 def load_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -87,20 +93,20 @@ def load_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = N
     landed = read_table(spark, data_dir, "vacancy_pages")
     employers = read_table(spark, data_dir, "employers")
     rates = read_table(spark, data_dir, "exchange_rate")
-    records = materialize(I.vacancy_records(landed), "crawl-records")
+    records, summary = _parsed_vacancies(landed)
     tables = publish(spark, data_dir, "load_vacancies", store_dir,
-                     _vacancy_tables(records, employers, rates, landed),
+                     _vacancy_tables(records, employers, rates, summary),
                      ["vacancy_pages", "employers", "exchange_rate"], check=_require_valid(employers, rates))
     return tables["vacancies"]
 
 
 def load_employers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load one employer per external id from the current employer search responses."""
-    landed = read_table(spark, data_dir, "employer_pages")
-    employers, quarantined = L.employer_rows(I.employer_records(landed))
+    rows = materialize(I.parsed_employer_pages(read_table(spark, data_dir, "employer_pages")), "employer-pages")
+    employers, quarantined = L.employer_rows(I.employer_records_of(rows))
     tables = publish(spark, data_dir, "load_employers", store_dir,
                      {"employers": employers, "employer_quarantine": quarantined,
-                      "load_summary": I.load_summary(landed)},
+                      "load_summary": I.summary_of(rows)},
                      ["employer_pages"])
     return tables["employers"]
 
@@ -150,8 +156,8 @@ def rebuild_dataset(spark: SparkSession, data_dir: str, store_dir: str | None =
     employers, employer_quarantine = L.employer_rows(I.employer_records(employer_pages))
     employers = materialize(employers, "rebuild-employers")
     rates = materialize(RT.ingest_exchange_rates(read_table(spark, data_dir, "currency_dicts")), "rebuild-rates")
-    records = materialize(I.vacancy_records(vacancy_pages), "crawl-records")
-    vac_tables = _vacancy_tables(records, employers, rates, vacancy_pages)
+    records, summary = _parsed_vacancies(vacancy_pages)
+    vac_tables = _vacancy_tables(records, employers, rates, summary)
     tables = publish(spark, data_dir, "rebuild_dataset", store_dir,
                      {"employers": employers, "exchange_rate": rates.select("cur_code", "cur_rate"),
                       "vacancies": vac_tables["vacancies"],
@@ -186,14 +192,13 @@ def reload_employer_selection(spark: SparkSession, data_dir: str, terms: list[st
     vacancy_pages = read_table(spark, data_dir, "vacancy_pages")
     rates = read_table(spark, data_dir, "exchange_rate")
     employers, _ = L.employer_rows(I.employer_records(employer_pages))
-    with_items = (I.dedupe_page_fetches(vacancy_pages).where(F.col("item_count") >= 1)
-                  .select("request_key").distinct())
+    records, summary = _parsed_vacancies(vacancy_pages)
+    with_items = records.select("request_key").distinct()
     chosen = (employers.where(name_matches_any(F.col("empl_name"), terms))
               .withColumn("request_key", F.col("employer_outid").cast("string"))
               .join(with_items, "request_key", "left_semi").drop("request_key"))
     chosen = materialize(chosen, "selected-employers")
-    records = materialize(I.vacancy_records(vacancy_pages), "crawl-records")
-    vac_tables = _vacancy_tables(records, chosen, rates, vacancy_pages)
+    vac_tables = _vacancy_tables(records, chosen, rates, summary)
     params = "\x1f".join(sorted(t.lower() for t in terms))
     tables = publish(spark, data_dir, "reload_employer_selection", store_dir,
                      {"employers": chosen, "vacancies": vac_tables["vacancies"],

@@ -75,10 +75,34 @@ def parse_pages(landed: DataFrame, item_schema: T.StructType | None = None) -> D
             .drop("_t", "_r", "body"))
 
 
+META_COLUMNS = ["fetch_id", "request_key", "page", "fetched_at", "usable", "declared_pages", "item_count"]
+
+
 def page_meta(landed: DataFrame) -> DataFrame:
     """One row per landed row without items: the metadata that page choices need."""
-    return parse_pages(landed).select("fetch_id", "request_key", "page", "fetched_at", "usable",
-                                      "declared_pages", "item_count")
+    return parse_pages(landed).select(*META_COLUMNS)
+
+
+def landed_rows(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
+    """Everything later jobs need from one parse of the bodies.
+
+    One row per item of a usable response (``pos`` from 0, typed ``rec``), and
+    one row with ``pos`` NULL for a response without items, usable or not.
+    Every row carries its response's metadata, so page audits and current
+    items can both be derived from a single materialized parse.
+    """
+    return (parse_pages(landed, item_schema)
+            .select(*META_COLUMNS, F.posexplode_outer("items").alias("pos", "rec")))
+
+
+def meta_of(rows: DataFrame) -> DataFrame:
+    """Response metadata from ``landed_rows``: one row per landed response (copies not removed)."""
+    return rows.where(F.col("pos").isNull() | (F.col("pos") == 0)).select(*META_COLUMNS)
+
+
+def usable_rows_of(rows: DataFrame) -> DataFrame:
+    """Item and marker rows of usable responses from ``landed_rows``."""
+    return rows.where(F.col("usable")).select("fetch_id", "request_key", "page", "fetched_at", "pos", "rec")
 
 
 def _newest() -> Column:
@@ -86,12 +110,18 @@ def _newest() -> Column:
 
 
 def page_stats(landed: DataFrame) -> DataFrame:
-    """Per landed (request_key, page): response counts and the current response.
+    """Per landed (request_key, page): response counts and the current response."""
+    return stats_of_meta(page_meta(landed))
+
+
+def stats_of_meta(meta: DataFrame) -> DataFrame:
+    """Per (request_key, page) from response metadata.
 
-    Copies are removed per fetch_id first; the grouping key is the page, so no
-    single key can dominate a task.
+    Copies are removed per fetch_id first, combined map-side; the grouping key
+    is the page, and every aggregate is partial, so no single key can dominate
+    a task.
     """
-    meta = page_meta(landed).dropDuplicates(["fetch_id"])
+    meta = meta.dropDuplicates(["fetch_id"])
     newest_usable = F.when(F.col("usable"), _newest())
     current = F.struct("fetch_id", "fetched_at", "item_count", "declared_pages")
     return (meta.groupBy(*PAGE_KEYS).agg(

@@ -19,9 +19,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table of ``data_dir`` with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def scan_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read chosen columns of a stored table; only those columns are scanned."""
-    df = read_table(spark, data_dir, name)
-    return df.select(*columns) if columns else df

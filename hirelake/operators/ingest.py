@@ -37,20 +37,33 @@ def _variant_path(path: str) -> str:
     return "$" + "".join("['" + s.replace("'", "\\'") + "']" for s in segments)
 
 
+def _path_text(item, path: str):
+    """A member path's value as text: strings decoded, numbers as written, objects as JSON.
+
+    Variants keep a number's kind but not its trailing zeros, so a number that
+    was written with a fraction (a decimal) and prints as a whole number gets
+    back its '.0'.
+    """
+    vpath = _variant_path(path)
+    text = F.try_variant_get(item, vpath, "string")
+    kind = F.schema_of_variant(F.try_variant_get(item, vpath, "variant"))
+    return (F.when(text.rlike(r"^-?[0-9]+$") & kind.startswith("DECIMAL"), F.concat(text, F.lit(".0")))
+            .otherwise(text))
+
+
 def project_paths(landed: DataFrame, paths: Sequence[str] = tuple(DEFAULT_PATHS)) -> DataFrame:
     """Look up '|'-separated member paths in every item of every usable response.
 
-    Items are read as variants, so numbers keep the text they have in the body
-    and objects come back as JSON text. A missing member, a non-object on the
-    way or a JSON null gives NULL; segments are never array indexes.
+    Items are read as variants, so numbers keep their kind and objects come
+    back as JSON text. A missing member, a non-object on the way or a JSON null
+    gives NULL; segments are never array indexes.
     """
     v = F.try_parse_json(F.col("body"))
     items = F.try_variant_get(v, "$.items", "array<variant>")
     rows = (spread(landed).select("fetch_id", items.alias("_items"))
             .where(F.col("_items").isNotNull())
             .select("fetch_id", F.posexplode("_items").alias("pos", "_item")))
-    lookups = F.array(*[F.struct(F.lit(p).alias("path"),
-                                 F.try_variant_get(F.col("_item"), _variant_path(p), "string").alias("value"))
+    lookups = F.array(*[F.struct(F.lit(p).alias("path"), _path_text(F.col("_item"), p).alias("value"))
                         for p in paths])
     return (rows.select("fetch_id", F.col("pos").cast("int").alias("pos"), F.inline(lookups))
             .dropDuplicates(["fetch_id", "pos", "path"]))

@@ -292,3 +292,29 @@ def load_vacancies(folder):
             holders.setdefault(r["vac_url"], []).append(k)
     dup = {k for ks in holders.values() if len(ks) > 1 for k in ks}
     return {k: r for k, r in latest.items() if k not in dup}, dup
+
+
+def path_value(item, path):
+    node = item
+    for seg in path.split("|", 2):
+        if not isinstance(node, dict) or seg not in node:
+            return None
+        node = node[seg]
+    if node is None:
+        return None
+    if isinstance(node, bool):
+        return "true" if node else "false"
+    if isinstance(node, (int, float)):
+        return repr(node)
+    if isinstance(node, str):
+        return node
+    return "json"
+
+
+def project_paths(folder, paths):
+    rows = []
+    for r in responses(folder, "vacancy_pages"):
+        if r["usable"]:
+            for pos, it in enumerate(r["json"]["items"]):
+                rows += [(r["fetch_id"], pos, p, path_value(it, p)) for p in paths]
+    return rows

@@ -70,3 +70,21 @@ def test_approx_distinct_within_two_percent(spark):
     exact = len({brute.whole(i) for (_, _, _, _, i) in brute.scan_json_pages(d)} - {None})
     estimate = P.approx_distinct_vacancy_ids(spark, d).collect()[0]["estimate"]
     assert abs(estimate - exact) <= 0.02 * exact
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_project_paths(spark, folder):
+    d = data_dir(folder)
+    paths = ["id", "name", "alternate_url", "salary|from", "salary|to", "salary|currency", "salary|gross",
+             "area|name", "address|raw", "snippet|requirement", "snippet|requirement|x", "archived", "missing"]
+    got = _rows(P.project_paths(spark, d, paths), ["fetch_id", "pos", "path", "value"])
+    assert got == sorted(brute.project_paths(d, paths), key=repr)
+
+
+def test_scan_items_round_trip(spark):
+    import json
+    d = data_dir("sf0.01")
+    got = {(r["fetch_id"], r["pos"]): json.loads(r["item"]) for r in P.scan_json_pages(spark, d).collect()}
+    want = {(r["fetch_id"], pos): it for r in brute.responses(d, "vacancy_pages") if r["usable"]
+            for pos, it in enumerate(r["json"]["items"])}
+    assert got == want

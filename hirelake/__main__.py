@@ -22,8 +22,10 @@ def available_jobs() -> dict:
     jobs = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if fn.__module__ == module.__name__ and names[:2] == ["spark", "data_dir"] and rest_optional:
                 jobs[name] = fn
     return jobs
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.session import materialize, shuffle_partitions
+from hirelake.session import materialize
 
 _PART = "_range_part"
 _LOCAL = "_range_local"
@@ -27,12 +27,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], column: str = "n",
                 partitions: int | None = None) -> DataFrame:
     """Add ``column`` = 1..N following ``order``, which must be a total order.
 
-    The offsets table has one row per range partition, so its size is bounded by
-    the configured partition count and it is safe to broadcast.
+    Without ``partitions`` the range exchange uses the session's shuffle
+    partitions and adaptive execution may merge neighbouring small ranges,
+    which keeps them in order. The offsets table has one row per range
+    partition, so its size is bounded by the partition count and it is safe to
+    broadcast.
     """
-    spark = df.sparkSession
-    parts = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = (ranged
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()

@@ -38,21 +38,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """Spark's table location (``spark.sql.warehouse.dir``), shared by the cluster for managed tables."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for lineage cuts.
 
     Taken from ``spark.checkpoint.dir`` (or a directory already registered with
-    the SparkContext). There is no machine-local fallback: on a cluster every
-    executor must reach this folder.
+    the SparkContext). When neither is set, a folder inside Spark's table
+    location is used, since every executor already reaches that for managed
+    tables; there is no fallback to a machine-local temporary folder.
     """
     directory = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not directory and context is not None:
+        directory = context.getCheckpointDir()
     if not directory:
-        directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(directory)
+        directory = f"{warehouse_dir(spark)}/_hirelake_checkpoints"
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(directory)
     return directory.rstrip("/")
 
 

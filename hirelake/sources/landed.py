@@ -39,8 +39,13 @@ def spread(landed: DataFrame) -> DataFrame:
     fetch_id, which is deterministic and keeps copies of a response together.
     A table already split at least as finely as the cores is left alone.
     """
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
+    try:
+        cores = landed.sparkSession.sparkContext.defaultParallelism
+        splits = landed.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the input layout.
+        return landed
+    if splits < cores:
         return landed.repartition(cores, "fetch_id")
     return landed
 

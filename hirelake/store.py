@@ -41,10 +41,11 @@ STORE_DIR_SETTING = "hirelake.store.dir"
 
 
 def store_root(spark: SparkSession, store_dir: str | None = None) -> str:
-    """The store folder: the argument, else the ``hirelake.store.dir`` setting."""
+    """The store folder: the argument, else the ``hirelake.store.dir`` setting, else a folder in Spark's
+    table location (``spark.sql.warehouse.dir``), which the whole cluster reaches."""
     root = store_dir or spark.conf.get(STORE_DIR_SETTING, None)
     if not root:
-        raise RuntimeError(f"pass store_dir or set {STORE_DIR_SETTING} to a folder shared by all executors")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/hirelake_store"
     return root.rstrip("/")
 
 

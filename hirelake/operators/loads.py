@@ -14,6 +14,7 @@ from hirelake.operators.ingest import BOARD_HOST, attach_records
 from hirelake.operators.numbering import number_rows
 from hirelake.operators.quality import quarantine
 from hirelake.schemas import VACANCIES, VACANCY_OUTPUT_COLUMNS
+from hirelake.session import materialize
 
 RECORD_FIELDS = ["vac_outid", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross",
                  "area_name", "address", "vac_requirements"]
@@ -39,6 +40,10 @@ def split_loadable(records: DataFrame, employers: DataFrame, rates: DataFrame,
     Good records are paired with their eligible employers; per (employer_id,
     vac_outid) the latest record wins; a non-NULL URL held by more than one
     remaining pair sends all of them to quarantine as 'duplicate_url'.
+
+    The latest pairs, flagged for shared URLs, are written once to the
+    checkpoint folder: the loadable rows and the duplicates both read that copy,
+    so the pairing and its two shuffles run once for both outputs.
     """
     checked = quarantine(records, employers, rates, host)
     bad = checked.where(~F.col("good")).withColumn("employer_id", F.lit(None).cast("long"))
@@ -47,10 +52,12 @@ def split_loadable(records: DataFrame, employers: DataFrame, rates: DataFrame,
     carried = ["fetched_at", "fetch_id", "pos", "request_key", "page", *RECORD_FIELDS]
     latest = latest_per(paired, ["employer_id", "vac_outid"], carried)
     shared = (latest.where(F.col("vac_url").isNotNull()).groupBy("vac_url")
-              .agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1).select("vac_url"))
-    duplicates = (latest.join(shared, "vac_url", "left_semi")
+              .agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
+              .select("vac_url", F.lit(True).alias("_shared")))
+    flagged = materialize(latest.join(shared, "vac_url", "left"), "latest-pairs")
+    duplicates = (flagged.where(F.col("_shared").isNotNull())
                   .withColumn("reasons", F.array(F.lit("duplicate_url"))))
-    loadable = latest.join(shared, "vac_url", "left_anti")
+    loadable = flagged.where(F.col("_shared").isNull()).drop("_shared")
     quarantined = bad.select(*QUARANTINE_COLUMNS).unionByName(duplicates.select(*QUARANTINE_COLUMNS))
     return loadable, quarantined
 

@@ -119,7 +119,6 @@ def append_records(spark: SparkSession, data_dir: str, store_dir: str | None = N
     stored = read_table(spark, data_dir, "vacancies")
     records = materialize(I.vacancy_records(landed), "crawl-records")
     loadable, quarantined = L.split_loadable(records, employers, rates)
-    loadable = materialize(loadable, "loadable")
     new_rows, clashes = L.append_rows(loadable, stored)
     store = open_store(spark, data_dir, "append_records", store_dir)
     base = store.paths("vacancies") or [f"{data_dir.rstrip('/')}/vacancies.parquet"]
@@ -141,7 +140,7 @@ def upsert_vacancy_crawl(spark: SparkSession, data_dir: str, store_dir: str | No
     stored = read_table(spark, data_dir, "vacancies")
     records = materialize(I.vacancy_records(landed), "crawl-records")
     crawl, quarantined = L.load_vacancy_rows(records, employers, rates)
-    merged = L.merge_rows(materialize(crawl, "crawl-rows"), stored)
+    merged = L.merge_rows(crawl, stored)
     tables = publish(spark, data_dir, "upsert_vacancy_crawl", store_dir,
                      {"vacancies": merged, "vacancy_quarantine": quarantined},
                      ["vacancy_pages", "employers", "exchange_rate", "vacancies"],

@@ -126,8 +126,12 @@ def merge_rows(crawl: DataFrame, stored: DataFrame) -> DataFrame:
             .unionByName(vacancy_table(fresh)))
 
 
-def crawl_changes(crawl: DataFrame, stored: DataFrame) -> DataFrame:
-    """new / changed / same / closed per vac_outid between the stored table and the crawl."""
+def classified_changes(crawl: DataFrame, stored: DataFrame) -> DataFrame:
+    """new / changed / same / closed per vac_outid, with the employer the id belongs to.
+
+    The employer of an id is that of its latest crawl record when the crawl
+    holds it, else the smallest stored employer_id of the id.
+    """
     fields = ["employer_id", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross",
               "area_name", "address", "vac_requirements"]
     latest = latest_per(crawl.where(F.col("vac_outid").isNotNull()), ["vac_outid"],
@@ -142,12 +146,29 @@ def crawl_changes(crawl: DataFrame, stored: DataFrame) -> DataFrame:
     per_id = joined.groupBy("vac_outid").agg(
         F.bool_or(F.coalesce(F.col("_in_crawl"), F.lit(False))).alias("in_crawl"),
         F.bool_or(F.coalesce(F.col("_in_store"), F.lit(False))).alias("in_store"),
-        F.bool_or(F.coalesce(equal & F.col("_in_crawl") & F.col("_in_store"), F.lit(False))).alias("same"))
+        F.bool_or(F.coalesce(equal & F.col("_in_crawl") & F.col("_in_store"), F.lit(False))).alias("same"),
+        F.max("c_employer_id").alias("_crawl_employer"),
+        F.min("s_employer_id").alias("_stored_employer"))
     change = (F.when(~F.col("in_store"), F.lit("new"))
               .when(~F.col("in_crawl"), F.lit("closed"))
               .when(F.col("same"), F.lit("same"))
               .otherwise(F.lit("changed")))
-    return per_id.select("vac_outid", change.alias("change"))
+    employer = F.when(F.col("in_crawl"), F.col("_crawl_employer")).otherwise(F.col("_stored_employer"))
+    return per_id.select("vac_outid", change.alias("change"), employer.alias("employer_id"))
+
+
+def crawl_changes(crawl: DataFrame, stored: DataFrame) -> DataFrame:
+    """new / changed / same / closed per vac_outid between the stored table and the crawl."""
+    return classified_changes(crawl, stored).select("vac_outid", "change")
+
+
+CHANGE_KINDS = ["new", "changed", "same", "closed"]
+
+
+def changes_per_employer(classified: DataFrame) -> DataFrame:
+    """Counts of each change kind per employer_id (NULL for ids without an employer)."""
+    return classified.groupBy("employer_id").agg(
+        *[F.count_if(F.col("change") == F.lit(kind)).alias(kind) for kind in CHANGE_KINDS])
 
 
 def vacancy_table_schema() -> list:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.operators import ingest as I
 from hirelake.operators import loads as L
 from hirelake.operators import quality as Q
+from hirelake.operators.joins import dimension_join
 from hirelake.plans.loads import publish
 from hirelake.session import materialize
 from hirelake.sources.tables import read_table
@@ -72,3 +73,19 @@ def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """new / changed / same / closed for every vacancy id of the stored table or the crawl."""
     attached = I.attach_records(crawl_records(spark, data_dir), read_table(spark, data_dir, "employers"))
     return L.crawl_changes(attached, read_table(spark, data_dir, "vacancies"))
+
+
+def employer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer: vacancies new, changed, unchanged and closed between the stored table and the crawl.
+
+    Rolls the per-id classification up by employer, so a data team sees which
+    employers' listings moved since the last load. Counts are combined map-side
+    before the shuffle on employer_id; the employer name comes from the stored
+    employers (NULL for an id without a stored employer).
+    """
+    employers = read_table(spark, data_dir, "employers")
+    attached = I.attach_records(crawl_records(spark, data_dir), employers)
+    classified = L.classified_changes(attached, read_table(spark, data_dir, "vacancies"))
+    per_employer = L.changes_per_employer(classified)
+    named = dimension_join(per_employer, employers.select("employer_id", "empl_name"), "employer_id", how="left")
+    return named.select("employer_id", "empl_name", *L.CHANGE_KINDS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.income import net_income
 from hirelake.operators import reports as R
 from hirelake.operators.numbering import number_rows
 from hirelake.sources.tables import read_table
@@ -57,6 +58,31 @@ def currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("sal_currency", "vacancies", "share", "paid_vacancies", "avg_income", "max_income"))
 
 
+
+def salary_range_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area: how wide stated salary ranges are, as room for negotiation.
+
+    Only vacancies stating both bounds with 0 < sal_from <= sal_to count. The
+    spread is the take-home gap between the bounds in roubles (tax and rate as
+    for income); the ratio is sal_to / sal_from, free of currency. Areas are
+    ranked by mean spread (NULL last), then name.
+    """
+    vac = read_table(spark, data_dir, "vacancies").select("area_name", "sal_from", "sal_to", "sal_gross",
+                                                          "sal_currency")
+    ranged = vac.where((F.col("sal_from") > 0) & (F.col("sal_to") >= F.col("sal_from")))
+    priced = R.price_vacancies(ranged, read_table(spark, data_dir, "exchange_rate"))
+    gap = net_income(F.lit(None).cast("double"), F.col("sal_to") - F.col("sal_from"), F.col("sal_gross"),
+                     F.col("rate"))
+    per_area = (priced.withColumn("_spread", gap)
+                .groupBy("area_name")
+                .agg(F.count(F.lit(1)).alias("ranged_vacancies"),
+                     F.avg("_spread").alias("avg_spread"),
+                     F.max("_spread").alias("max_spread"),
+                     F.avg(F.col("sal_to") / F.col("sal_from")).alias("avg_ratio")))
+    order = [F.col("avg_spread").desc_nulls_last(), F.col("area_name").asc_nulls_last()]
+    return number_rows(per_area, order).select("n", "area_name", "ranged_vacancies", "avg_spread", "max_spread",
+                                               "avg_ratio")
+
 # Reference SQL (DuckDB dialect); incomes as in the reports.
 _PRICED_SQL = """
 priced AS (
@@ -85,3 +111,18 @@ SELECT sal_currency, count(*) AS vacancies, CAST(count(*) AS DOUBLE) / (SELECT c
        count(*) FILTER (WHERE income > 0) AS paid_vacancies,
        avg(income) FILTER (WHERE income > 0) AS avg_income, max(income) AS max_income
 FROM priced GROUP BY sal_currency"""
+
+
+SALARY_RANGE_SPREAD_SQL = """
+WITH r AS (
+  SELECT v.area_name, v.sal_from, v.sal_to,
+         (v.sal_to - v.sal_from)
+           * (CAST(1 AS DOUBLE) - CASE WHEN v.sal_gross = false THEN CAST(0 AS DOUBLE) ELSE CAST(0.13 AS DOUBLE) END)
+           / COALESCE(x.cur_rate, CAST(1 AS DOUBLE)) AS spread
+  FROM vacancies v LEFT JOIN exchange_rate x ON v.sal_currency = x.cur_code
+  WHERE v.sal_from > 0 AND v.sal_to >= v.sal_from
+),
+a AS (SELECT area_name, count(*) AS ranged_vacancies, avg(spread) AS avg_spread,
+             max(spread) AS max_spread, avg(sal_to / sal_from) AS avg_ratio
+      FROM r GROUP BY area_name)
+SELECT row_number() OVER (ORDER BY avg_spread DESC NULLS LAST, area_name ASC NULLS LAST) AS n, * FROM a"""

@@ -62,8 +62,8 @@ def test_assign_keys_continue_after_largest(spark):
     assert got == want
 
 
-def test_crawl_changes(spark):
-    d = data_dir("sf0.01")
+def _brute_changes(d):
+    """Change kind and employer of every vacancy id, computed row by row in Python."""
     latest = {}
     for r in brute.attach(d):
         k = r["vac_outid"]
@@ -78,19 +78,45 @@ def test_crawl_changes(spark):
     def same(a, b):
         return all((pd.isna(a[f]) and pd.isna(b[f])) or a[f] == b[f] for f in fields)
 
+    def stored_employer(rows):
+        ids = [int(r["employer_id"]) for r in rows if not pd.isna(r["employer_id"])]
+        return min(ids) if ids else None
+
     want = {}
     for k in set(latest) | set(stored):
         if k not in stored:
-            want[k] = "new"
+            want[k] = ("new", latest[k]["employer_id"])
         elif k not in latest:
-            want[k] = "closed"
+            want[k] = ("closed", stored_employer(stored[k]))
         else:
-            want[k] = "same" if any(same(latest[k], s) for s in stored[k]) else "changed"
+            kind = "same" if any(same(latest[k], s) for s in stored[k]) else "changed"
+            want[k] = (kind, latest[k]["employer_id"])
+    return want
+
+
+def test_crawl_changes(spark):
+    d = data_dir("sf0.01")
+    want = {k: kind for k, (kind, _) in _brute_changes(d).items()}
     got = {r["vac_outid"]: r["change"] for r in crawl.crawl_changes(spark, d).collect()}
     assert got == want
     assert {"new", "changed", "same", "closed"} <= set(got.values())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_employer_churn(spark, folder):
+    d = data_dir(folder)
+    names = {int(r["employer_id"]): r["empl_name"] for r in brute.load(d, "employers").to_dict("records")}
+    kinds = ["new", "changed", "same", "closed"]
+    want = {}
+    for kind, employer in _brute_changes(d).values():
+        employer = None if employer is None or pd.isna(employer) else int(employer)
+        counts = want.setdefault(employer, dict.fromkeys(kinds, 0))
+        counts[kind] += 1
+    want_rows = sorted(((e, names.get(e), *[c[k] for k in kinds]) for e, c in want.items()), key=repr)
+    got_rows = sorted((tuple(r) for r in crawl.employer_churn(spark, d).collect()), key=repr)
+    assert got_rows == want_rows
+
+
 def test_append_keeps_stored_rows_and_urls_unique(spark):
     d = data_dir("sf0.01")
     stored = {tuple(r) for r in spark.read.parquet(f"{d}/vacancies.parquet")

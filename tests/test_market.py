@@ -9,7 +9,8 @@ from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [(market.income_by_area, market.INCOME_BY_AREA_SQL),
          (market.employer_income_summary, market.EMPLOYER_INCOME_SUMMARY_SQL),
-         (market.currency_mix, market.CURRENCY_MIX_SQL)]
+         (market.currency_mix, market.CURRENCY_MIX_SQL),
+         (market.salary_range_spread, market.SALARY_RANGE_SPREAD_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -131,24 +131,29 @@ def classified_changes(crawl: DataFrame, stored: DataFrame) -> DataFrame:
 
     The employer of an id is that of its latest crawl record when the crawl
     holds it, else the smallest stored employer_id of the id.
+
+    No join: the latest crawl rows and the stored rows are tagged and unioned,
+    then grouped twice. Grouping by (vac_outid, every compared field) finds a
+    stored row equal to the crawl row (grouping treats NULLs as equal, as the
+    comparison requires); grouping by vac_outid then decides the kind. Both
+    aggregates combine map-side, so an id held by very many stored rows never
+    sends them all to one task.
     """
     fields = ["employer_id", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross",
               "area_name", "address", "vac_requirements"]
     latest = latest_per(crawl.where(F.col("vac_outid").isNotNull()), ["vac_outid"],
                         ["fetched_at", "fetch_id", "pos", *fields])
-    c = latest.select("vac_outid", *[F.col(f).alias(f"c_{f}") for f in fields], F.lit(True).alias("_in_crawl"))
-    s = stored.select("vac_outid", *[F.col(f).alias(f"s_{f}") for f in fields], F.lit(True).alias("_in_store"))
-    equal = None
-    for f in fields:
-        e = F.col(f"c_{f}").eqNullSafe(F.col(f"s_{f}"))
-        equal = e if equal is None else equal & e
-    joined = c.join(s, "vac_outid", "full_outer")
-    per_id = joined.groupBy("vac_outid").agg(
-        F.bool_or(F.coalesce(F.col("_in_crawl"), F.lit(False))).alias("in_crawl"),
-        F.bool_or(F.coalesce(F.col("_in_store"), F.lit(False))).alias("in_store"),
-        F.bool_or(F.coalesce(equal & F.col("_in_crawl") & F.col("_in_store"), F.lit(False))).alias("same"),
-        F.max("c_employer_id").alias("_crawl_employer"),
-        F.min("s_employer_id").alias("_stored_employer"))
+    tagged = (latest.select("vac_outid", *fields, F.lit(True).alias("_crawl"))
+              .unionByName(stored.select("vac_outid", *fields, F.lit(False).alias("_crawl"))))
+    per_version = tagged.groupBy("vac_outid", *fields).agg(
+        F.bool_or("_crawl").alias("_in_crawl"), F.bool_or(~F.col("_crawl")).alias("_in_store"),
+        F.min(F.when(~F.col("_crawl"), F.col("employer_id"))).alias("_stored_employer"))
+    per_id = per_version.groupBy("vac_outid").agg(
+        F.bool_or("_in_crawl").alias("in_crawl"),
+        F.bool_or("_in_store").alias("in_store"),
+        F.bool_or(F.col("_in_crawl") & F.col("_in_store")).alias("same"),
+        F.max(F.when(F.col("_in_crawl"), F.col("employer_id"))).alias("_crawl_employer"),
+        F.min("_stored_employer").alias("_stored_employer"))
     change = (F.when(~F.col("in_store"), F.lit("new"))
               .when(~F.col("in_crawl"), F.lit("closed"))
               .when(F.col("same"), F.lit("same"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import pandas as pd
 import pytest
 
+from hirelake.operators import loads as L
 from hirelake.operators import quality as Q
 from hirelake.operators.rates import MissingCurrencyError, check_currencies_known
 from hirelake.plans import crawl, employers as employer_jobs, loads
@@ -150,3 +153,32 @@ def test_refresh_fails_on_missing_currency(spark):
     new = spark.createDataFrame([dict(cur_code="RUR", cur_rate=1.0)], EXCHANGE_RATE)
     with pytest.raises(MissingCurrencyError, match="BYR"):
         check_currencies_known(vac, new)
+
+
+def test_crawl_changes_with_an_id_held_by_many_stored_rows(spark):
+    # Made-up rows: id 1 is held by 300 stored rows, one of them equal to the
+    # crawl row; id 5 has an older crawl row equal to the store and a newer one
+    # that differs.
+    base = dict(employer_id=7, vac_name="a", vac_url=None, sal_from=None, sal_to=100.0, sal_currency="RUR",
+                sal_gross=None, area_name=None, address=None, vac_requirements=None)
+    stored = [_vacancy(i, vac_outid=1, **{**base, "employer_id": 7 + i % 3, "vac_name": f"s{i}"})
+              for i in range(1, 300)]
+    stored += [_vacancy(300, vac_outid=1, **base), _vacancy(301, vac_outid=2, **base),
+               _vacancy(302, vac_outid=3, **base), _vacancy(303, vac_outid=5, **base)]
+    ts = datetime.datetime(2026, 1, 1)
+
+    def crawled(outid, fetch_id, **kw):
+        return dict(fetched_at=ts, fetch_id=fetch_id, pos=0, vac_outid=outid, **{**base, **kw})
+
+    crawl_rows = [crawled(1, 1), crawled(2, 2), crawled(4, 3, employer_id=9), crawled(5, 4),
+                  crawled(5, 5, vac_name="b")]
+    crawl_df = spark.createDataFrame(crawl_rows, "fetched_at timestamp, fetch_id bigint, pos int, vac_outid bigint, "
+                                                 "employer_id bigint, vac_name string, vac_url string, "
+                                                 "sal_from double, sal_to double, sal_currency string, "
+                                                 "sal_gross boolean, area_name string, address string, "
+                                                 "vac_requirements string")
+    stored_df = spark.createDataFrame(stored, VACANCIES)
+    out = L.classified_changes(crawl_df, stored_df)
+    got = {r["vac_outid"]: (r["change"], r["employer_id"]) for r in out.collect()}
+    assert got == {1: ("same", 7), 2: ("same", 7), 3: ("closed", 7), 4: ("new", 9), 5: ("changed", 7)}
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()

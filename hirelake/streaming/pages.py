@@ -149,7 +149,8 @@ def vacancy_page_sink(store: TableStore, employers: DataFrame, rates: DataFrame,
                 .select("bucket", "employer_id", *carried, "reasons").unionByName(bad))
 
     def finish(candidates: DataFrame, previous: dict) -> dict[str, DataFrame]:
-        candidates = materialize(candidates, "stream-candidates")
+        # The candidates are read from the bucket files just written, a stable
+        # copy that every consumer below sees identically.
         loaded = candidates.where(F.col("reasons").isNull()).drop("reasons")
         shared = (loaded.where(F.col("vac_url").isNotNull()).groupBy("vac_url")
                   .agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1).select("vac_url"))

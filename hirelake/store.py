@@ -6,6 +6,7 @@ publish with one commit record:
 
     <root>/data/<table>/<job>-<attempt>/   data files written by a job attempt
     <root>/_log/<seq>-<job>/part-*.json    one commit record
+    <root>/_snapshots/<seq>/part-*.json    the store's state after commit <seq>
 
 A record lists, for each table it touches, every data path that makes up the
 table from then on (an append lists the old paths plus its new folder). A table
@@ -14,6 +15,13 @@ previous version until the record lands, a job that stops before committing
 leaves nothing visible, and a record covering several tables publishes them
 together. A job key identifies a job and its input; rerunning a committed job
 writes nothing. Attempt folders are never deleted or overwritten.
+
+Every ``SNAPSHOT_EVERY`` commits, the state (current paths of every table and
+every committed job key) is also written as one snapshot record. A lookup reads
+the newest snapshot and only the commit records after it, so a long-lived
+stream committing once per micro-batch does not re-read its whole history.
+Files are found by listing the two folders (paths only, no contents); a
+snapshot that was never finished holds no record file and is skipped.
 """
 
 from __future__ import annotations
@@ -37,8 +45,17 @@ LOG_SCHEMA = T.StructType([
     ]))),
 ])
 
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("job_keys", T.ArrayType(T.StringType())),
+    T.StructField("tables", LOG_SCHEMA["tables"].dataType),
+])
+
 STORE_DIR_SETTING = "hirelake.store.dir"
 
+# A snapshot of the store's state is written after every this many commits.
+SNAPSHOT_EVERY = 64
+
 
 def store_root(spark: SparkSession, store_dir: str | None = None) -> str:
     """The store folder: the argument, else the ``hirelake.store.dir`` setting, else a folder in Spark's
@@ -65,7 +82,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cached: list | None = None
+        self._cached: tuple[int, set, dict] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, store_dir: str | None = None, namespace: str | None = None) -> "TableStore":
@@ -75,6 +92,7 @@ class TableStore:
         return cls(spark, root)
 
     def log(self) -> DataFrame:
+        """Every commit record (the full history, for audits)."""
         try:
             return (self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
                     .json(f"{self.root}/_log"))
@@ -82,26 +100,55 @@ class TableStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def refresh(self) -> None:
-        """Forget the cached log, so the next lookup sees commits made elsewhere."""
+        """Forget the cached state, so the next lookup sees commits made elsewhere."""
         self._cached = None
 
-    def _entries(self) -> list:
-        # The log holds one small record per commit; it is read whole and kept
-        # until the next refresh or commit.
+    def _record_files(self) -> dict[str, list[tuple[int, str]]]:
+        """(seq, path) of the record files of ``_log`` and ``_snapshots``, in seq order.
+
+        One listing covers both folders; seq is the leading number of each
+        record's folder name.
+        """
+        out = {"_log": [], "_snapshots": []}
+        try:
+            listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                      .option("pathGlobFilter", "*.json").load(f"{self.root}/{{_log,_snapshots}}")
+                      .select("path").collect())
+        except AnalysisException:
+            return out
+        for r in listed:
+            kind, folder = r["path"].rstrip("/").rsplit("/", 3)[-3:-1]
+            if kind in out:
+                out[kind].append((int(folder.split("-", 1)[0]), r["path"]))
+        return {kind: sorted(files) for kind, files in out.items()}
+
+    def _entries(self) -> tuple[int, set, dict]:
+        """(last seq, committed job keys, current paths per table), kept until the next refresh or commit."""
         if self._cached is None:
-            self._cached = self.log().orderBy("seq").collect()
+            last, keys, tables = 0, set(), {}
+            files = self._record_files()
+            snapshots = files["_snapshots"]
+            if snapshots:
+                snap_seq, snap_path = snapshots[-1]
+                snap = self.spark.read.schema(SNAPSHOT_SCHEMA).json(snap_path).collect()[0]
+                last, keys = snap_seq, set(snap["job_keys"] or [])
+                tables = {t["name"]: list(t["paths"]) for t in snap["tables"] or []}
+            newer = [path for seq, path in files["_log"] if seq > last]
+            if newer:
+                for r in self.spark.read.schema(LOG_SCHEMA).json(newer).orderBy("seq").collect():
+                    last = max(last, r["seq"])
+                    keys.add(r["job_key"])
+                    for t in r["tables"] or []:
+                        tables[t["name"]] = list(t["paths"])
+            self._cached = (last, keys, tables)
         return self._cached
 
     def is_committed(self, key: str) -> bool:
-        return any(r["job_key"] == key for r in self._entries())
+        return key in self._entries()[1]
 
     def paths(self, table: str) -> list[str] | None:
-        current = None
-        for r in self._entries():
-            for t in r["tables"] or []:
-                if t["name"] == table:
-                    current = list(t["paths"])
-        return current
+        current = self._entries()[2].get(table)
+        return None if current is None else list(current)
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         paths = self.paths(table)
@@ -137,11 +184,19 @@ class TableStore:
     def commit(self, key: str, tables: dict[str, list[str]]) -> int:
         """Publish the given table versions together with one log record."""
         self.refresh()
-        entries = self._entries()
-        seq = (max(r["seq"] for r in entries) + 1) if entries else 1
+        seq = self._entries()[0] + 1
         record = [(seq, key, datetime.now(timezone.utc).isoformat(),
                    [(name, list(paths)) for name, paths in tables.items()])]
         (self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/_log/{seq:012d}-{key}"))
         self.refresh()
+        if seq % SNAPSHOT_EVERY == 0:
+            self._snapshot()
         return seq
+
+    def _snapshot(self) -> None:
+        """Write the current state as one record; lookups then start from it."""
+        last, keys, tables = self._entries()
+        row = [(last, sorted(keys), [(name, paths) for name, paths in sorted(tables.items())])]
+        (self.spark.createDataFrame(row, SNAPSHOT_SCHEMA).coalesce(1).write.mode("errorifexists")
+         .json(f"{self.root}/_snapshots/{last:012d}"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from hirelake import store as store_module
 from hirelake.plans import loads
 from hirelake.store import TableStore
 from tests.conftest import data_dir
@@ -54,3 +55,25 @@ def test_rebuild_publishes_all_tables_in_one_commit(spark):
     assert len(log) == 1
     names = {t["name"] for t in log[0]["tables"]}
     assert {"employers", "exchange_rate", "vacancies", "vacancy_quarantine", "load_summary"} <= names
+
+
+def test_lookups_from_snapshots_equal_the_full_log(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", 3)
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    store = TableStore(spark, root)
+    df = spark.createDataFrame([(1,)], "k long")
+    for i in range(1, 8):
+        table = "even" if i % 2 == 0 else "odd"
+        path = store.write(df, table, f"job-{i}")
+        store.commit(f"job-{i}", {table: (store.paths(table) or []) + [path]})
+    fresh = TableStore(spark, root)
+    assert [seq for seq, _ in fresh._record_files()["_snapshots"]] == [3, 6]
+    replay_keys, replay_tables = set(), {}
+    for r in fresh.log().orderBy("seq").collect():
+        replay_keys.add(r["job_key"])
+        for t in r["tables"]:
+            replay_tables[t["name"]] = list(t["paths"])
+    assert all(fresh.is_committed(k) for k in replay_keys) and not fresh.is_committed("job-8")
+    assert fresh.paths("odd") == replay_tables["odd"] and len(fresh.paths("odd")) == 4
+    assert fresh.paths("even") == replay_tables["even"] and len(fresh.paths("even")) == 3
+    assert fresh.commit("job-8", {"even": []}) == 8

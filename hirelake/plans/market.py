@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.income import net_income
+from hirelake.functions.text import DEFAULT_KEYWORDS, any_keyword, keyword_terms
 from hirelake.operators import reports as R
 from hirelake.operators.numbering import number_rows
 from hirelake.sources.tables import read_table
@@ -83,6 +84,33 @@ def salary_range_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(per_area, order).select("n", "area_name", "ranged_vacancies", "avg_spread", "max_spread",
                                                "avg_ratio")
 
+
+def keyword_income_summary(spark: SparkSession, data_dir: str, keywords: str = DEFAULT_KEYWORDS) -> DataFrame:
+    """Per search term: how many vacancies with an employer mention it, and what they pay.
+
+    Terms follow the keyword search: the query is lower-cased and split on
+    '+', and a vacancy mentions a term when its lower-cased title or
+    requirements contain it. Each vacancy carries the array of terms it
+    mentions, which is exploded and aggregated by term (combined map-side), so
+    the vacancies are never joined to the term list; the small per-term result
+    is. Every term of the query gets a row, in query order, repeated terms once.
+    """
+    terms = list(dict.fromkeys(keyword_terms(keywords)))
+    vac = read_table(spark, data_dir, "vacancies").select("employer_id", "vac_name", "vac_requirements", "sal_from",
+                                                          "sal_to", "sal_gross", "sal_currency")
+    with_employer = vac.join(read_table(spark, data_dir, "employers").select("employer_id"), "employer_id",
+                             "left_semi")
+    columns = [F.col("vac_name"), F.col("vac_requirements")]
+    mentioned = F.filter(F.array(*[F.when(any_keyword(columns, t), F.lit(t)) for t in terms]),
+                         lambda t: t.isNotNull())
+    priced = R.price_vacancies(with_employer, read_table(spark, data_dir, "exchange_rate"))
+    per_term = (priced.select(F.explode(mentioned).alias("term"), "income").groupBy("term").agg(*_pay_stats()))
+    term_list = spark.createDataFrame([(i + 1, t) for i, t in enumerate(terms)], "term_no int, term string")
+    counts = ["vacancies", "paid_vacancies"]
+    return (term_list.join(per_term, "term", "left")
+            .select("term_no", "term", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts],
+                    "avg_income", "max_income"))
+
 # Reference SQL (DuckDB dialect); incomes as in the reports.
 _PRICED_SQL = """
 priced AS (
@@ -126,3 +154,16 @@ a AS (SELECT area_name, count(*) AS ranged_vacancies, avg(spread) AS avg_spread,
              max(spread) AS max_spread, avg(sal_to / sal_from) AS avg_ratio
       FROM r GROUP BY area_name)
 SELECT row_number() OVER (ORDER BY avg_spread DESC NULLS LAST, area_name ASC NULLS LAST) AS n, * FROM a"""
+
+KEYWORD_INCOME_SUMMARY_SQL = "WITH" + _PRICED_SQL + """,
+terms(term_no, term) AS (VALUES (1, 'программист'), (2, 'разработчик'), (3, 'python')),
+m AS (SELECT t.term, p.income
+      FROM priced p JOIN terms t
+        ON lower(p.vac_name) LIKE '%' || t.term || '%' OR lower(p.vac_requirements) LIKE '%' || t.term || '%'
+      WHERE p.employer_id IN (SELECT employer_id FROM employers)),
+a AS (SELECT term, count(*) AS vacancies, count(*) FILTER (WHERE income > 0) AS paid_vacancies,
+             avg(income) FILTER (WHERE income > 0) AS avg_income, max(income) AS max_income
+      FROM m GROUP BY term)
+SELECT t.term_no, t.term, COALESCE(a.vacancies, 0) AS vacancies, COALESCE(a.paid_vacancies, 0) AS paid_vacancies,
+       a.avg_income, a.max_income
+FROM terms t LEFT JOIN a ON t.term = a.term"""

@@ -2,8 +2,10 @@
 
 Each job computes its tables, writes them into fresh folders and publishes them
 with one commit (see ``hirelake.store``). The returned DataFrame is read back
-from the committed version. A rerun with the same inputs finds its commit and
-writes nothing, so a restart after a stop never appends twice.
+from the committed version, so the intermediate copies a job wrote to the
+checkpoint folder are removed when it returns. A rerun with the same inputs
+finds its commit and writes nothing, so a restart after a stop never appends
+twice.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from hirelake.operators import loads as L
 from hirelake.operators import quality as Q
 from hirelake.operators import rates as RT
 from hirelake.operators import reports as R
-from hirelake.session import materialize
+from hirelake.session import materialize, releasing_copies
 from hirelake.sources.tables import read_table
 from hirelake.store import TableStore, job_key
 
@@ -88,6 +90,7 @@ def _vacancy_tables(records: DataFrame, employers: DataFrame, rates: DataFrame,
             "load_summary": summary}
 
 
+@releasing_copies
 def load_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load crawled vacancies of eligible stored employers, with bad records quarantined."""
     landed = read_table(spark, data_dir, "vacancy_pages")
@@ -100,6 +103,7 @@ def load_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return tables["vacancies"]
 
 
+@releasing_copies
 def load_employers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load one employer per external id from the current employer search responses."""
     rows = materialize(I.parsed_employer_pages(read_table(spark, data_dir, "employer_pages")), "employer-pages")
@@ -111,6 +115,7 @@ def load_employers(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return tables["employers"]
 
 
+@releasing_copies
 def append_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append accepted crawl records to the stored vacancies, keys continuing after the largest."""
     landed = read_table(spark, data_dir, "vacancy_pages")
@@ -132,6 +137,7 @@ def append_records(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return L.vacancy_table(store.read("vacancies", stored.schema))
 
 
+@releasing_copies
 def upsert_vacancy_crawl(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge accepted crawl records into the stored vacancies by external id, as a new version."""
     landed = read_table(spark, data_dir, "vacancy_pages")
@@ -148,6 +154,7 @@ def upsert_vacancy_crawl(spark: SparkSession, data_dir: str, store_dir: str | No
     return tables["vacancies"]
 
 
+@releasing_copies
 def rebuild_dataset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild employers, rates and vacancies from landed responses alone, published together."""
     employer_pages = read_table(spark, data_dir, "employer_pages")
@@ -183,6 +190,7 @@ def name_matches_any(name, terms: list[str]):
     return out
 
 
+@releasing_copies
 def reload_employer_selection(spark: SparkSession, data_dir: str, terms: list[str] | None = None,
                               store_dir: str | None = None) -> DataFrame:
     """Rebuild employers and vacancies for employer name terms, then count vacancies per company."""

@@ -9,7 +9,11 @@ loss of executors.
 
 from __future__ import annotations
 
+import functools
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,9 +83,62 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
+    scopes = getattr(_open_scopes, "stack", None)
+    if scopes:
+        scopes[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+_open_scopes = threading.local()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the copies ``materialize`` wrote inside it.
+
+    For jobs whose result is read from somewhere else (a published version of
+    the store), so that nothing returned still reads the copies and the shared
+    checkpoint folder does not grow with every run. Scopes are per thread.
+    """
+    made: list[str] = []
+    stack = getattr(_open_scopes, "stack", None)
+    if stack is None:
+        stack = _open_scopes.stack = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        remove_paths(spark, made)
+
+
+def releasing_copies(job):
+    """Run a job taking ``(spark, ...)`` inside ``scratch_scope``; its result must not read the copies."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+    return run
+
+
+def remove_paths(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this run wrote, through Hadoop's FileSystem of each path.
+
+    That works on whatever file system the cluster's checkpoint folder lives
+    on. A session without a JVM gateway (Spark Connect) keeps the folders.
+    """
+    if not paths:
+        return
+    try:
+        context = spark.sparkContext
+        jvm, conf = context._jvm, context._jsc.hadoopConfiguration()
+    except Exception:
+        return
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        path.getFileSystem(conf).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
     try:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from hirelake import store as store_module
 from hirelake.plans import loads
+from hirelake.session import checkpoint_dir
 from hirelake.store import TableStore
 from tests.conftest import data_dir
 
@@ -77,3 +79,11 @@ def test_lookups_from_snapshots_equal_the_full_log(spark, monkeypatch):
     assert fresh.paths("odd") == replay_tables["odd"] and len(fresh.paths("odd")) == 4
     assert fresh.paths("even") == replay_tables["even"] and len(fresh.paths("even")) == 3
     assert fresh.commit("job-8", {"even": []}) == 8
+
+
+def test_load_removes_its_intermediate_copies(spark):
+    folder = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    out = loads.load_vacancies(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    assert set(os.listdir(folder)) - before == set()
+    assert out.count() > 0

@@ -190,11 +190,18 @@ def name_matches_any(name, terms: list[str]):
     return out
 
 
-@releasing_copies
 def reload_employer_selection(spark: SparkSession, data_dir: str, terms: list[str] | None = None,
                               store_dir: str | None = None) -> DataFrame:
     """Rebuild employers and vacancies for employer name terms, then count vacancies per company."""
-    terms = DEFAULT_EMPLOYER_TERMS if terms is None else terms
+    tables = _reload_selected_tables(spark, data_dir, DEFAULT_EMPLOYER_TERMS if terms is None else terms, store_dir)
+    # The ranking writes its own copy, which the returned report reads.
+    return R.company_vacancy_counts(tables["vacancies"], tables["employers"])
+
+
+@releasing_copies
+def _reload_selected_tables(spark: SparkSession, data_dir: str, terms: list[str],
+                            store_dir: str | None) -> dict[str, DataFrame]:
+    """Publish employers matching ``terms`` and their vacancies; return the published tables."""
     employer_pages = read_table(spark, data_dir, "employer_pages")
     vacancy_pages = read_table(spark, data_dir, "vacancy_pages")
     rates = read_table(spark, data_dir, "exchange_rate")
@@ -212,4 +219,4 @@ def reload_employer_selection(spark: SparkSession, data_dir: str, terms: list[st
                       "vacancy_quarantine": vac_tables["vacancy_quarantine"]},
                      ["employer_pages", "vacancy_pages", "exchange_rate"], params=params,
                      check=_require_valid(chosen, rates))
-    return R.company_vacancy_counts(tables["vacancies"], tables["employers"])
+    return tables

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelake.llm import near_duplicates
+from hirelake.llm import mixing, near_duplicates, quality_rules, sharding
 from hirelake.sources.tables import table_path
 
 
@@ -12,6 +13,28 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    return quality_rules.judge_documents(_table(spark, data_dir, "documents"))
+
+
+def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot; the shards' document counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    narrow = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shard_documents(narrow).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix that gives every source its target."""
+    narrow = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix_documents(narrow).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents``; the smallest doc_id of each group is kept."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))

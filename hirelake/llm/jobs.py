@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import mixing, near_duplicates, quality_rules, sharding
+from hirelake.llm import decontamination, language_id, mixing, near_duplicates, quality_rules, sharding
 from hirelake.sources.tables import table_path
 
 
@@ -38,3 +38,16 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents``; the smallest doc_id of each group is kept."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def find_leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they leak."""
+    return decontamination.leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from profiles learned on three quarters of the labelled documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    profiles = language_id.learn_profiles(docs.where(~held_out))
+    return language_id.identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import decontamination, language_id, mixing, near_duplicates, quality_rules, sharding
+from hirelake.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    page_text,
+    quality_classifier,
+    quality_rules,
+    sharding,
+)
 from hirelake.sources.tables import table_path
 
 
@@ -51,3 +60,14 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     profiles = language_id.learn_profiles(docs.where(~held_out))
     return language_id.identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return page_text.main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a classifier trained on the labelled documents."""
+    docs = _table(spark, data_dir, "documents")
+    return quality_classifier.score_documents(docs, quality_classifier.train(docs, _table(spark, data_dir, "labels")))

@@ -13,6 +13,7 @@ from hirelake.llm import (
     page_text,
     quality_classifier,
     quality_rules,
+    repeated_text,
     sharding,
 )
 from hirelake.sources.tables import table_path
@@ -22,6 +23,19 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occurred earlier are removed, and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = repeated_text.without_repeats(docs).select(
+        "doc", "digest", "n_removed", "n_spans", F.sha2("kept", 256).alias("cut_sha256"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    whole = docs.select("doc_id", *repeated_text.document_key(), F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text, 256).alias("whole_sha256"))
+    return whole.join(cut, ["doc", "digest"], "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"))
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     return quality_rules.judge_documents(_table(spark, data_dir, "documents"))

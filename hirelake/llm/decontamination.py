@@ -100,32 +100,48 @@ def _seeds(words: np.ndarray, length: int) -> np.ndarray:
     return np.where(known, mix(total) | np.uint64(1), np.uint64(0))
 
 
-def _scan(items: list[tuple[int, str]], min_match: int, min_coverage: float):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[str, int] = {}
-        known = [[numbers.setdefault(w, len(numbers) + 1) for w in _WORD.findall(text.lower())] for _, text in items]
-        seeds = [_seeds(np.array(words, np.uint64), min_match) for words in known]
+class _Items:
+    """A block of the benchmark, with its words numbered and its runs of words indexed."""
+
+    def __init__(self, items: list[tuple[int, str]], min_match: int, min_coverage: float):
+        self.min_match, self.min_coverage = min_match, min_coverage
+        self.ids = [i for i, _ in items]
+        self.numbers: dict[str, int] = {}
+        self.words = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in _WORD.findall(text.lower())]
+                      for _, text in items]
+        seeds = [_seeds(np.array(words, np.uint64), min_match) for words in self.words]
         keys = np.concatenate([np.empty(0, np.uint64), *seeds])
-        owners = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
         order = np.argsort(keys, kind="stable")
-        keys, owners = keys[order], owners[order]
+        self.keys, self.owners = keys[order], np.repeat(np.arange(len(items)), [len(s) for s in seeds])[order]
+
+    def leaks(self, text: str | None) -> Iterator[tuple[int, float, int, int]]:
+        """item_id, coverage, number of tiles and longest tile of each item that ``text`` leaks."""
+        if not text or not len(self.keys):
+            return
+        words = [self.numbers.get(w, 0) for w in _WORD.findall(text.lower())]
+        found = _seeds(np.array(words, np.uint64), self.min_match)
+        found = np.unique(found[found > 0])
+        first, last = np.searchsorted(self.keys, found, "left"), np.searchsorted(self.keys, found, "right")
+        for number in sorted({int(o) for a, b in zip(first, last) for o in self.owners[a:b]}):
+            size, tiles = len(self.words[number]), tile(self.words[number], words, self.min_match)
+            if tiles and sum(tiles) >= self.min_coverage * size:
+                yield self.ids[number], sum(tiles) / size, len(tiles), max(tiles)
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items in blocks of about BLOCK_CHARS; one empty block if there are none."""
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    for block in range(blocks):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
+
+
+def _scan(items: list[tuple[int, str]], min_match: int, min_coverage: float):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _Items(items, min_match, min_coverage)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text = text.as_py()
-                if not text or not len(keys):
-                    continue
-                words = [numbers.get(w, 0) for w in _WORD.findall(text.lower())]
-                found = _seeds(np.array(words, np.uint64), min_match)
-                found = np.unique(found[found > 0])
-                if not len(found):
-                    continue
-                first, last = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
-                pairs = {int(o) for a, b in zip(first[first < last], last[first < last]) for o in owners[a:b]}
-                for number in sorted(pairs):
-                    tiles = tile(known[number], words, min_match)
-                    if tiles and sum(tiles) >= min_coverage * len(known[number]):
-                        rows.append((doc_id, items[number][0], sum(tiles) / len(known[number]), len(tiles), max(tiles)))
+            rows = [(doc_id, *leak) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
+                    for leak in index.leaks(text.as_py())]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
                 pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))],
@@ -133,6 +149,14 @@ def _scan(items: list[tuple[int, str]], min_match: int, min_coverage: float):
     return scan
 
 
+def _keep_clean(items: list[tuple[int, str]], min_match: int, min_coverage: float):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _Items(items, min_match, min_coverage)
+        for batch in batches:
+            yield batch.filter(pa.array([next(index.leaks(t.as_py()), None) is None for t in batch.column("text")], pa.bool_()))
+    return keep
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
                     min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row for each document and benchmark item it leaks; clean documents have none.
@@ -144,12 +168,14 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_
     Repeated rows of either table give repeated rows. Without items or documents the result
     is empty.
     """
-    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(texts.mapInArrow(_scan([tuple(r) for r in part], min_match, min_coverage), _OUTPUT))
-    return reduce(DataFrame.union, found)
+    texts = docs.select("doc_id", "text")
+    return reduce(DataFrame.union, (
+        texts.mapInArrow(_scan(items, min_match, min_coverage), _OUTPUT) for items in _blocks(benchmark)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
+                  min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """The rows of ``docs`` that leak no item, with all their columns; see ``leaked_passages``."""
+    for items in _blocks(benchmark):
+        docs = docs.mapInArrow(_keep_clean(items, min_match, min_coverage), docs.schema)
+    return docs

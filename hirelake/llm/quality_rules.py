@@ -30,12 +30,12 @@ _GAP = WORD_GAP.replace("\\", "\\\\")
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, source, text) as one row a document with its statistics, sketch and hashed lines."""
     words = docs.selectExpr(
-        "doc_id", "source", "coalesce(text, '') AS text").selectExpr(
-        "doc_id", "source", "text", f"array_remove(split(text, '{_GAP}'), '') AS words",
+        "doc_id", "source", "xxhash64(text) AS digest", "coalesce(text, '') AS text").selectExpr(
+        "doc_id", "digest", "source", "text", f"array_remove(split(text, '{_GAP}'), '') AS words",
         r"filter(split(text, '\n'), line -> line RLIKE '[^\\x20\\x09-\\x0D]') AS lines",
         r"CAST(length(regexp_replace(text, '[^#*$%&|<>]+', '')) AS bigint) AS n_symbols")
     hashed = words.selectExpr(
-        "doc_id", "n_symbols", "CAST(size(words) AS bigint) AS n_words",
+        "doc_id", "digest", "n_symbols", "CAST(size(words) AS bigint) AS n_words",
         "CAST(length(array_join(words, '')) AS bigint) AS word_chars",
         "CAST(size(lines) - size(array_distinct(lines)) AS bigint) AS n_dup_lines",
         r"""transform(lines, line -> struct(
@@ -70,7 +70,8 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
 
     Columns: doc_id; n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words;
     base_failed (too short, or too many words in repeated runs of three); removed_percent
-    (share of the line characters that are boilerplate); kept. ``source`` is the host;
+    (share of the line characters that are boilerplate); kept; digest (a hash of the text, which with
+    doc_id names the row). ``source`` is the host;
     documents with a null source form one host. A null text has no words and fails. Repeated
     rows are judged one by one. An empty table gives an empty table.
     """
@@ -87,4 +88,4 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                       failed.alias("base_failed"), (~failed & (share <= 100 - min_left_percent)).alias("kept"),
-                      share.alias("removed_percent"))
+                      share.alias("removed_percent"), "digest")

@@ -20,18 +20,23 @@ from hirelake.session import materialize
 from hirelake.sources.tables import table_path
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Whole rows as one column, so that no name in them can clash, with what names a row."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with their text unchanged."""
-    rejected = judge_documents(docs).where("NOT kept").select(
-        F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_digest")), "left_anti")
+    rows, rejected = _named(docs), judge_documents(docs).where("NOT kept").select("doc_id", "digest").distinct()
+    same = rows["doc_id"].eqNullSafe(rejected["doc_id"]) & (rows["digest"] == rejected["digest"])
+    return rows.join(rejected, same, "left_anti").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest number of each near-duplicate group; of repeated rows one."""
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    row = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").withColumn("_row", row).where("_row = 1").select(docs.columns)
+    turn = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
+    return _named(docs).join(dropped, "doc_id", "left_anti").withColumn("turn", turn).where("turn = 1").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +46,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that every source reaches its target."""
-    mixed = mix_documents(docs).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mix_documents(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

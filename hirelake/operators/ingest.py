@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelake.operators.joins import dimension_join
 from hirelake.schemas import EMPLOYER_ITEM, VACANCY_ITEM
 from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, landed_rows, meta_of,
-                                     newest_per_page, page_stats, raw_items, spread, stats_of_meta,
+                                     newest_per_page, page_stats, raw_items, stats_of_meta,
                                      typed_items, usable_rows_of, whole_number)
 
 # Host of the job board; only employers with a page there have crawlable vacancies.
@@ -60,7 +59,7 @@ def project_paths(landed: DataFrame, paths: Sequence[str] = tuple(DEFAULT_PATHS)
     """
     v = F.try_parse_json(F.col("body"))
     items = F.try_variant_get(v, "$.items", "array<variant>")
-    rows = (spread(landed).select("fetch_id", items.alias("_items"))
+    rows = (landed.select("fetch_id", items.alias("_items"))
             .where(F.col("_items").isNotNull())
             .select("fetch_id", F.posexplode("_items").alias("pos", "_item")))
     lookups = F.array(*[F.struct(F.lit(p).alias("path"), _path_text(F.col("_item"), p).alias("value"))
@@ -169,13 +168,12 @@ def filter_employer_url(employers: DataFrame, host: str = BOARD_HOST) -> DataFra
 def attach_records(records: DataFrame, employers: DataFrame, host: str = BOARD_HOST) -> DataFrame:
     """Pair each record with every eligible employer whose outid equals its request key.
 
-    A dominant employer makes one request key hot; the employer keys are
-    broadcast when their count is proven small, and otherwise the hot key is
-    split over several tasks (see ``dimension_join``).
+    A dominant employer makes one request key hot: where Spark doesn't broadcast
+    the employers, adaptive execution splits that key's partition.
     """
-    keys = eligible_employers(employers, host).select("employer_id", F.col("employer_outid").alias("_outid"))
+    keys = eligible_employers(employers, host).select("employer_id", F.col("employer_outid").alias("_req_outid"))
     keyed = records.withColumn("_req_outid", whole_number(F.col("request_key")))
-    return dimension_join(keyed, keys, "_req_outid", "_outid").drop("_req_outid")
+    return keyed.join(keys, "_req_outid").drop("_req_outid")
 
 
 def attach_employer(landed: DataFrame, employers: DataFrame) -> DataFrame:

@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.schemas import CURRENCY_ENTRY
-
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+from hirelake.sources.landed import JSON_OPTIONS, with_document
 
 
 def _envelope(element: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("currency", T.ArrayType(element))])
 
-# How many missing codes a failed refresh names in its message.
-_MISSING_CODES_SHOWN = 50
-
 
 class MissingCurrencyError(RuntimeError):
     """A currency used by stored vacancies is absent from the new snapshot."""
@@ -36,12 +32,11 @@ def usable_dictionaries(dicts: DataFrame) -> DataFrame:
     fails the typed array, so only then is the body parsed again with entries
     as raw JSON text and each entry parsed on its own.
     """
-    parsed = (dicts
-              .withColumn("_t", F.from_json(F.col("body"), _envelope(CURRENCY_ENTRY), _JSON_OPTIONS))
-              .withColumn("_r", F.when(F.col("_t.currency").isNull(),
-                                       F.from_json(F.col("body"), _envelope(T.StringType()), _JSON_OPTIONS))))
+    typed = with_document(dicts, "_t", _envelope(CURRENCY_ENTRY)).withColumn(
+        "body", F.when(F.col("_t.currency").isNull(), F.col("body")))
+    parsed = with_document(typed, "_r", _envelope(T.StringType()))
     entries = F.coalesce(F.col("_t.currency"),
-                         F.transform(F.col("_r.currency"), lambda x: F.from_json(x, CURRENCY_ENTRY, _JSON_OPTIONS)))
+                         F.transform(F.col("_r.currency"), lambda x: F.from_json(x, CURRENCY_ENTRY, JSON_OPTIONS)))
     return (parsed.withColumn("currency", entries)
             .where(F.col("currency").isNotNull())
             .select("fetch_id", "fetched_at", "currency")
@@ -80,7 +75,7 @@ def missing_currencies(vacancies: DataFrame, new_rates: DataFrame) -> DataFrame:
 def check_currencies_known(vacancies: DataFrame, new_rates: DataFrame) -> None:
     """Fail, naming the codes, when a currency in use is missing from the new rates."""
     missing = [r["sal_currency"] for r in
-               missing_currencies(vacancies, new_rates).orderBy("sal_currency").limit(_MISSING_CODES_SHOWN).collect()]
+               missing_currencies(vacancies, new_rates).orderBy("sal_currency").collect()]
     if missing:
         raise MissingCurrencyError(
             "currencies used by stored vacancies are missing from the newest rate snapshot: "

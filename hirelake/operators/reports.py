@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.income import DEFAULT_TAX, effective_rate, net_income
 from hirelake.functions.text import DEFAULT_KEYWORDS, any_keyword
-from hirelake.operators.joins import dimension_join
 from hirelake.operators.numbering import number_rows
 
 # Total order shared by the income rankings: income descending, then company
@@ -54,11 +53,10 @@ def rank_by_income(vacancies: DataFrame, rates: DataFrame) -> DataFrame:
 def join_employers(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
     """Inner equi-join on employer_id; NULL or unmatched keys drop out.
 
-    Employers are broadcast when their count is proven small; otherwise the
-    join shuffles and an employer holding a large share of the vacancies is
-    split over several tasks (see ``dimension_join``).
+    Spark broadcasts the employers when their files are small; otherwise the join
+    shuffles, and adaptive execution splits the partition of a dominant employer.
     """
-    return dimension_join(vacancies, employers, "employer_id")
+    return vacancies.join(employers, "employer_id")
 
 
 def company_vacancy_counts(vacancies: DataFrame, employers: DataFrame) -> DataFrame:

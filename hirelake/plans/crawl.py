@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from hirelake.operators import ingest as I
 from hirelake.operators import loads as L
 from hirelake.operators import quality as Q
-from hirelake.operators.joins import dimension_join
 from hirelake.plans.loads import publish
 from hirelake.session import materialize
 from hirelake.sources.tables import read_table
@@ -87,5 +86,5 @@ def employer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     attached = I.attach_records(crawl_records(spark, data_dir), employers)
     classified = L.classified_changes(attached, read_table(spark, data_dir, "vacancies"))
     per_employer = L.changes_per_employer(classified)
-    named = dimension_join(per_employer, employers.select("employer_id", "empl_name"), "employer_id", how="left")
+    named = per_employer.join(employers.select("employer_id", "empl_name"), "employer_id", "left")
     return named.select("employer_id", "empl_name", *L.CHANGE_KINDS)

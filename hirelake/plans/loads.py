@@ -30,9 +30,17 @@ class ValidationError(RuntimeError):
 
 
 def input_identity(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Identity of a table's current files; Spark writers never reuse a file name."""
-    files = sorted(read_table(spark, data_dir, table).inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()
+    """Identity of a table's current files: their names, sizes and times of change, hashed on the executors."""
+    file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+    files = read_table(spark, data_dir, table).select(*file).distinct()
+    seen = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{data_dir}|{table}|{seen[0]}|{seen[1]}".encode()).hexdigest()
+
+
+def current_vacancies(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """The vacancies a load builds on: the store's current version, or the data folder's table before any load."""
+    stored = read_table(spark, data_dir, "vacancies")
+    return store.read("vacancies", stored.schema) if store.paths("vacancies") else stored
 
 
 def open_store(spark: SparkSession, data_dir: str, job: str, store_dir: str | None) -> TableStore:
@@ -67,12 +75,16 @@ def publish(spark: SparkSession, data_dir: str, job: str, store_dir: str | None,
     return {name: store.read(name, df.schema) for name, df in frames.items()}
 
 
-def _require_valid(employers: DataFrame, rates: DataFrame):
+def _require_valid(employers: DataFrame, rates: DataFrame, loaded: DataFrame | None = None):
+    """A check of the written vacancies, or of those whose ``vac_outid`` is in ``loaded``; other tables' faults don't count."""
     def check(written: dict[str, DataFrame]) -> None:
-        violations = Q.validate_stored_tables(employers, written["vacancies"], rates)
+        rows = written["vacancies"]
+        if loaded is not None:
+            rows = rows.join(loaded.select("vac_outid").distinct(), "vac_outid", "left_semi")
+        violations = Q.validate_stored_tables(employers, rows, rates).where("table_name = 'vacancies'")
         found = violations.limit(20).collect()
         if found:
-            raise ValidationError("loaded vacancies break table rules: " + "; ".join(
+            raise ValidationError(f"loaded vacancies break table rules {violations.count()} times, among them: " + "; ".join(
                 f"{r['check']}({r['column_name']})={r['key_value']}" for r in found))
     return check
 
@@ -121,11 +133,11 @@ def append_records(spark: SparkSession, data_dir: str, store_dir: str | None = N
     landed = read_table(spark, data_dir, "vacancy_pages")
     employers = read_table(spark, data_dir, "employers")
     rates = read_table(spark, data_dir, "exchange_rate")
-    stored = read_table(spark, data_dir, "vacancies")
+    store = open_store(spark, data_dir, "append_records", store_dir)
+    stored = current_vacancies(spark, data_dir, store)
     records = materialize(I.vacancy_records(landed), "crawl-records")
     loadable, quarantined = L.split_loadable(records, employers, rates)
     new_rows, clashes = L.append_rows(loadable, stored)
-    store = open_store(spark, data_dir, "append_records", store_dir)
     base = store.paths("vacancies") or [f"{data_dir.rstrip('/')}/vacancies.parquet"]
     key = job_key("append_records", data_dir,
                   *[input_identity(spark, data_dir, t) for t in ["vacancy_pages", "employers", "exchange_rate",
@@ -143,14 +155,14 @@ def upsert_vacancy_crawl(spark: SparkSession, data_dir: str, store_dir: str | No
     landed = read_table(spark, data_dir, "vacancy_pages")
     employers = read_table(spark, data_dir, "employers")
     rates = read_table(spark, data_dir, "exchange_rate")
-    stored = read_table(spark, data_dir, "vacancies")
+    stored = current_vacancies(spark, data_dir, open_store(spark, data_dir, "upsert_vacancy_crawl", store_dir))
     records = materialize(I.vacancy_records(landed), "crawl-records")
     crawl, quarantined = L.load_vacancy_rows(records, employers, rates)
     merged = L.merge_rows(crawl, stored)
     tables = publish(spark, data_dir, "upsert_vacancy_crawl", store_dir,
                      {"vacancies": merged, "vacancy_quarantine": quarantined},
                      ["vacancy_pages", "employers", "exchange_rate", "vacancies"],
-                     check=_require_valid(employers, rates))
+                     check=_require_valid(employers, rates, loaded=crawl))
     return tables["vacancies"]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 PAGE_KEYS = ["request_key", "page"]
 
@@ -31,23 +31,15 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Spread landed rows over the cluster's cores when they arrive in fewer splits.
+def with_document(rows: DataFrame, column: str, schema: T.StructType) -> DataFrame:
+    """Add ``column``: the JSON document that ``body`` holds, NULL unless it is exactly one.
 
-    Parsing bodies is the costly step; a table held in a few large files would
-    otherwise be parsed by a few tasks. The rows are hash-partitioned on
-    fetch_id, which is deterministic and keeps copies of a response together.
-    A table already split at least as finely as the cores is left alone.
+    The parser stops after the first value, so the body is read as the only element of an
+    array; text behind the document, or a second one, then shows.
     """
-    try:
-        cores = landed.sparkSession.sparkContext.defaultParallelism
-        splits = landed.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the input layout.
-        return landed
-    if splits < cores:
-        return landed.repartition(cores, "fetch_id")
-    return landed
+    array = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return rows.withColumn("_all", array).withColumn(
+        column, F.when(F.size("_all") == 1, F.col("_all")[0])).drop("_all")
 
 
 def _envelope(element: T.DataType) -> T.StructType:
@@ -64,12 +56,11 @@ def parse_pages(landed: DataFrame, item_schema: T.StructType | None = None) -> D
     JSON text, and each element is then parsed on its own.
     """
     element = item_schema if item_schema is not None else _NO_MEMBERS
-    parsed = (spread(landed)
-              .withColumn("_t", F.from_json(F.col("body"), _envelope(element), _JSON_OPTIONS))
-              .withColumn("_r", F.when(F.col("_t.items").isNull(),
-                                       F.from_json(F.col("body"), _envelope(T.StringType()), _JSON_OPTIONS))))
+    typed = with_document(landed, "_t", _envelope(element)).withColumn(
+        "body", F.when(F.col("_t.items").isNull(), F.col("body")))
+    parsed = with_document(typed, "_r", _envelope(T.StringType()))
     items = F.coalesce(F.col("_t.items"),
-                       F.transform(F.col("_r.items"), lambda x: F.from_json(x, element, _JSON_OPTIONS)))
+                       F.transform(F.col("_r.items"), lambda x: F.from_json(x, element, JSON_OPTIONS)))
     usable = F.col("_t.items").isNotNull() | F.col("_r.items").isNotNull()
     return (parsed
             .withColumn("usable", usable)
@@ -149,8 +140,7 @@ def raw_items(landed: DataFrame) -> DataFrame:
 
     ``pos`` counts from 0. Copies of a response are not removed here.
     """
-    env = F.from_json(F.col("body"), _envelope(T.StringType()), _JSON_OPTIONS)
-    return (spread(landed).withColumn("_r", env).where(F.col("_r.items").isNotNull())
+    return (with_document(landed, "_r", _envelope(T.StringType())).where(F.col("_r.items").isNotNull())
             .select("fetch_id", "request_key", "page", "fetched_at",
                     F.posexplode("_r.items").alias("pos", "item")))
 

@@ -171,7 +171,7 @@ class TableStore:
         """Write ``df`` partitioned by an integer bucket column; return the folder of each bucket written."""
         folder = self.new_folder(table, key)
         df.write.mode("errorifexists").partitionBy(column).parquet(folder)
-        written = self.spark.read.parquet(folder).select(column).distinct().collect()
+        written = self.spark.read.schema(df.select(column).schema).parquet(folder).distinct().collect()
         return {int(r[column]): f"{folder}/{column}={int(r[column])}" for r in written}
 
     def bucket_paths(self, table: str) -> dict[int, str]:

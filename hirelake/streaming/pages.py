@@ -91,8 +91,8 @@ class BucketedPageSink:
                            .withColumn("bucket", bucket_of(F.col("request_key"), self.buckets)), "stream-batch")
         # At most one value per bucket, so the list is bounded by the bucket count.
         touched = [int(r["bucket"]) for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
+        if not touched and self.store.paths(STATE_TABLE) is not None:
+            return  # the first batch publishes its tables even when they are empty
         state_schema = T.StructType([f for f in rows.schema.fields if f.name != "bucket"])
         old = self._read_buckets(STATE_TABLE, touched, state_schema)
         if old is not None:
@@ -102,8 +102,10 @@ class BucketedPageSink:
         for b in touched:
             state_paths.pop(b, None)
         state_paths.update(self.store.write_buckets(state, STATE_TABLE, key))
-        current = (spark.read.schema(state_schema).parquet(*[state_paths[b] for b in touched if b in state_paths])
-                   .withColumn("bucket", bucket_of(F.col("request_key"), self.buckets)))
+        written = [state_paths[b] for b in touched if b in state_paths]
+        current = (spark.read.schema(state_schema).parquet(*written) if written
+                   else spark.createDataFrame([], state_schema)).withColumn(
+            "bucket", bucket_of(F.col("request_key"), self.buckets))
         candidates = self.to_candidates(current.where(F.col("pos").isNotNull()))
         cand_paths = {**self.store.bucket_paths(CANDIDATES_TABLE)}
         for b in touched:

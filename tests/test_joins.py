@@ -1,52 +1,18 @@
-"""The dimension join gives the plain join's rows on every path, including split hot keys."""
+"""The employer join keeps every matching pair, also of a dominant employer."""
 
 from __future__ import annotations
 
-import contextlib
-import io
+from hirelake.operators.reports import join_employers
 
-from pyspark.sql import functions as F
 
-from hirelake.operators.joins import dimension_join, hot_keys
-
-
-def _facts(spark):
-    # Made-up skewed facts: key 1 holds half of all rows, key 2 a fifth; NULL keys too.
-    rows = [(i, 1 if i % 2 == 0 else (2 if i % 5 == 1 else (None if i % 7 == 3 else i % 40)), float(i))
-            for i in range(4000)]
-    return spark.createDataFrame(rows, "fid long, k long, v double")
-
-
-def _dim(spark):
-    rows = [(k, f"name {k}") for k in range(0, 40)] + [(2, "second row for key 2")]
-    return spark.createDataFrame(rows, "k long, name string")
-
-
-def _same(a, b):
-    return sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
-
-
-def test_hot_keys_found(spark):
-    found = hot_keys(_facts(spark), "k", skew_rows=300)
-    assert set(found) == {1, 2} and found[1] == 2000
-
-
-def test_all_paths_match_plain_join(spark):
-    facts, dim = _facts(spark), _dim(spark)
-    for how in ("inner", "left"):
-        plain = facts.join(dim, "k", how)
-        assert _same(dimension_join(facts, dim, "k", how=how), plain)
-        assert _same(dimension_join(facts, dim, "k", how=how, max_broadcast_rows=0, skew_rows=300), plain)
-        assert _same(dimension_join(facts, dim, "k", how=how, max_broadcast_rows=0, skew_rows=10_000), plain)
-
-
-def test_split_spreads_the_hot_key(spark):
-    facts, dim = _facts(spark), _dim(spark)
-    joined = dimension_join(facts, dim, "k", max_broadcast_rows=0, skew_rows=300)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        joined.explain()
-    assert "_salt" in out.getvalue()
-    renamed = dimension_join(facts, dim.withColumnRenamed("k", "dk"), "k", "dk", max_broadcast_rows=0, skew_rows=300)
-    assert _same(renamed, facts.join(dim, "k"))
-    assert joined.where(F.col("k") == 1).count() == 2000
+def test_join_employers_with_a_dominant_key(spark):
+    # Made-up skewed rows: employer 1 holds half of all vacancies; some have none or an unknown one.
+    vacancies = [(i, 1 if i % 2 == 0 else (None if i % 7 == 3 else i % 40)) for i in range(4000)]
+    names = {k: f"name {k}" for k in range(30)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = join_employers(spark.createDataFrame(vacancies, "vac_id long, employer_id long"),
+                             spark.createDataFrame(list(names.items()), "employer_id long, empl_name string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.vac_id, r.empl_name) for r in got) == [(v, names[e]) for v, e in vacancies if e in names]

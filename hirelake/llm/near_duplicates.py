@@ -12,8 +12,9 @@ Copies with equal shingle sets collapse to one node before banding. Within a
 bucket, members are first compared with the bucket's smallest document only, and
 where that leaves several components, with about four random members. What is
 still apart is then compared in full: every member outside the bucket's largest
-component with all members of other components. So a bucket of near copies costs
-a few comparisons a member, and no pair that could join two components is skipped.
+component with all members of other components, block by block. So a bucket of near
+copies costs little more than a few comparisons a member, no pair that could join two
+components is skipped, and no table of pairs is made.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import components
@@ -35,6 +36,8 @@ MIN_PERCENT = 75
 #: A passage that makes up 0.3 of many documents brings only 1 of 120 of them into one bucket.
 BANDS = 24
 BAND_ROWS = 4
+#: Documents on each side of a block comparison, about.
+CELL = 1000
 
 _STEP = 0x9E3779B97F4A7C15
 
@@ -147,11 +150,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     confirmed = lambda pairs: materialize(_confirmed(pairs, candidates, shingle_words, min_percent), "confirmed")
     links = confirmed(members.where("node <> centre").select(
         F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
-    keys = copies.where("doc_id = node").select("node", "buckets")
     few = F.pmod(F.xxhash64("node"), F.col("members")) < 4
-    for chosen in (few, F.col("root") != F.col("main_root")):
-        rest = _unsettled(members, components(links), keys)
-        links = links.union(confirmed(_pairs(rest, chosen, min_percent)))
+    rest = _unsettled(members, components(links))
+    pivots = rest.where(few).select("bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
+    links = links.union(confirmed(rest.join(pivots, "bucket").where("root <> pivot_root").select(
+        F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()))
+    rest = _unsettled(members, components(links))
+    links = links.union(materialize(_compared_in_blocks(rest, candidates, shingle_words, min_percent), "confirmed"))
     copy_links = copies.where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     grouped = components(links.union(copy_links))
     found = signed.select("doc_id", "n_shingles").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -160,28 +165,66 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
                         component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _unsettled(members: DataFrame, grouped: DataFrame, keys: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with the root of the bucket's largest one."""
+def _unsettled(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components; ``minor`` outside the bucket's largest one."""
     placed = members.join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mains = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.max_by("root", "n").alias("main_root"), F.count("*").alias("roots")).where("roots > 1").drop("roots")
-    return materialize(placed.join(mains, "bucket").join(keys, "node"), "unsettled")
+        F.max_by("root", "n").alias("main"), F.max("n").alias("most"), F.count("*").alias("roots")).where("roots > 1")
+    return materialize(placed.join(mains, "bucket").select(
+        "bucket", "node", "root", "members", (F.col("root") != F.col("main")).alias("minor"),
+        (F.col("members") - F.col("most")).alias("minors")), "unsettled")
 
 
-def _pairs(rest: DataFrame, chosen: Column, min_percent: int) -> DataFrame:
-    """Pairs of different components from one bucket, one of them ``chosen``.
+def _compared_in_blocks(rest: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links between each bucket's minor members and all its members of other components.
 
-    A pair that shares several buckets comes from the first of them only. Sets of
-    too different sizes cannot be similar enough.
+    Both sides are dealt into parts of about CELL documents, and each part of one side meets each
+    of the other in a task of its own, which returns links only.
     """
-    rest = rest.withColumn("chosen", chosen)
-    pivots = rest.where("chosen").select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in (
-        "node", "root", "n_shingles", "buckets")))
-    return rest.join(pivots, "bucket").where(
-        "root <> pivot_root AND (NOT chosen OR node > pivot_node) "
-        f"AND 100 * least(n_shingles, pivot_n_shingles) >= {min_percent} * greatest(n_shingles, pivot_n_shingles) "
-        "AND bucket = element_at(array_intersect(buckets, pivot_buckets), 1)").select(
-        F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct()
+    parts = lambda n: F.ceil(F.col(n) / CELL)
+    part = lambda n: F.pmod(F.xxhash64("node"), parts(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), parts(n) - 1))
+    left = rest.where("minor").select("bucket", part("minors").alias("i"), every("members").alias("j"), "node", "root", F.lit(True).alias("left"))
+    right = rest.select("bucket", every("minors").alias("i"), part("members").alias("j"), "node", "root", F.lit(False).alias("left"))
+    return left.union(right).join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("bucket", "i", "j").applyInArrow(
+        _compare(shingle_words, min_percent), "a long, b long").distinct()
+
+
+def _compare(shingle_words: int, min_percent: int):
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        node, root, left = (cell.column(c).to_numpy() for c in ("node", "root", "left"))
+        found, owners = [], []
+        for chunk in cell.column("text").chunks:
+            data, offsets = utf8(chunk)
+            for first, last in blocks(offsets):
+                at = offsets[first : last + 1]
+                hashes, owner = distinct(*shingles(*words(data[at[0] : at[-1]], at - at[0]), shingle_words))
+                found.append(hashes)
+                owners.append(owner + first)
+        hashes, owner = np.concatenate(found), np.concatenate(owners)
+        size = np.bincount(owner, minlength=len(node))
+        place = np.where(left, np.cumsum(left), np.cumsum(~left)) - 1
+        known, number = np.unique(hashes, return_inverse=True)
+        both = (np.bincount(number, left[owner], len(known)) > 0) & (np.bincount(number, ~left[owner], len(known)) > 0)
+        number, owner = (np.cumsum(both) - 1)[number[both[number]]], owner[both[number]]
+        order = np.argsort(number, kind="stable")
+        number, owner = number[order], owner[order]
+        shared = np.zeros((int(left.sum()), int((~left).sum())), np.float32)
+        for start in range(0, int(both.sum()), 4096):  # in parts, to bound the dense tables
+            part = slice(*np.searchsorted(number, [start, start + 4096]))
+            column, mine = number[part] - start, owner[part]
+            sides = []
+            for side, rows in ((left, shared.shape[0]), (~left, shared.shape[1])):
+                table, use = np.zeros((rows, int(column.max()) + 1), np.float32), side[mine]
+                table[place[mine[use]], column[use]] = 1
+                sides.append(table)
+            shared += sides[0] @ sides[1].T
+        union = size[left][:, None] + size[~left][None, :] - shared
+        i, j = np.nonzero((100 * shared >= min_percent * union) & (root[left][:, None] != root[~left][None, :]))
+        a, b = node[left][i], node[~left][j]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+    return compare
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:

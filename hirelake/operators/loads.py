@@ -22,17 +22,18 @@ RECORD_FIELDS = ["vac_outid", "vac_name", "vac_url", "sal_from", "sal_to", "sal_
 QUARANTINE_COLUMNS = ["fetch_id", "request_key", "page", "pos", "employer_id", "reasons", *RECORD_FIELDS]
 
 
-def _latest(ties: list[str]) -> Column:
+def _latest(df: DataFrame) -> Column:
+    ties = [(-F.col("employer_id")).alias("tie")] if "employer_id" in df.columns else []
     return F.struct("fetched_at", "fetch_id", "pos", *ties)
 
 
 def latest_per(df: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """For each key, the row with the greatest (fetched_at, fetch_id, pos), then employer_id where rows have one.
+    """For each key, the row with the greatest (fetched_at, fetch_id, pos), then the smallest employer_id where rows have one.
 
     A record belongs to every stored employer that shares its external id, so the first three can tie.
     """
     carried = [c for c in fields if c not in keys]
-    picked = F.max_by(F.struct(*[F.col(c) for c in carried]), _latest(["employer_id"] if "employer_id" in df.columns else []))
+    picked = F.max_by(F.struct(*[F.col(c) for c in carried]), _latest(df))
     return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in carried])
 
 

@@ -67,11 +67,15 @@ def test_assign_keys_continue_after_largest(spark):
 
 def _brute_changes(d):
     """Change kind and employer of every vacancy id, computed row by row in Python."""
+    def order(r):
+        # Employers that share an external id share the record; the smallest employer_id counts.
+        known = not pd.isna(r["employer_id"])
+        return r["fetched_at"], r["fetch_id"], r["pos"], known, -r["employer_id"] if known else 0
+
     latest = {}
     for r in brute.attach(d):
         k = r["vac_outid"]
-        if k is not None and (k not in latest or (r["fetched_at"], r["fetch_id"], r["pos"]) >
-                              (latest[k]["fetched_at"], latest[k]["fetch_id"], latest[k]["pos"])):
+        if k is not None and (k not in latest or order(r) > order(latest[k])):
             latest[k] = r
     stored = {}
     for r in brute.load(d, "vacancies").to_dict("records"):

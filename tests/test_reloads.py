@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from hirelake.operators.loads import crawl_changes
 from hirelake.operators.rates import MissingCurrencyError, check_currencies_known
 from hirelake.plans import loads
 from hirelake.schemas import TABLE_SCHEMAS
@@ -71,3 +72,13 @@ def test_every_missing_currency_is_named(spark):
         check_currencies_known(spark.createDataFrame([(c,) for c in codes], "sal_currency string"),
                                spark.createDataFrame([("RUR",)], "cur_code string"))
     assert all(c in str(error.value) for c in codes)
+
+
+def test_change_of_a_record_shared_by_two_employers_does_not_depend_on_row_order(spark):
+    fields = "employer_id long, vac_outid long, vac_name string, vac_url string, sal_from double, sal_to double, " \
+             "sal_currency string, sal_gross boolean, area_name string, address string, vac_requirements string"
+    stored = spark.createDataFrame([(1, 50, "Job", *[None] * 8)], fields)
+    for order in ((1, 2), (2, 1)):
+        rows = [(e, 50, "Job", *[None] * 8, AT, 1, 0) for e in order]
+        crawl = spark.createDataFrame(rows, fields + ", fetched_at timestamp, fetch_id long, pos int").coalesce(1)
+        assert [r.change for r in crawl_changes(crawl, stored).collect()] == ["same"]

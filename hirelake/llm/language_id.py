@@ -18,7 +18,7 @@ from hirelake.llm.texts import BLOCK_BYTES, mix
 
 MAX_N = 3
 PROFILE_GRAMS = 300
-#: Documents of each language that its profile is learned from, at most.
+#: Documents of each language that its profile is learned from, about.
 SAMPLE_DOCUMENTS = 2000
 UNKNOWN = "und"
 
@@ -90,10 +90,17 @@ def _count(max_n: int):
 
 def learn_profiles(labelled: DataFrame, max_n: int = MAX_N, profile_grams: int = PROFILE_GRAMS,
                    sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, list[int]]:
-    """Each language's most frequent n-grams in order, from rows of (doc_id, text, lang) with neither text nor lang null."""
+    """Each language's most frequent n-grams in order, from rows of (doc_id, text, lang) with neither text nor lang null.
+
+    Of each language about ``sample_documents`` documents are used, chosen by a hash of their number
+    and text where they are read, so no language is gathered in one task.
+    """
     of_lang = Window.partitionBy("lang")
-    sample = labelled.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("turn", F.row_number().over(
-        of_lang.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")))).where(F.col("turn") <= sample_documents)
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+    # One row a language.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("documents"))
+    sample = usable.join(F.broadcast(sizes), "lang").where(
+        F.pmod(F.xxhash64("doc_id", "text"), F.col("documents")) < sample_documents)
     grams = sample.select("text", "lang").mapInArrow(_count(max_n), "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n"))
     top = grams.withColumn("rank", F.row_number().over(of_lang.orderBy(F.desc("n"), "gram"))).where(

@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.texts import blocks, distinct, mix, shingles, utf8, words
 
 CONTENT_SIZE = 256
 CONTEXT_SIZE = 64
-#: Labelled and unlabelled documents used for training, at most.
+#: Labelled documents used for training, and as many unlabelled ones, about.
 SAMPLE_DOCUMENTS = 6000
 ROUNDS = 4
 #: Share of the unlabelled documents that each classifier labels in a round.
@@ -140,14 +140,17 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], labels: np.ndarray, unlabe
 def train(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Model | None:
     """A model from ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, quality 0 or 1); None without both labels.
 
-    At most ``sample_documents`` labelled and as many unlabelled documents, chosen by a hash of
-    their number, are used. A document with several labels counts with the lowest.
+    About ``sample_documents`` labelled and as many unlabelled documents, chosen by a hash of
+    their number, are used. A document with several labels counts with the lowest, and of several
+    rows with one number the first by text counts.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("long").alias("quality"))
-    turn = F.row_number().over(Window.partitionBy("labelled").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.select("doc_id").join(known, "doc_id", "left").withColumn("labelled", F.col("quality").isNotNull())
-    chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= sample_documents).select("doc_id", "quality").distinct()
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "source", "lang", "quality")
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(known, "doc_id", "left")
+    counts = ids.agg(F.count("quality"), F.count("*") - F.count("quality")).first()
+    size = F.when(F.col("quality").isNotNull(), F.lit(counts[0])).otherwise(F.lit(counts[1]))
+    chosen = ids.where(F.pmod(F.xxhash64("doc_id"), size) < sample_documents)
+    sample = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(
+        F.min(F.struct("text", "source", "lang")).alias("row")).select("row.*", "quality")
     rows = sample.mapInArrow(_sample_features, "quality long, features array<float>").toArrow()
     quality = rows.column("quality").to_numpy(zero_copy_only=False).astype(float)
     if not {0.0, 1.0} <= set(quality[~np.isnan(quality)]):

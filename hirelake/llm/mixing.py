@@ -91,10 +91,15 @@ def _copies(sizes: DataFrame, state: DataFrame, max_copies: int) -> DataFrame:
     """``copies`` of each group of ``sizes(source, size, lot, n)`` together."""
     rated = sizes.join(state, sizes["source"].eqNullSafe(state["source"])).select(
         sizes["*"], "target", _rate(max_copies).alias("rate"))
-    running = Window.partitionBy("source").orderBy("size", "lot")
-    due = F.sum(F.col("n") * F.col("rate")).over(running)
-    groups = rated.withColumn("due", F.round(due).cast("long")).withColumn(
-        "copies", F.col("due") - F.coalesce(F.lag("due").over(running), F.lit(0)))
+    # Summed by size first: one row a size and source is put in order, not one a lot.
+    sizes_before = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rated.groupBy("source", "size").agg((F.sum("n") * F.first("rate")).alias("whole")).select(
+        F.col("source").alias("_source"), F.col("size").alias("_size"),
+        F.coalesce(F.sum("whole").over(sizes_before), F.lit(0.0)).alias("before"))
+    running = Window.partitionBy("source", "size").orderBy("lot")
+    groups = rated.join(starts, rated["source"].eqNullSafe(starts["_source"]) & (rated["size"] == starts["_size"])).withColumn(
+        "due", F.round(F.col("before") + F.sum("n").over(running) * F.col("rate")).cast("long")).withColumn(
+        "copies", F.col("due") - F.coalesce(F.lag("due").over(running), F.round("before").cast("long")))
     groups = groups.withColumn("copies", F.least(F.greatest("copies", F.lit(0)), F.col("n") * max_copies))
     # What rounding left of a source's target goes to, or comes from, the one document that fits it best.
     for _ in range(3):

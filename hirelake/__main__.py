@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder holding the <table>.parquet datasets")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's own)")
-    parser.add_argument("--store", default=None, help="versioned store folder for load jobs")
+    parser.add_argument("--store", default=None, help="versioned store folder that load jobs publish to and reports read")
     parser.add_argument("--checkpoints", default=None, help="shared checkpoint folder (spark.checkpoint.dir)")
     parser.add_argument("--out", default=None, help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
@@ -53,9 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoints:
         builder = builder.config("spark.checkpoint.dir", args.checkpoints)
     spark = builder.getOrCreate()
-    if args.store:
-        spark.conf.set("hirelake.store.dir", args.store)
-    result = jobs[args.job](spark, args.data_dir)
+    job = jobs[args.job]
+    shared = {"store_dir": args.store} if args.store and "store_dir" in inspect.signature(job).parameters else {}
+    result = job(spark, args.data_dir, **shared)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

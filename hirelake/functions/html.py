@@ -4,11 +4,13 @@ Runs as an Arrow-batched pandas UDF around the standard library's HTML parser,
 because decoding every HTML5 character reference (including the legacy names
 that may omit their semicolon) has no counterpart among Spark's built-in
 functions. Tags are dropped without a separator, comments, scripts and styles
-disappear with their content, and white space is kept as it is.
+disappear with their content, and white space is kept as it is. A tag or comment
+that the end of the text cuts off is dropped too.
 """
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -19,6 +21,8 @@ from pyspark.sql import types as T
 # Elements whose content is not visible text.
 _HIDDEN = {"script", "style"}
 
+_CUT_OFF = re.compile(r"<(?:!--(?:(?!-->).)*|[a-zA-Z/!?][^>]*)\Z", re.S)
+
 
 class _TextCollector(HTMLParser):
     def __init__(self):
@@ -43,7 +47,7 @@ def visible_text(markup: str | None) -> str | None:
     if markup is None:
         return None
     parser = _TextCollector()
-    parser.feed(markup)
+    parser.feed(_CUT_OFF.sub("", markup))
     parser.close()
     return "".join(parser.parts)
 

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 DEFAULT_KEYWORDS = "программист+разработчик+Python"
 
 
+def lower_text(text: Column) -> Column:
+    """Lower case by character: a capital sigma gives the same letter wherever it stands in a word."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def keyword_terms(keywords: str) -> list[str]:
     """Lower-case the whole query and split it on '+', keeping spaces and empty terms."""
-    return keywords.lower().split("+")
+    return keywords.replace("Σ", "σ").lower().split("+")
 
 
 def like_contains_pattern(term: str) -> str:
@@ -27,7 +32,7 @@ def like_contains_pattern(term: str) -> str:
 
 def any_keyword(columns: Sequence[Column], keywords: str) -> Column:
     """True when lower(column) LIKE '%term%' for some term and some column."""
-    tests = [F.lower(c).like(like_contains_pattern(term))
+    tests = [lower_text(c).like(like_contains_pattern(term))
              for term in keyword_terms(keywords) for c in columns]
     return reduce(lambda a, b: a | b, tests)
 

@@ -75,17 +75,20 @@ def check_foreign_keys(records: DataFrame, employers: DataFrame, rates: DataFram
 def quarantine(records: DataFrame, employers: DataFrame, rates: DataFrame,
                host: str = BOARD_HOST) -> DataFrame:
     """Every record with ``good`` and the sorted, distinct ``reasons`` that block its load."""
-    bad_codes = unknown_currency_flags(records, rates).withColumn("_bad_cur", F.lit(True))
-    no_emp = request_keys_without(records, eligible_employers(employers, host)).withColumn("_no_emp", F.lit(True))
+    known = rates.where("cur_code IS NOT NULL").select(F.col("cur_code").alias("_code")).distinct()
+    parents = eligible_employers(employers, host).select(F.col("employer_outid").alias("_outid")).distinct()
     cols = {n: F.col(n) for n, _ in VACANCY_LENGTH_LIMITS}
-    flagged = (records.join(bad_codes, "sal_currency", "left").join(no_emp, "request_key", "left"))
+    flagged = (records.join(known, F.col("sal_currency") == F.col("_code"), "left")
+               .join(parents, whole_number(F.col("request_key")) == F.col("_outid"), "left"))
+    bad_currency = F.col("sal_currency").isNotNull() & F.col("_code").isNull()
+    no_employer = F.col("request_key").isNotNull() & F.col("_outid").isNull()
     reasons = F.array_sort(F.array_distinct(F.concat(
         column_violations(F.col("vac_outid"), F.col("vac_name"), cols),
-        F.filter(F.array(F.when(F.col("_bad_cur"), F.lit("unknown_currency")),
-                         F.when(F.col("_no_emp"), F.lit("no_employer"))), lambda x: x.isNotNull()))))
+        F.filter(F.array(F.when(bad_currency, F.lit("unknown_currency")),
+                         F.when(no_employer, F.lit("no_employer"))), lambda x: x.isNotNull()))))
     return (flagged.withColumn("reasons", reasons)
             .withColumn("good", F.size("reasons") == 0)
-            .drop("_bad_cur", "_no_emp"))
+            .drop("_code", "_outid"))
 
 
 def _violation_rows(df: DataFrame, table: str, check: str, column: str, first: str) -> DataFrame:

@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import lower_text
 from hirelake.operators import ingest as I
 from hirelake.operators import loads as L
 from hirelake.operators import quality as Q
@@ -195,7 +196,7 @@ DEFAULT_EMPLOYER_TERMS = ["снаб", "фарм", "гранит"]
 
 
 def name_matches_any(name, terms: list[str]):
-    tests = [F.lower(name).contains(F.lower(F.lit(t))) for t in terms]
+    tests = [lower_text(name).contains(lower_text(F.lit(t))) for t in terms]
     out = F.lit(False)
     for t in tests:
         out = out | t

@@ -9,7 +9,7 @@ import pytest
 
 from hirelake.operators.loads import crawl_changes
 from hirelake.operators.rates import MissingCurrencyError, check_currencies_known
-from hirelake.plans import loads
+from hirelake.plans import loads, rates, reports
 from hirelake.schemas import TABLE_SCHEMAS
 from hirelake.sources.landed import page_meta
 from hirelake.store import TableStore
@@ -82,3 +82,18 @@ def test_change_of_a_record_shared_by_two_employers_does_not_depend_on_row_order
         rows = [(e, 50, "Job", *[None] * 8, AT, 1, 0) for e in order]
         crawl = spark.createDataFrame(rows, fields + ", fetched_at timestamp, fetch_id long, pos int").coalesce(1)
         assert [r.change for r in crawl_changes(crawl, stored).collect()] == ["same"]
+
+
+def test_reports_read_published_rates(spark, tmp_path):
+    job = {"vac_id": 1, "vac_outid": 1, "vac_name": "Job", "employer_id": 1, "sal_from": 1000.0, "sal_currency": "USD"}
+    put(spark, tmp_path, "vacancies", [tuple(job.get(f.name) for f in TABLE_SCHEMAS["vacancies"])])
+    put(spark, tmp_path, "exchange_rate", [("USD", 0.5)])
+    body = json.dumps({"currency": [{"code": "USD", "rate": 0.25}]})
+    put(spark, tmp_path, "currency_dicts", [tuple({"fetch_id": 1, "fetched_at": AT, "http_status": 200, "body": body}.get(f.name)
+                                                  for f in TABLE_SCHEMAS["currency_dicts"])])
+    data, store = str(tmp_path), str(tmp_path / "store")
+    before = reports.average_income(spark, data, store).first()[0]
+    rates.refresh_exchange_rates(spark, data, store)
+    after = reports.average_income(spark, data, store).first()[0]
+    assert after == 2 * before == rates.reprice_and_average(spark, data).first()[0]
+    assert reports.average_income(spark, data).first()[0] == before

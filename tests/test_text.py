@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.functions.html import visible_text
+from hirelake.functions.text import any_keyword
 from hirelake.plans import text
 from tests import brute
 from tests.conftest import data_dir
@@ -63,3 +65,13 @@ def test_strip_html(spark):
     reqs = _requirements("sf0.01")
     got = {r["vac_id"]: r["plain"] for r in text.strip_html(spark, data_dir("sf0.01")).collect()}
     assert got == {k: visible_text(v) for k, v in reqs.items()}
+
+
+def test_visible_text_of_cut_off_markup():
+    cases = {"salary <b": "salary ", "a<!-- open": "a", "a<!-- <b> --> c": "a c", "1 < 2": "1 < 2", "<p>a</p": "a", "a &lt b": "a < b"}
+    assert {markup: visible_text(markup) for markup in cases} == cases
+
+
+def test_keywords_ignore_where_a_sigma_stands(spark):
+    found = spark.createDataFrame([("ΟΔΟΣΑ",), ("οδος",)], "name string").select(any_keyword([F.col("name")], "ΟΔΟΣ")).collect()
+    assert [r[0] for r in found] == [True, False]

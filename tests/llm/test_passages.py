@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from hirelake.llm.decontamination import leaked_passages, tile, without_leaks
-from hirelake.llm.licenses import scan_licenses
+from hirelake.llm.licenses import known_texts, scan_licenses
 from hirelake.llm.page_text import main_text
 from hirelake.llm.suffix_array import later_copies
 from tests.llm.conftest import SCHEMA, prose
@@ -62,6 +63,20 @@ def test_licenses(spark):
                    "a/b/z.c": ("Apache-2.0", "a/b/z.c"), "q.c": (None, None)}
 
 
+def test_license_texts_headers_and_spdx_lines(spark):
+    # Made-up files around real licence texts.
+    full = {name: texts[-1] for name, texts in known_texts().items()}
+    header = "\n * ".join(re.findall(r".{1,60}(?:\s|$)", known_texts()["GPL-2.0"][2]))
+    wanted = {"mit/LICENSE": ("MIT", "Copyright (c) 2020 Foo\n\n" + full["MIT"].replace("AUTHORS", "WRITERS")), "mit/x.c": ("MIT", "int a;")}
+    wanted |= {f"{name}/LICENSE.txt": (name, f"Copyright 2021, Foo\n\n{text}") for name, text in full.items()}
+    wanted |= {"a.c": ("MIT", "// SPDX-License-Identifier: MIT\nint a;"), "b.c": ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
+               "c.c": ("Apache-2.0", "# Copyright 2020 Foo. Licensed under the Apache License, Version 2.0."),
+               "d.c": ("GPL-2.0", f"/* Foo, a tool for bars\n * Copyright 2020 Foo\n *\n * {header}\n */\nint a;"),
+               "e.c": (None, "You need permission to enter the hall.")}
+    files = spark.createDataFrame([(path, text) for path, (_, text) in wanted.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {path: name for path, (name, _) in wanted.items()}
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     spark.createDataFrame([(1, prose(70, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

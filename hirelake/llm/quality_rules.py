@@ -6,9 +6,9 @@ counted per host and line, and lines above the limit count as removed. A documen
 left with too little of its text is rejected.
 
 Copies and near copies of one document should not make its own lines boilerplate.
-So a line's documents are counted by a sketch of their text (their smallest hash
-of three words, which near copies nearly always share), as the effective number
-of different sketches: n squared over the sum of squared group sizes.
+So each group of them counts as one document. Every text gets a few sketches, each of
+the smallest hashes of three words in two classes; near copies nearly always share one
+of them, and the most common of a text's sketches names its group.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ MAX_REPEAT_PERCENT = 50
 MAX_DOCUMENTS = 100
 MIN_LEFT_PERCENT = 20
 
+#: Sketches of each text.
+SKETCHES = 3
+
 _GAP = WORD_GAP.replace("\\", "\\\\")
 
 
@@ -47,9 +50,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "* EXCEPT (hashes)",
         """CASE WHEN n_words > 2 THEN transform(slice(hashes, 1, size(hashes) - 2),
                 (h, i) -> shiftright(xxhash64(h, hashes[i + 1], hashes[i + 2]), 1)) ELSE array() END AS triples""")
+    least = "array_min(filter(triples, h -> pmod(h, {}) = {}))"
+    sketches = ", ".join(f"xxhash64({k}, n_words < 3, {least.format(2 * SKETCHES, 2 * k)}, {least.format(2 * SKETCHES, 2 * k + 1)})"
+                         for k in range(SKETCHES))
     # Each triple's hash and place in one number, so that sorting brings equal triples together.
     placed = triples.selectExpr(
-        "* EXCEPT (triples)", "coalesce(array_min(triples), n_words) AS sketch",
+        "* EXCEPT (triples)", f"array({sketches}) AS sketches",
         "sort_array(transform(triples, (h, i) -> h - pmod(h, n_words) + i)) AS placed")
     repeated = placed.selectExpr(
         "* EXCEPT (placed)",
@@ -64,6 +70,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             AS n_repeat_words""")
 
 
+def _groups(judged: DataFrame) -> DataFrame:
+    """``row_id`` and ``group`` of each row: the most common of its sketches."""
+    sketches = judged.select("row_id", F.explode("sketches").alias("sketch"))
+    return sketches.join(sketches.groupBy("sketch").count(), "sketch").groupBy("row_id").agg(
+        F.max(F.struct("count", "sketch"))["sketch"].alias("group"))
+
+
 def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT,
                     max_documents: int = MAX_DOCUMENTS, min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, source, text) with its statistics and verdict.
@@ -76,14 +89,13 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     rows are judged one by one. An empty table gives an empty table.
     """
     judged = materialize(text_statistics(docs).withColumn("row_id", F.monotonically_increasing_id()), "lines")
-    carried = judged.select("sketch", F.explode(F.expr("array_distinct(transform(lines, line -> line.key))")).alias("key"))
-    common = carried.groupBy("key", "sketch").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("squares")).where(
-        F.col("n").cast("double") * F.col("n") > max_documents * F.col("squares")).select("key")
+    carried = judged.select("row_id", F.explode(F.expr("array_distinct(transform(lines, line -> line.key))")).alias("key"))
+    common = carried.join(_groups(judged), "row_id").select("key", "group").distinct().groupBy("key").count().where(
+        F.col("count") > max_documents).select("key")
     removed = judged.select("row_id", F.explode("lines").alias("line")).select("row_id", "line.*").join(
         common, "key").groupBy("row_id").agg(F.sum("chars").alias("removed"))
     total = F.expr("aggregate(lines, 0L, (n, line) -> n + line.chars)")
-    out = judged.withColumn("chars", total).drop("lines", "sketch").join(removed, "row_id", "left")
+    out = judged.withColumn("chars", total).drop("lines", "sketches").join(removed, "row_id", "left")
     share = F.coalesce(100 * F.col("removed") / F.col("chars"), F.lit(0.0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -105,6 +105,13 @@ def test_lines_of_near_copies_are_no_boilerplate(documents):
     assert all(r.kept for r in judge_documents(documents(rows), max_documents=10).collect())
 
 
+def test_copies_of_one_page_do_not_hide_a_shared_line(documents):
+    line = "all rights reserved by the host"
+    rows = [(i, f"{prose(i, 60)}\n{line}", "en", "host") for i in range(700, 740)]
+    rows += [(i, f"{prose(699, 60)}\n{line}", "en", "host") for i in range(800, 1000)]
+    assert all(0 < r.removed_percent < 50 for r in judge_documents(documents(rows), max_documents=20).collect())
+
+
 def test_sharding(documents, odd_rows):
     rows = [(i, f"t{i}") for i in range(1000, 1333)] + odd_rows
     docs = documents(rows)

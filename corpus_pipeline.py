@@ -26,10 +26,13 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, with their text unchanged."""
-    rows, rejected = _named(docs), judge_documents(docs).where("NOT kept").select("doc_id", "digest").distinct()
-    same = rows["doc_id"].eqNullSafe(rejected["doc_id"]) & (rows["digest"] == rejected["digest"])
-    return rows.join(rejected, same, "left_anti").select("row.*")
+    """Documents that pass the quality rules, without their boilerplate lines; ``n_chars`` follows the text."""
+    kept = judge_documents(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).where("kept")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("removed_percent") > 0, F.length("text").cast(
+            docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars")))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

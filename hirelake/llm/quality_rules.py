@@ -2,7 +2,7 @@
 
 A line that many different documents of one host carry is boilerplate. Lines are
 normalised (case, white space and digits don't count) and hashed, documents are
-counted per host and line, and lines above the limit count as removed. A document
+counted per host and line, and lines above the limit are removed. A document
 left with too little of its text is rejected.
 
 Copies and near copies of one document should not make its own lines boilerplate.
@@ -30,6 +30,12 @@ SKETCHES = 3
 _GAP = WORD_GAP.replace("\\", "\\\\")
 
 
+#: A line's hash within its host.
+_LINE_KEY = r"""xxhash64(source IS NULL, source, trim(regexp_replace(lower(line), '[\\x20\\x09-\\x0D0-9]+', ' ')))"""
+#: What names a row, with the hash of its text.
+_OWNER = "xxhash64(doc_id IS NULL, doc_id, source IS NULL, source)"
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, source, text) as one row a document with its statistics, sketch and hashed lines."""
     words = docs.selectExpr(
@@ -41,10 +47,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "doc_id", "digest", "n_symbols", "CAST(size(words) AS bigint) AS n_words",
         "CAST(length(array_join(words, '')) AS bigint) AS word_chars",
         "CAST(size(lines) - size(array_distinct(lines)) AS bigint) AS n_dup_lines",
-        r"""transform(lines, line -> struct(
-                xxhash64(source IS NULL, source,
-                         trim(regexp_replace(lower(line), '[\\x20\\x09-\\x0D0-9]+', ' '))) AS key,
-                length(line) AS chars)) AS lines""",
+        f"transform(lines, line -> struct({_LINE_KEY} AS key, length(line) AS chars)) AS lines", f"{_OWNER} AS owner",
         "transform(words, word -> xxhash64(word)) AS hashes")
     triples = hashed.selectExpr(
         "* EXCEPT (hashes)",
@@ -84,7 +87,8 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     Columns: doc_id; n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words;
     base_failed (too short, or too many words in repeated runs of three); removed_percent
     (share of the line characters that are boilerplate); kept; digest (a hash of the text, which with
-    doc_id names the row). ``source`` is the host;
+    doc_id names the row); text without its boilerplate lines; and ``row``, if ``docs`` has it.
+    The statistics are those of the text as given. ``source`` is the host;
     documents with a null source form one host. A null text has no words and fails. Repeated
     rows are judged one by one. An empty table gives an empty table.
     """
@@ -93,11 +97,19 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     common = carried.join(_groups(judged), "row_id").select("key", "group").distinct().groupBy("key").count().where(
         F.col("count") > max_documents).select("key")
     removed = judged.select("row_id", F.explode("lines").alias("line")).select("row_id", "line.*").join(
-        common, "key").groupBy("row_id").agg(F.sum("chars").alias("removed"))
+        common, "key").groupBy("row_id").agg(
+        F.sum("chars").alias("removed"), F.collect_set("key").alias("gone"))
     total = F.expr("aggregate(lines, 0L, (n, line) -> n + line.chars)")
     out = judged.withColumn("chars", total).drop("lines", "sketches").join(removed, "row_id", "left")
     share = F.coalesce(100 * F.col("removed") / F.col("chars"), F.lit(0.0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                      failed.alias("base_failed"), (~failed & (share <= 100 - min_left_percent)).alias("kept"),
-                      share.alias("removed_percent"), "digest")
+    verdicts = out.select("owner", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          failed.alias("base_failed"), (~failed & (share <= 100 - min_left_percent)).alias("kept"),
+                          share.alias("removed_percent"), "gone").dropDuplicates(["owner", "digest"])
+    left = F.expr(f"""CASE WHEN gone IS NULL THEN text ELSE array_join(
+        filter(split(text, '\\n'), line -> NOT array_contains(gone, {_LINE_KEY})), '\\n') END""")
+    more = [c for c in docs.columns if c == "row"]
+    return docs.select("doc_id", "source", "text", *more, F.expr(_OWNER).alias("owner"), F.xxhash64("text").alias("digest")).join(
+        verdicts, ["owner", "digest"]).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "removed_percent", "digest", left.alias("text"), *more)

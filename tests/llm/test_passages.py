@@ -83,6 +83,16 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_kept_documents_lose_their_boilerplate_lines(spark, documents, folder):
+    line = "all rights reserved by the host"
+    rows = [(i, f"{line} {i}\n{prose(i, 60)}\n\n{prose(-i, 9)}\n{line}", "en", "host", 7) for i in range(700, 850)]
+    rows.append((1, prose(1, 60), "en", "other", 7))
+    kept = corpus_pipeline.keep_good(spark, documents(rows), folder).collect()
+    texts = {i: f"{prose(i, 60)}\n\n{prose(-i, 9)}" for i in range(700, 850)}
+    assert sorted(map(tuple, kept)) == [(1, prose(1, 60), "en", "other", 7), *(
+        (i, text, "en", "host", len(text)) for i, text in texts.items())]
+
+
 def test_stages_keep_columns_whatever_their_names(spark, documents, odd_rows, folder):
     extra = ", size string, copies string, digest string, row string, node long, shard string, slot string"
     rows = [*odd_rows, *((i, prose(i, 70), "en", "a") for i in range(80, 90)), (95, prose(70, 30) + " " + prose(71, 40), "en", "a")]

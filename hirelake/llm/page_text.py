@@ -49,14 +49,39 @@ _ASIDE_HINTS = set("ad ads advert advertisement adverts banner breadcrumb breadc
                    "subscribe toolbar widget".split())
 
 
+#: Readers' comments can outgrow the text that they are about.
+_COMMENTS = set("comment comments disqus".split())
+
+
+def _shown(texts: list[tuple], unclear: set[int], articles: dict[int, str]) -> set[int]:
+    """Which of the ``unclear`` elements hold the page's main element or longest article, or else most of its text."""
+    sizes: Counter[int] = Counter()
+    total = 0
+    for _, _, text, inside in texts:
+        size = len(text.strip())
+        total += size
+        for element in inside:
+            sizes[element] += size
+    full = [a for a in articles if sizes[a]]
+    if not full:
+        return {e for e in unclear if 2 * sizes[e] > total}
+    best = max(full, key=lambda a: (articles[a] == "main", sizes[a]))
+    return unclear & set(next(inside for *_, inside in texts if best in inside))
+
+
 def pieces(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """Each run of text with its containers from outside in, and whether it begins a new block.
 
     Containers are written ``name`` or ``name.class``. Text in menus, adverts, forms, scripts,
-    comments and the like is left out. An end tag without a start is ignored, and one that
+    comments and the like is left out; a form, or an element that only its class, id or role marks
+    as such, is kept if it holds the page's article or most of its text. An end tag without a start is ignored, and one that
     closes an outer element closes what is open inside.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, int]] = []
+    texts: list[tuple[tuple[str, ...], bool, str, tuple[int, ...]]] = []
+    unclear: set[int] = set()
+    articles: dict[int, str] = {}
+    inside: tuple[int, ...] = ()
     path: tuple[str, ...] = ()
     hidden, new_block = 0, True
     for match in _TOKEN.finditer(html):
@@ -65,7 +90,7 @@ def pieces(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             text = match[0]
             if text[0] != "<" or text == "<":
                 if not hidden:
-                    yield path, new_block, text
+                    texts.append((path, new_block, text, inside))
                     new_block = False
             continue
         name = name.lower()
@@ -77,15 +102,28 @@ def pieces(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                     hidden -= sum(s[2] for s in stack[depth:])
                     del stack[depth:]
                     path = tuple(s[1] for s in stack if s[1])
+                    inside = tuple(s[3] for s in stack if s[3])
                     break
         elif name in _CONTAINERS or name in _ASIDE or (match[4] and name in ("span", "p", "li", "td")):
             hints = " ".join("".join(h) for h in _HINT.findall(match[4])).lower() if match[4] else ""
-            aside = name in _ASIDE or (bool(hints) and name not in ("html", "body", "main", "article")
-                                       and not _ASIDE_HINTS.isdisjoint(re.split(r"[^a-z]+", hints)))
-            if aside or name in _CONTAINERS:
-                stack.append((name, f"{name}.{hints}" if hints else name, aside) if name in _CONTAINERS else (name, "", aside))
+            marked = name not in ("html", "body", "main", "article") and not _ASIDE_HINTS.isdisjoint(re.split(r"[^a-z]+", hints))
+            aside = name in _ASIDE and name != "form" or not _COMMENTS.isdisjoint(hints.split()) and marked
+            maybe = not aside and (marked or name == "form")
+            if aside or maybe or name in _CONTAINERS:
+                number = match.start() + 1 if maybe or name in ("main", "article") else 0
+                if maybe:
+                    unclear.add(number)
+                elif number:
+                    articles[number] = name
+                role = (f"{name}.{hints}" if hints else name) if name in _CONTAINERS else ""
+                stack.append((name, role, aside, number))
                 hidden += aside
                 path = tuple(s[1] for s in stack if s[1])
+                inside = tuple(s[3] for s in stack if s[3])
+    unclear -= _shown(texts, unclear, articles) if unclear else set()
+    for path, new_block, text, inside in texts:
+        if unclear.isdisjoint(inside):
+            yield path, new_block, text
 
 
 def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from hirelake.llm.decontamination import leaked_passages, tile, without_leaks
 from hirelake.llm.licenses import known_texts, scan_licenses
-from hirelake.llm.page_text import main_text
+from hirelake.llm.page_text import main_text, pieces
 from hirelake.llm.suffix_array import later_copies
 from tests.llm.conftest import SCHEMA, prose
 
@@ -55,6 +55,15 @@ def test_page_text(spark):
     assert got == {i: f"Head {i} one&two three four {i}" for i in range(5)} | {5: "", 6: "", 7: "plain text"}
 
 
+@pytest.mark.parametrize("html", [
+    '<body><div class="content has-sidebar"><p>{0}</p><div class="sidebar">links</div></div>',
+    '<body><form id="aspnetForm"><nav>menu</nav><div><p>{0}</p></div><div class="ad">buy</div></form>',
+    '<body><div class="with-banner"><article>{0}</article></div><div class="related"><article>more</article></div>'])
+def test_containers_of_the_article_are_not_hidden(html):
+    text = prose(61, 40)
+    assert "".join(t for _, _, t in pieces(html.format(text))) == text
+
+
 def test_licenses(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/x.c", prose(60, 9)), ("a/b/c/y.c", None),
             ("a/b/z.c", "int a;\n// Licensed under the Apache License, Version 2.0.\n"), ("q.c", "the license of the work"), (None, "")]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.texts import mix
 
-#: Share of a host's text that the slot must hold.
+#: Share of a host's text, and of each page's, that the slot must hold.
 MIN_SHARE = 0.9
 
 _TOKEN = re.compile(
@@ -147,19 +147,25 @@ def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "chars": pa.array([chars[k] for k in prints], pa.int64())})
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for html, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist()):
-            inner, outside = [], []
-            for path, new_block, text in pieces(html or ""):
-                joined = "/".join(path)
-                held = not slot or joined == slot or joined.startswith(slot + "/")
-                (inner if held else outside).append((" " if new_block else "") + text)
-            text = unescape("".join(inner or outside))
-            texts.append(_SPACE.sub(" ", text).strip())
-        yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
-                               "text": pa.array(texts, pa.string())})
+def _extract(min_share: float):
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for html, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist()):
+                inner, whole = [], []
+                held_chars = chars = 0
+                for path, new_block, text in pieces(html or ""):
+                    joined, size = "/".join(path), len(text.strip())
+                    whole.append((" " if new_block else "") + text)
+                    chars += size
+                    if not slot or joined == slot or joined.startswith(slot + "/"):
+                        inner.append(whole[-1])
+                        held_chars += size
+                text = unescape("".join(inner if held_chars >= min_share * chars else whole))
+                texts.append(_SPACE.sub(" ", text).strip())
+            yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
+                                   "text": pa.array(texts, pa.string())})
+    return extract
 
 
 def template_slots(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -179,10 +185,10 @@ def main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks
     are joined by one space in page order. A null or empty page, or one without text outside
     menus and the like, gives an empty text. Pages with a null url form one host. Repeated rows
-    give repeated rows. A page that lacks its host's slot is taken whole but for its menus,
-    adverts and so on. An empty table gives an empty table.
+    give repeated rows. A page whose text stands to less than ``min_share`` in its host's slot
+    is taken whole but for its menus, adverts and so on. An empty table gives an empty table.
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
     return hosted.join(template_slots(hosted, min_share), "host", "left").select(
-        "page_id", "url", "html", "slot").mapInArrow(_extract, "page_id long, url string, text string")
+        "page_id", "url", "html", "slot").mapInArrow(_extract(min_share), "page_id long, url string, text string")

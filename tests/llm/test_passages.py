@@ -64,6 +64,13 @@ def test_containers_of_the_article_are_not_hidden(html):
     assert "".join(t for _, _, t in pieces(html.format(text))) == text
 
 
+def test_a_rare_template_keeps_its_article(spark):
+    rows = [(i, f"https://h.example/{i}", f'<body><div class="post">{prose(i, 90)}</div>') for i in range(20)]
+    rows.append((20, "https://h.example/20", f'<body><div class="post">Head</div><div class="story">{prose(20, 90)}</div>'))
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: prose(i, 90) for i in range(20)} | {20: "Head " + prose(20, 90)}
+
+
 def test_licenses(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/x.c", prose(60, 9)), ("a/b/c/y.c", None),
             ("a/b/z.c", "int a;\n// Licensed under the Apache License, Version 2.0.\n"), ("q.c", "the license of the work"), (None, "")]

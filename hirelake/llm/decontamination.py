@@ -3,7 +3,8 @@
 A document and a benchmark item that share a run of words become a candidate
 pair. For each pair the longest runs both have in common are marked as tiles,
 longest first and never overlapping, with Karp-Rabin hashes to find them. An item
-counts as leaked when tiles cover enough of it, in whatever order its parts stand.
+counts as leaked when tiles cover enough of it, in whatever order its parts stand, or
+when one tile alone is a long quotation.
 
 The benchmark is a stated set of items: it is read in blocks of bounded size, each
 sent to all tasks, so documents are never shuffled.
@@ -25,6 +26,8 @@ from hirelake.llm.texts import mix
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
+#: Words of a tile that leaks its item whatever share of it is covered.
+LONG_TILE = 30
 #: Characters of benchmark text that are sent to all tasks at once.
 BLOCK_CHARS = 8_000_000
 
@@ -124,7 +127,7 @@ class _Items:
         first, last = np.searchsorted(self.keys, found, "left"), np.searchsorted(self.keys, found, "right")
         for number in sorted({int(o) for a, b in zip(first, last) for o in self.owners[a:b]}):
             size, tiles = len(self.words[number]), tile(self.words[number], words, self.min_match)
-            if tiles and sum(tiles) >= self.min_coverage * size:
+            if tiles and (sum(tiles) >= self.min_coverage * size or max(tiles) >= LONG_TILE):
                 yield self.ids[number], sum(tiles) / size, len(tiles), max(tiles)
 
 

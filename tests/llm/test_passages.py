@@ -45,6 +45,13 @@ def test_leaked_passages(spark, documents, odd_rows):
     assert leaked_passages(documents(rows), items.limit(0)).count() == 0
 
 
+def test_a_long_quotation_leaks_a_longer_item(spark, documents):
+    item = prose(54, 400).split(" ")
+    rows = [(1, prose(55, 20) + " " + " ".join(item[100:290])), (2, prose(56, 20) + " " + " ".join(item[100:120]))]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.longest) for r in leaked_passages(documents(rows), items).collect()] == [(1, 190)]
+
+
 def test_page_text(spark):
     page = lambda i: (f'<html><head><title>T{i}</title><style>p{{}}</style></head><body><nav><a href="/">home</a></nav>'
                       f'<div class="ad">buy</div><article><h1>Head {i}</h1><p>one&amp;<b>two</b>\n three<br>four {i}'

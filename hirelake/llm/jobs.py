@@ -15,7 +15,9 @@ from hirelake.llm import (
     quality_rules,
     repeated_text,
     sharding,
+    warc,
 )
+from hirelake.session import scratch_path
 from hirelake.sources.tables import table_path
 
 
@@ -85,3 +87,11 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a classifier trained on the labelled documents."""
     docs = _table(spark, data_dir, "documents")
     return quality_classifier.score_documents(docs, quality_classifier.train(docs, _table(spark, data_dir, "labels")))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the web archives written from ``pages`` hold for each page, read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path, payloads=False).where("record_type IS NOT NULL").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -14,7 +14,7 @@ DEFAULT_KEYWORDS = "программист+разработчик+Python"
 
 def lower_text(text: Column) -> Column:
     """Lower case by character: a capital sigma gives the same letter wherever it stands in a word."""
-    return F.lower(F.translate(text, "Σ", "σ"))
+    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
 
 
 def keyword_terms(keywords: str) -> list[str]:
@@ -31,10 +31,13 @@ def like_contains_pattern(term: str) -> str:
 
 
 def any_keyword(columns: Sequence[Column], keywords: str) -> Column:
-    """True when lower(column) LIKE '%term%' for some term and some column."""
-    tests = [lower_text(c).like(like_contains_pattern(term))
-             for term in keyword_terms(keywords) for c in columns]
-    return reduce(lambda a, b: a | b, tests)
+    """True when lower(column) LIKE '%term%' for some term and some column.
+
+    The columns are elements of an array, so each is lower-cased once, not once a term.
+    """
+    patterns = [like_contains_pattern(term) for term in keyword_terms(keywords)]
+    return F.exists(F.array(*[lower_text(c) for c in columns]),
+                    lambda text: reduce(lambda a, b: a | b, [text.like(p) for p in patterns]))
 
 
 def _entry_holds(text: Column, entry: str) -> Column:

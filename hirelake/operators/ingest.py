@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.schemas import EMPLOYER_ITEM, VACANCY_ITEM
-from hirelake.sources.landed import (PAGE_KEYS, current_items, current_responses, landed_rows, meta_of,
-                                     newest_per_page, page_stats, raw_items, stats_of_meta,
-                                     typed_items, usable_rows_of, whole_number)
+from hirelake.sources.landed import (JSON_OPTIONS, PAGE_KEYS, as_written, current_items, current_responses, page_stats,
+                                     parse_pages, raw_items, usable_items, whole_number)
 
 # Host of the job board; only employers with a page there have crawlable vacancies.
 BOARD_HOST = "jobs.example"
@@ -25,47 +24,60 @@ _ITEM_ID = T.StructType([T.StructField("id", T.StringType())])
 
 def scan_json_pages(landed: DataFrame) -> DataFrame:
     """Every element of every usable response, with its 0-based position."""
-    rows = raw_items(landed)
-    return (rows.select("fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"),
-                        F.from_json("item", _ITEM_ID).getField("id").alias("item_id"), "item")
-            .dropDuplicates(["fetch_id", "pos"]))
+    return raw_items(landed).select(
+        "fetch_id", *PAGE_KEYS, F.col("pos").cast("int").alias("pos"),
+        as_written(F.from_json("item", _ITEM_ID, JSON_OPTIONS)["id"]).alias("item_id"), as_written(F.col("item")).alias("item"))
 
 
-def _variant_path(path: str) -> str:
-    segments = path.split("|", 2)
-    return "$" + "".join("['" + s.replace("'", "\\'") + "']" for s in segments)
+def _member_trees(paths: Sequence[str]) -> list[tuple[dict, list[str]]]:
+    """Paths that one parse can look up together, as nested dictionaries of member names with None for a value.
 
-
-def _path_text(item, path: str):
-    """A member path's value as text: strings decoded, numbers as written, objects as JSON.
-
-    Variants keep a number's kind but not its trailing zeros, so a number that
-    was written with a fraction (a decimal) and prints as a whole number gets
-    back its '.0'.
+    A path that needs as a value what another one goes through, or differs from it in case only,
+    belongs to the next tree.
     """
-    vpath = _variant_path(path)
-    text = F.try_variant_get(item, vpath, "string")
-    kind = F.schema_of_variant(F.try_variant_get(item, vpath, "variant"))
-    return (F.when(text.rlike(r"^-?[0-9]+$") & kind.startswith("DECIMAL"), F.concat(text, F.lit(".0")))
-            .otherwise(text))
+    trees: list[tuple[dict, list[str]]] = []
+    for path in paths:
+        names = path.split("|", 2)
+        for tree, members in [*trees, ({}, [])]:
+            at: dict | None = tree
+            for name in names[:-1]:
+                clash = any(name != known and name.lower() == known.lower() for known in at)
+                at = None if clash else at.get(name, {})
+                if at is None:
+                    break
+            if at is not None and not any(names[-1].lower() == known.lower() for known in at):
+                break
+        if not members:
+            trees.append((tree, members))
+        for name in names[:-1]:
+            tree = tree.setdefault(name, {})
+        tree[names[-1]] = None
+        members.append(path)
+    return trees
+
+
+def _struct(tree: dict) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType() if below is None else _struct(below)) for name, below in tree.items()])
 
 
 def project_paths(landed: DataFrame, paths: Sequence[str] = tuple(DEFAULT_PATHS)) -> DataFrame:
     """Look up '|'-separated member paths in every item of every usable response.
 
-    Items are read as variants, so numbers keep their kind and objects come
-    back as JSON text. A missing member, a non-object on the way or a JSON null
-    gives NULL; segments are never array indexes.
+    Strings are decoded, numbers are as written in the body and objects come back as JSON text. A missing
+    member, a non-object on the way or a JSON null gives NULL; segments are never array indexes.
     """
-    v = F.try_parse_json(F.col("body"))
-    items = F.try_variant_get(v, "$.items", "array<variant>")
-    rows = (landed.select("fetch_id", items.alias("_items"))
-            .where(F.col("_items").isNotNull())
-            .select("fetch_id", F.posexplode("_items").alias("pos", "_item")))
-    lookups = F.array(*[F.struct(F.lit(p).alias("path"), _path_text(F.col("_item"), p).alias("value"))
-                        for p in paths])
-    return (rows.select("fetch_id", F.col("pos").cast("int").alias("pos"), F.inline(lookups))
-            .dropDuplicates(["fetch_id", "pos", "path"]))
+    paths = list(dict.fromkeys(paths))
+    trees = _member_trees(paths)
+    items = raw_items(landed).select("fetch_id", F.col("pos").cast("int").alias("pos"), F.explode(F.array(F.struct(*[
+        F.from_json("item", _struct(tree), JSON_OPTIONS).alias(f"t{i}") for i, (tree, _) in enumerate(trees)]))).alias("found"))
+    lookups = []
+    for i, (_, members) in enumerate(trees):
+        for path in members:
+            value = F.col("found")[f"t{i}"]
+            for name in path.split("|", 2):
+                value = value.getField(name)
+            lookups.append(F.struct(F.lit(path).alias("path"), as_written(value).alias("value")))
+    return items.select("fetch_id", "pos", F.inline(F.array(*lookups)))
 
 
 def union_pages(landed: dict[str, DataFrame]) -> DataFrame:
@@ -86,29 +98,14 @@ def dedupe_page_fetches(landed: DataFrame) -> DataFrame:
 
 def vacancy_records(landed: DataFrame) -> DataFrame:
     """Typed vacancy records of the current responses, one per item."""
-    return vacancy_fields(current_items(landed, VACANCY_ITEM))
-
-
-def parsed_vacancy_pages(landed: DataFrame) -> DataFrame:
-    """One parse of vacancy responses serving both the records and the load audit (``landed_rows``)."""
-    return landed_rows(landed, VACANCY_ITEM)
-
-
-def records_of(rows: DataFrame) -> DataFrame:
-    """Vacancy records of the current responses from ``parsed_vacancy_pages``."""
-    return vacancy_fields(newest_per_page(usable_rows_of(rows)))
+    return vacancy_fields(current_items(parse_pages(landed, VACANCY_ITEM)))
 
 
-def summary_of(rows: DataFrame) -> DataFrame:
-    """The load audit from ``parsed_vacancy_pages`` or ``parsed_employer_pages``."""
-    return summary_of_stats(stats_of_meta(meta_of(rows)))
-
-
-def vacancy_fields(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Map typed vacancy items (``rec``) to record columns, carrying ``keep`` along."""
+def vacancy_fields(items: DataFrame) -> DataFrame:
+    """Map typed vacancy items (``rec``) to record columns."""
     r = F.col("rec")
     return items.select(
-        *keep, "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"), "fetched_at",
+        "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"), "fetched_at",
         whole_number(r["id"]).alias("vac_outid"),
         r["name"].alias("vac_name"),
         r["alternate_url"].alias("vac_url"),
@@ -131,22 +128,14 @@ def ingest_vacancies(landed: DataFrame) -> DataFrame:
 
 
 def employer_records(landed: DataFrame) -> DataFrame:
-    return employer_fields(current_items(landed, EMPLOYER_ITEM))
-
-
-def parsed_employer_pages(landed: DataFrame) -> DataFrame:
-    """One parse of employer responses serving both the records and the load audit."""
-    return landed_rows(landed, EMPLOYER_ITEM)
-
-
-def employer_records_of(rows: DataFrame) -> DataFrame:
-    return employer_fields(newest_per_page(usable_rows_of(rows)))
+    """Typed employer records of the current responses, one per item."""
+    return employer_fields(current_items(parse_pages(landed, EMPLOYER_ITEM)))
 
 
-def employer_fields(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Map typed employer items (``rec``) to record columns, carrying ``keep`` along."""
+def employer_fields(items: DataFrame) -> DataFrame:
+    """Map typed employer items (``rec``) to record columns."""
     r = F.col("rec")
-    return items.select(*keep, "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"),
+    return items.select("fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"),
                         "fetched_at", whole_number(r["id"]).alias("employer_outid"),
                         r["name"].alias("empl_name"), r["alternate_url"].alias("empl_url"))
 
@@ -183,7 +172,7 @@ def attach_employer(landed: DataFrame, employers: DataFrame) -> DataFrame:
 def filter_active(landed: DataFrame, flag: str = "archived") -> DataFrame:
     """Current items unless the flag member is the JSON value true."""
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(flag, T.BooleanType())])
-    items = current_items(landed, schema)
+    items = current_items(parse_pages(landed, schema))
     archived = F.col("rec").getField(flag)
     return (items.where(~F.coalesce(archived == F.lit(True), F.lit(False)))
             .select("fetch_id", F.col("pos").cast("int").alias("pos"),
@@ -192,17 +181,17 @@ def filter_active(landed: DataFrame, flag: str = "archived") -> DataFrame:
 
 def load_summary(landed: DataFrame) -> DataFrame:
     """Per request: responses, unusable responses, pages landed and declared, records."""
-    return summary_of_stats(page_stats(landed))
+    return summary_of(parse_pages(landed))
 
 
-def summary_of_stats(stats: DataFrame) -> DataFrame:
-    """Per-request audit from per-page statistics (``stats_of_meta``).
+def summary_of(responses: DataFrame) -> DataFrame:
+    """Per-request audit of parsed responses.
 
     Aggregates per page first, then per request, so a request with a very large
     number of pages is combined map-side rather than in one task.
     """
     newest = F.when(F.col("has_usable"), F.struct("current.fetched_at", "current.fetch_id"))
-    return (stats.groupBy("request_key").agg(
+    return (page_stats(responses).groupBy("request_key").agg(
         F.sum("responses").cast("long").alias("responses"),
         F.sum("unusable").cast("long").alias("unusable"),
         F.count_if(F.col("has_usable")).cast("long").alias("pages_landed"),
@@ -218,7 +207,7 @@ _PAGE_CHUNK = 4096
 
 def pages_to_refetch(landed: DataFrame) -> DataFrame:
     """Request pages to fetch again: declared but never landed, or landed only as failures."""
-    stats = page_stats(landed)
+    stats = page_stats(parse_pages(landed))
     newest = F.when(F.col("has_usable"), F.struct("current.fetched_at", "current.fetch_id"))
     per_request = stats.groupBy("request_key").agg(
         F.max_by(F.col("current.declared_pages"), newest).alias("declared"),
@@ -251,6 +240,6 @@ def approx_distinct_vacancy_ids(landed: DataFrame, rsd: float = 0.005) -> DataFr
     With a relative standard deviation of 0.5%, the estimate stays within 2% of
     the exact count in well over 95% of runs.
     """
-    items = typed_items(landed, _ITEM_ID)
+    items = usable_items(parse_pages(landed, _ITEM_ID))
     ids = whole_number(F.col("rec.id"))
     return items.agg(F.approx_count_distinct(ids, rsd).cast("double").alias("estimate"))

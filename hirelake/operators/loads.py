@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.ingest import BOARD_HOST, attach_records
 from hirelake.operators.numbering import number_rows
 from hirelake.operators.quality import quarantine
-from hirelake.schemas import VACANCIES, VACANCY_OUTPUT_COLUMNS
+from hirelake.schemas import VACANCY_OUTPUT_COLUMNS
 from hirelake.session import materialize
 
 RECORD_FIELDS = ["vac_outid", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross",
@@ -85,15 +85,20 @@ def load_vacancy_rows(records: DataFrame, employers: DataFrame, rates: DataFrame
     return keyed, quarantined
 
 
-def employer_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One employer per external id from its latest record; records without an id are quarantined."""
+def latest_employers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Name and page of each external id from its latest record; records without an id are quarantined."""
     usable = records.where(F.col("employer_outid").isNotNull())
     quarantined = (records.where(F.col("employer_outid").isNull())
                    .select("fetch_id", "request_key", "page", "pos", "empl_name", "empl_url",
                            F.array(F.lit("employer_outid_not_whole_number")).alias("reasons")))
     latest = latest_per(usable, ["employer_outid"], ["fetched_at", "fetch_id", "pos", "empl_name", "empl_url"])
-    keyed = number_rows(latest.select("employer_outid", "empl_name", "empl_url"),
-                        [F.col("employer_outid").asc()], column="employer_id")
+    return latest.select("employer_outid", "empl_name", "empl_url"), quarantined
+
+
+def employer_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The employers table, keyed in the order of external ids, and the quarantine of ``latest_employers``."""
+    latest, quarantined = latest_employers(records)
+    keyed = number_rows(latest, [F.col("employer_outid").asc()], column="employer_id")
     return keyed.select("employer_id", "employer_outid", "empl_name", "empl_url"), quarantined
 
 
@@ -109,60 +114,71 @@ def append_rows(loadable: DataFrame, stored: DataFrame) -> tuple[DataFrame, Data
 
 
 def merge_rows(crawl: DataFrame, stored: DataFrame) -> DataFrame:
-    """Upsert by vac_outid: unmatched stored rows stay; crawl rows replace the rest.
+    """Upsert by vac_outid: stored rows whose id the crawl lacks stay; crawl rows replace the rest.
 
-    A crawl row reuses the smallest stored vac_id of its vac_outid when it is
-    the only crawl row for it; any other crawl row gets a fresh key after the
-    largest stored key, numbered in (employer_id, vac_outid) order.
+    A crawl row takes over the vac_id of a stored row with its vac_outid and employer_id. Failing that, the
+    only crawl row of a vac_outid takes over the smallest vac_id stored for it. Others get fresh keys after the
+    largest stored one, in (employer_id, vac_outid) order. So merging a crawl again changes nothing.
     """
-    crawl_outids = crawl.groupBy("vac_outid").agg(F.count(F.lit(1)).alias("_rows"))
-    kept = stored.join(crawl_outids.select("vac_outid"), "vac_outid", "left_anti")
-    stored_ids = stored.groupBy("vac_outid").agg(F.min("vac_id").alias("_old_id"))
-    sized = (crawl.drop("vac_id").join(crawl_outids, "vac_outid")
-             .join(stored_ids, "vac_outid", "left"))
-    reuse = (sized.where((F.col("_rows") == 1) & F.col("_old_id").isNotNull())
-             .withColumn("vac_id", F.col("_old_id")))
-    need = sized.where((F.col("_rows") > 1) | F.col("_old_id").isNull())
+    own = stored.groupBy("vac_outid", "employer_id").agg(F.min("vac_id").alias("_own"))
+    any_id = stored.groupBy("vac_outid").agg(F.min("vac_id").alias("_any"))
+    per_id = crawl.groupBy("vac_outid").agg(F.count(F.lit(1)).alias("_rows"))
+    kept = stored.join(per_id.select("vac_outid"), "vac_outid", "left_anti")
+    matched = materialize(crawl.drop("vac_id").join(own, ["vac_outid", "employer_id"], "left").join(per_id, "vac_outid").join(
+        any_id, "vac_outid", "left").withColumn(
+        "vac_id", F.coalesce("_own", F.when(F.col("_rows") == 1, F.col("_any")))), "matched-crawl")
     top = stored.agg(F.coalesce(F.max("vac_id"), F.lit(0)).alias("m")).scalar()
-    fresh = with_vacancy_keys(need, [F.col("employer_id").asc(), F.col("vac_outid").asc()], top)
+    fresh = with_vacancy_keys(matched.where("vac_id IS NULL"), [F.col("employer_id").asc(), F.col("vac_outid").asc()], top)
     return (vacancy_table(kept)
-            .unionByName(vacancy_table(reuse))
+            .unionByName(vacancy_table(matched.where("vac_id IS NOT NULL")))
             .unionByName(vacancy_table(fresh)))
 
 
+def merge_employers(employers: DataFrame, vacancies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Employers with one row per employer_outid, the one with the smallest employer_id, and vacancies that point to them.
+
+    Employers without an employer_outid all stay. Only the removed keys meet the vacancies; other employer_ids,
+    unknown ones among them, are left as they are.
+    """
+    first = employers.where("employer_outid IS NOT NULL").groupBy("employer_outid").agg(
+        F.min("employer_id").alias("_kept"), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    removed = employers.join(first, "employer_outid").where("employer_id <> _kept").select("employer_id", "_kept")
+    kept = employers.join(removed, "employer_id", "left_anti").select(*employers.columns)
+    moved = vacancies.join(removed, "employer_id", "left").withColumn("employer_id", F.coalesce("_kept", "employer_id"))
+    return kept, moved.select(*vacancies.columns)
+
+
 def classified_changes(crawl: DataFrame, stored: DataFrame) -> DataFrame:
     """new / changed / same / closed per vac_outid, with the employer the id belongs to.
 
-    The employer of an id is that of its latest crawl record when the crawl
-    holds it, else the smallest stored employer_id of the id.
+    The latest record of an id counts once for each stored employer that shares its external id, and equals
+    the store if any of these rows does. The employer of an id is the smallest employer_id among the rows of its latest
+    record that equal a stored row, else among all of them; for a closed id, the smallest stored one.
 
-    No join: the latest crawl rows and the stored rows are tagged and unioned,
-    then grouped twice. Grouping by (vac_outid, every compared field) finds a
-    stored row equal to the crawl row (grouping treats NULLs as equal, as the
-    comparison requires); grouping by vac_outid then decides the kind. Both
-    aggregates combine map-side, so an id held by very many stored rows never
-    sends them all to one task.
+    No join: the crawl rows and the stored rows are tagged and unioned, then grouped twice. Grouping by
+    (vac_outid, every compared field) finds a stored row equal to a crawl row (grouping treats NULLs as
+    equal, as the comparison requires); grouping by vac_outid then decides the kind. Both aggregates
+    combine map-side, so an id held by very many stored rows never sends them all to one task.
     """
     fields = ["employer_id", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross",
               "area_name", "address", "vac_requirements"]
-    latest = latest_per(crawl.where(F.col("vac_outid").isNotNull()), ["vac_outid"],
-                        ["fetched_at", "fetch_id", "pos", *fields])
-    tagged = (latest.select("vac_outid", *fields, F.lit(True).alias("_crawl"))
-              .unionByName(stored.select("vac_outid", *fields, F.lit(False).alias("_crawl"))))
+    # Per employer the latest record; of these, those that are the id's latest.
+    place = ["fetched_at", "fetch_id", "pos"]
+    per_employer = latest_per(crawl.where(F.col("vac_outid").isNotNull()), ["vac_outid", "employer_id"], [*place, *fields])
+    tagged = (per_employer.select("vac_outid", *fields, F.struct(*place).alias("_at"))
+              .unionByName(stored.select("vac_outid", *fields), allowMissingColumns=True))
     per_version = tagged.groupBy("vac_outid", *fields).agg(
-        F.bool_or("_crawl").alias("_in_crawl"), F.bool_or(~F.col("_crawl")).alias("_in_store"),
-        F.min(F.when(~F.col("_crawl"), F.col("employer_id"))).alias("_stored_employer"))
+        F.max("_at").alias("_at"), F.bool_or(F.col("_at").isNull()).alias("_in_store"))
     per_id = per_version.groupBy("vac_outid").agg(
-        F.bool_or("_in_crawl").alias("in_crawl"),
-        F.bool_or("_in_store").alias("in_store"),
-        F.bool_or(F.col("_in_crawl") & F.col("_in_store")).alias("same"),
-        F.max(F.when(F.col("_in_crawl"), F.col("employer_id"))).alias("_crawl_employer"),
-        F.min("_stored_employer").alias("_stored_employer"))
+        F.max("_at").alias("_latest"), F.bool_or("_in_store").alias("in_store"),
+        F.min(F.when(F.col("_in_store"), F.col("employer_id"))).alias("_stored_employer"),
+        F.max_by(F.struct("_in_store", "employer_id"),
+                 F.when(F.col("_at").isNotNull(), F.struct("_at", "_in_store", -F.col("employer_id")))).alias("_best"))
     change = (F.when(~F.col("in_store"), F.lit("new"))
-              .when(~F.col("in_crawl"), F.lit("closed"))
-              .when(F.col("same"), F.lit("same"))
+              .when(F.col("_latest").isNull(), F.lit("closed"))
+              .when(F.col("_best._in_store"), F.lit("same"))
               .otherwise(F.lit("changed")))
-    employer = F.when(F.col("in_crawl"), F.col("_crawl_employer")).otherwise(F.col("_stored_employer"))
+    employer = F.when(F.col("_latest").isNotNull(), F.col("_best.employer_id")).otherwise(F.col("_stored_employer"))
     return per_id.select("vac_outid", change.alias("change"), employer.alias("employer_id"))
 
 
@@ -178,9 +194,3 @@ def changes_per_employer(classified: DataFrame) -> DataFrame:
     """Counts of each change kind per employer_id (NULL for ids without an employer)."""
     return classified.groupBy("employer_id").agg(
         *[F.count_if(F.col("change") == F.lit(kind)).alias(kind) for kind in CHANGE_KINDS])
-
-
-def vacancy_table_schema() -> list:
-    """Fields of loaded vacancies tables, in output column order."""
-    by_name = {f.name: f for f in VACANCIES.fields}
-    return [by_name[c] for c in VACANCY_OUTPUT_COLUMNS]

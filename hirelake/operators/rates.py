@@ -25,8 +25,8 @@ class MissingCurrencyError(RuntimeError):
     """A currency used by stored vacancies is absent from the new snapshot."""
 
 
-def usable_dictionaries(dicts: DataFrame) -> DataFrame:
-    """Usable responses, copies removed, with typed ``currency`` entries.
+def parse_dictionaries(dicts: DataFrame) -> DataFrame:
+    """Usable responses with typed ``currency`` entries, copies included.
 
     Malformed JSON leaves no partial result; an entry that is not an object
     fails the typed array, so only then is the body parsed again with entries
@@ -39,8 +39,7 @@ def usable_dictionaries(dicts: DataFrame) -> DataFrame:
                          F.transform(F.col("_r.currency"), lambda x: F.from_json(x, CURRENCY_ENTRY, JSON_OPTIONS)))
     return (parsed.withColumn("currency", entries)
             .where(F.col("currency").isNotNull())
-            .select("fetch_id", "fetched_at", "currency")
-            .dropDuplicates(["fetch_id"]))
+            .select("fetch_id", "fetched_at", "currency"))
 
 
 def _rates_per_response(usable: DataFrame) -> DataFrame:
@@ -54,16 +53,18 @@ def _rates_per_response(usable: DataFrame) -> DataFrame:
 
 def exchange_rate_history(dicts: DataFrame) -> DataFrame:
     """Codes and their last listed rate for every usable dictionary response."""
-    return _rates_per_response(usable_dictionaries(dicts))
+    return _rates_per_response(parse_dictionaries(dicts).dropDuplicates(["fetch_id"]))
+
+
+def newest_rates(responses: DataFrame) -> DataFrame:
+    """Rate table of the newest of ``parse_dictionaries``: cur_code, cur_rate and its fetch_id."""
+    newest = responses.agg(F.max_by(F.struct("fetch_id", "fetched_at", "currency"), F.struct("fetched_at", "fetch_id")).alias("m"))
+    return _rates_per_response(newest.select("m.*")).select("cur_code", "cur_rate", "fetch_id")
 
 
 def ingest_exchange_rates(dicts: DataFrame) -> DataFrame:
-    """Rate table of the newest usable response: cur_code, cur_rate and its fetch_id."""
-    usable = usable_dictionaries(dicts)
-    newest = usable.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m")).select("m.fetch_id")
-    # One row by construction, so the broadcast is bounded.
-    chosen = usable.join(F.broadcast(newest), "fetch_id", "left_semi")
-    return _rates_per_response(chosen).select("cur_code", "cur_rate", "fetch_id")
+    """Rate table of the newest usable response."""
+    return newest_rates(parse_dictionaries(dicts))
 
 
 def missing_currencies(vacancies: DataFrame, new_rates: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def join_employers(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
     return vacancies.join(employers, "employer_id")
 
 
-def company_vacancy_counts(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
-    """Vacancy counts per company name, ranked by count then name.
+def count_by_company(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
+    """Vacancy counts per company name.
 
     Vacancies are counted per employer_id before the join, so a dominant
     employer is reduced to one row by map-side partial aggregation and the join
@@ -68,10 +68,14 @@ def company_vacancy_counts(vacancies: DataFrame, employers: DataFrame) -> DataFr
     """
     per_employer = (vacancies.where(F.col("employer_id").isNotNull())
                     .groupBy("employer_id").agg(F.count(F.lit(1)).alias("_cnt")))
-    per_name = (per_employer.join(employers.select("employer_id", "empl_name"), "employer_id")
-                .groupBy("empl_name").agg(F.sum("_cnt").cast("long").alias("vacancy_count")))
+    return (per_employer.join(employers.select("employer_id", "empl_name"), "employer_id")
+            .groupBy("empl_name").agg(F.sum("_cnt").cast("long").alias("vacancy_count")))
+
+
+def company_vacancy_counts(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
+    """Vacancy counts per company name, ranked by count then name."""
     order = [F.col("vacancy_count").desc(), F.col("empl_name").asc_nulls_last()]
-    return number_rows(per_name, order).select("n", "empl_name", "vacancy_count")
+    return number_rows(count_by_company(vacancies, employers), order).select("n", "empl_name", "vacancy_count")
 
 
 def _priced_with_employer(vacancies: DataFrame, employers: DataFrame, rates: DataFrame,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hirelake.operators import ingest as I
 from hirelake.operators import loads as L
 from hirelake.operators import quality as Q
-from hirelake.plans.loads import publish
-from hirelake.session import materialize
+from hirelake.published import current_tables, publish
+from hirelake.session import materialize, releasing_copies
 from hirelake.sources.tables import read_table
 
 
@@ -41,20 +41,18 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "exchange_rate"))
 
 
+@releasing_copies
 def quarantine_bad_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every crawled record marked good or quarantined with all its reasons.
 
-    Good records and quarantined records are written as two tables of the
-    store in one commit; the returned rows are read back from that commit.
+    Good and quarantined records are written as two tables, published together; the returned rows are read from them.
     """
-    checked = Q.quarantine(crawl_records(spark, data_dir), read_table(spark, data_dir, "employers"),
-                           read_table(spark, data_dir, "exchange_rate"))
+    employers, rates = current_tables(spark, data_dir, store_dir, "employers", "exchange_rate")
+    checked = Q.quarantine(crawl_records(spark, data_dir), employers, rates)
     cols = ["fetch_id", "request_key", "page", "pos", "fetched_at", "good", "reasons", *L.RECORD_FIELDS]
-    tables = publish(spark, data_dir, "quarantine_bad_vacancies", store_dir,
-                     {"good_vacancy_records": checked.where(F.col("good")).select(*cols),
-                      "vacancy_quarantine": checked.where(~F.col("good")).select(*cols)},
-                     ["vacancy_pages", "employers", "exchange_rate"])
-    both = tables["good_vacancy_records"].unionByName(tables["vacancy_quarantine"])
+    tables = publish(spark, store_dir, {"good_vacancy_records": checked.where(F.col("good")).select(*cols),
+                                        "quarantined_vacancy_records": checked.where(~F.col("good")).select(*cols)})
+    both = tables["good_vacancy_records"].unionByName(tables["quarantined_vacancy_records"])
     return both.select("fetch_id", "pos", "vac_outid", "good", "reasons")
 
 

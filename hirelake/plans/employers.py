@@ -6,32 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import quality as Q
-from hirelake.plans.loads import DEFAULT_EMPLOYER_TERMS, name_matches_any, publish
-from hirelake.sources.tables import read_table
+from hirelake.plans.loads import DEFAULT_EMPLOYER_TERMS, name_matches_any
+from hirelake.published import current_tables, publish
 
 
 class TableRuleViolation(RuntimeError):
     """The stored tables break a declared key, NOT NULL, length or reference rule."""
 
 
-def search_employers(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
+def search_employers(spark: SparkSession, data_dir: str, terms: list[str] | None = None,
+                     store_dir: str | None = None) -> DataFrame:
     """Employers whose name contains a term (ignoring case) and that have a stored vacancy.
 
     Vacancies are reduced to their distinct employer ids before the semi join,
     so a dominant employer adds one row, not its whole share of the table.
     """
     terms = DEFAULT_EMPLOYER_TERMS if terms is None else terms
-    employers = read_table(spark, data_dir, "employers")
-    with_vacancies = (read_table(spark, data_dir, "vacancies").where(F.col("employer_id").isNotNull())
+    employers, vacancies = current_tables(spark, data_dir, store_dir, "employers", "vacancies")
+    with_vacancies = (vacancies.where(F.col("employer_id").isNotNull())
                       .select("employer_id").distinct())
     return (employers.where(name_matches_any(F.col("empl_name"), terms))
             .join(with_vacancies, "employer_id", "left_semi")
             .select("employer_id", "empl_name"))
 
 
-def repeated_employer_outids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_employer_outids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """External employer ids held by more than one stored employer row."""
-    employers = read_table(spark, data_dir, "employers")
+    (employers,) = current_tables(spark, data_dir, store_dir, "employers")
     return (employers.groupBy("employer_outid").agg(
         F.count(F.lit(1)).alias("rows_held"),
         F.count_distinct("empl_name").alias("names"),
@@ -47,12 +48,8 @@ def validate_stored_tables(spark: SparkSession, data_dir: str, store_dir: str |
     The violation list is written to the store first; the job then fails when
     the list is not empty (unless ``fail`` is false).
     """
-    violations = Q.validate_stored_tables(read_table(spark, data_dir, "employers"),
-                                          read_table(spark, data_dir, "vacancies"),
-                                          read_table(spark, data_dir, "exchange_rate"))
-    tables = publish(spark, data_dir, "validate_stored_tables", store_dir, {"table_violations": violations},
-                     ["employers", "vacancies", "exchange_rate"])
-    written = tables["table_violations"]
+    violations = Q.validate_stored_tables(*current_tables(spark, data_dir, store_dir, "employers", "vacancies", "exchange_rate"))
+    written = publish(spark, store_dir, {"table_violations": violations})["table_violations"]
     if fail:
         found = written.limit(20).collect()
         if found:
@@ -73,7 +70,7 @@ SELECT employer_outid, count(*) AS rows_held, count(DISTINCT empl_name) AS names
 FROM employers WHERE employer_outid IS NOT NULL GROUP BY employer_outid HAVING count(*) > 1"""
 
 VALIDATE_STORED_TABLES_SQL = """
-SELECT DISTINCT * FROM (
+SELECT * FROM (
   SELECT 'employers' AS table_name, 'pk' AS "check", 'employer_id' AS column_name,
          CAST(employer_id AS VARCHAR) AS key_value FROM employers
   WHERE employer_id IS NULL OR employer_id IN (SELECT employer_id FROM employers GROUP BY 1 HAVING count(*) > 1)

@@ -1,16 +1,15 @@
-"""Load jobs: validate, key and publish tables through the versioned store.
-
-Each job computes its tables, writes them into fresh folders and publishes them
-with one commit (see ``hirelake.store``). The returned DataFrame is read back
-from the committed version, so the intermediate copies a job wrote to the
-checkpoint folder are removed when it returns. A rerun with the same inputs
-finds its commit and writes nothing, so a restart after a stop never appends
-twice.
+"""Load jobs: validate, key and publish tables.
+
+Each job computes its tables, writes them as a new version and returns them as written (see
+``hirelake.published``). Given a ``store_dir``, it builds on the tables last published there and publishes
+its own to it; without one it reads the data folder alone, and no later job sees what it wrote. The
+intermediate copies that a job wrote to the checkpoint folder are removed when it returns.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,11 @@ from hirelake.operators import loads as L
 from hirelake.operators import quality as Q
 from hirelake.operators import rates as RT
 from hirelake.operators import reports as R
+from hirelake.published import current_tables, publish, published_folders
+from hirelake.schemas import EMPLOYER_ITEM, VACANCY_ITEM
 from hirelake.session import materialize, releasing_copies
-from hirelake.sources.tables import read_table
-from hirelake.store import TableStore, job_key
+from hirelake.sources.landed import current_items, parse_pages
+from hirelake.sources.tables import read_table, table_path
 
 
 class ValidationError(RuntimeError):
@@ -38,44 +39,6 @@ def input_identity(spark: SparkSession, data_dir: str, table: str) -> str:
     return hashlib.sha1(f"{data_dir}|{table}|{seen[0]}|{seen[1]}".encode()).hexdigest()
 
 
-def current_vacancies(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """The vacancies a load builds on: the store's current version, or the data folder's table before any load."""
-    stored = read_table(spark, data_dir, "vacancies")
-    return store.read("vacancies", stored.schema) if store.paths("vacancies") else stored
-
-
-def open_store(spark: SparkSession, data_dir: str, job: str, store_dir: str | None) -> TableStore:
-    """The store a job publishes to.
-
-    An explicit ``store_dir`` is the dataset's store, shared by every job that
-    is given it (appends then build on earlier loads). Without one, the
-    ``hirelake.store.dir`` setting is used with a folder per data folder and
-    job, so independent runs never see each other's tables.
-    """
-    if store_dir:
-        return TableStore(spark, store_dir)
-    return TableStore.open(spark, None, namespace=f"{data_dir}|{job}")
-
-
-def publish(spark: SparkSession, data_dir: str, job: str, store_dir: str | None,
-            frames: dict[str, DataFrame], inputs: list[str], params: str = "",
-            check=None) -> dict[str, DataFrame]:
-    """Write ``frames`` as one version of their tables, unless this exact job already committed.
-
-    ``check`` receives the written tables before the commit and may raise to
-    leave the previous version in place.
-    """
-    store = open_store(spark, data_dir, job, store_dir)
-    store.refresh()
-    key = job_key(job, data_dir, params, *[input_identity(spark, data_dir, t) for t in inputs])
-    if not store.is_committed(key):
-        paths = {name: store.write(df, name, key) for name, df in frames.items()}
-        if check is not None:
-            check({name: spark.read.schema(frames[name].schema).parquet(p) for name, p in paths.items()})
-        store.commit(key, {name: [p] for name, p in paths.items()})
-    return {name: store.read(name, df.schema) for name, df in frames.items()}
-
-
 def _require_valid(employers: DataFrame, rates: DataFrame, loaded: DataFrame | None = None):
     """A check of the written vacancies, or of those whose ``vac_outid`` is in ``loaded``; other tables' faults don't count."""
     def check(written: dict[str, DataFrame]) -> None:
@@ -90,10 +53,10 @@ def _require_valid(employers: DataFrame, rates: DataFrame, loaded: DataFrame | N
     return check
 
 
-def _parsed_vacancies(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _parsed_vacancies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse the vacancy responses once; return (current records, load audit)."""
-    rows = materialize(I.parsed_vacancy_pages(landed), "vacancy-pages")
-    return materialize(I.records_of(rows), "crawl-records"), I.summary_of(rows)
+    responses = materialize(parse_pages(read_table(spark, data_dir, "vacancy_pages"), VACANCY_ITEM), "vacancy-pages")
+    return materialize(I.vacancy_fields(current_items(responses)), "crawl-records"), I.summary_of(responses)
 
 
 def _vacancy_tables(records: DataFrame, employers: DataFrame, rates: DataFrame, summary: DataFrame):
@@ -106,91 +69,107 @@ def _vacancy_tables(records: DataFrame, employers: DataFrame, rates: DataFrame,
 @releasing_copies
 def load_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load crawled vacancies of eligible stored employers, with bad records quarantined."""
-    landed = read_table(spark, data_dir, "vacancy_pages")
-    employers = read_table(spark, data_dir, "employers")
-    rates = read_table(spark, data_dir, "exchange_rate")
-    records, summary = _parsed_vacancies(landed)
-    tables = publish(spark, data_dir, "load_vacancies", store_dir,
-                     _vacancy_tables(records, employers, rates, summary),
-                     ["vacancy_pages", "employers", "exchange_rate"], check=_require_valid(employers, rates))
-    return tables["vacancies"]
+    employers, rates = current_tables(spark, data_dir, store_dir, "employers", "exchange_rate")
+    records, summary = _parsed_vacancies(spark, data_dir)
+    return publish(spark, store_dir, _vacancy_tables(records, employers, rates, summary),
+                   check=_require_valid(employers, rates))["vacancies"]
+
+
+def _loaded_employers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The employers table made from the landed searches, its quarantine and the load audit."""
+    responses = materialize(parse_pages(read_table(spark, data_dir, "employer_pages"), EMPLOYER_ITEM), "employer-pages")
+    employers, quarantined = L.employer_rows(I.employer_fields(current_items(responses)))
+    return {"employers": employers, "employer_quarantine": quarantined, "employer_load_summary": I.summary_of(responses)}
 
 
 @releasing_copies
 def load_employers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load one employer per external id from the current employer search responses."""
-    rows = materialize(I.parsed_employer_pages(read_table(spark, data_dir, "employer_pages")), "employer-pages")
-    employers, quarantined = L.employer_rows(I.employer_records_of(rows))
-    tables = publish(spark, data_dir, "load_employers", store_dir,
-                     {"employers": employers, "employer_quarantine": quarantined,
-                      "load_summary": I.summary_of(rows)},
-                     ["employer_pages"])
-    return tables["employers"]
+    return publish(spark, store_dir, _loaded_employers(spark, data_dir))["employers"]
 
 
 @releasing_copies
 def append_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Append accepted crawl records to the stored vacancies, keys continuing after the largest."""
-    landed = read_table(spark, data_dir, "vacancy_pages")
-    employers = read_table(spark, data_dir, "employers")
-    rates = read_table(spark, data_dir, "exchange_rate")
-    store = open_store(spark, data_dir, "append_records", store_dir)
-    stored = current_vacancies(spark, data_dir, store)
-    records = materialize(I.vacancy_records(landed), "crawl-records")
+    """Append accepted crawl records to the stored vacancies, keys continuing after the largest.
+
+    The new rows become one more folder of the table, named after the crawl they come from, so a
+    repeated run over the same crawl finds it and adds nothing.
+    """
+    employers, rates, stored = current_tables(spark, data_dir, store_dir, "employers", "exchange_rate", "vacancies")
+    base = published_folders(spark, store_dir, "vacancies") or [table_path(data_dir, "vacancies")]
+    crawl = f"crawl-{input_identity(spark, data_dir, 'vacancy_pages')}"
+    if any(f"/{crawl}-" in folder for folder in base):
+        return L.vacancy_table(stored)
+    records = materialize(I.vacancy_records(read_table(spark, data_dir, "vacancy_pages")), "crawl-records")
     loadable, quarantined = L.split_loadable(records, employers, rates)
     new_rows, clashes = L.append_rows(loadable, stored)
-    base = store.paths("vacancies") or [f"{data_dir.rstrip('/')}/vacancies.parquet"]
-    key = job_key("append_records", data_dir,
-                  *[input_identity(spark, data_dir, t) for t in ["vacancy_pages", "employers", "exchange_rate",
-                                                                   "vacancies"]])
-    if not store.is_committed(key):
-        batch = store.write(L.vacancy_table(new_rows), "vacancies", key)
-        quarantine_path = store.write(quarantined.unionByName(clashes), "vacancy_quarantine", key)
-        store.commit(key, {"vacancies": base + [batch], "vacancy_quarantine": [quarantine_path]})
-    return L.vacancy_table(store.read("vacancies", stored.schema))
+    tables = publish(spark, store_dir, {"vacancies": L.vacancy_table(new_rows),
+                                        "vacancy_quarantine": quarantined.unionByName(clashes)},
+                     label=crawl, behind={"vacancies": base})
+    return tables["vacancies"]
 
 
 @releasing_copies
 def upsert_vacancy_crawl(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge accepted crawl records into the stored vacancies by external id, as a new version."""
-    landed = read_table(spark, data_dir, "vacancy_pages")
-    employers = read_table(spark, data_dir, "employers")
-    rates = read_table(spark, data_dir, "exchange_rate")
-    stored = current_vacancies(spark, data_dir, open_store(spark, data_dir, "upsert_vacancy_crawl", store_dir))
-    records = materialize(I.vacancy_records(landed), "crawl-records")
+    employers, rates, stored = current_tables(spark, data_dir, store_dir, "employers", "exchange_rate", "vacancies")
+    records = materialize(I.vacancy_records(read_table(spark, data_dir, "vacancy_pages")), "crawl-records")
     crawl, quarantined = L.load_vacancy_rows(records, employers, rates)
-    merged = L.merge_rows(crawl, stored)
-    tables = publish(spark, data_dir, "upsert_vacancy_crawl", store_dir,
-                     {"vacancies": merged, "vacancy_quarantine": quarantined},
-                     ["vacancy_pages", "employers", "exchange_rate", "vacancies"],
-                     check=_require_valid(employers, rates, loaded=crawl))
-    return tables["vacancies"]
+    return publish(spark, store_dir, {"vacancies": L.merge_rows(crawl, stored), "vacancy_quarantine": quarantined},
+                   check=_require_valid(employers, rates, loaded=crawl))["vacancies"]
 
 
 @releasing_copies
-def rebuild_dataset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild employers, rates and vacancies from landed responses alone, published together."""
-    employer_pages = read_table(spark, data_dir, "employer_pages")
-    vacancy_pages = read_table(spark, data_dir, "vacancy_pages")
-    employers, employer_quarantine = L.employer_rows(I.employer_records(employer_pages))
-    employers = materialize(employers, "rebuild-employers")
+def rebuilt_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> dict[str, DataFrame]:
+    """Build employers, rates and vacancies from landed responses alone and publish them together."""
+    loaded = _loaded_employers(spark, data_dir)
+    employers = materialize(loaded["employers"], "rebuild-employers")
     rates = materialize(RT.ingest_exchange_rates(read_table(spark, data_dir, "currency_dicts")), "rebuild-rates")
-    records, summary = _parsed_vacancies(vacancy_pages)
-    vac_tables = _vacancy_tables(records, employers, rates, summary)
-    tables = publish(spark, data_dir, "rebuild_dataset", store_dir,
-                     {"employers": employers, "exchange_rate": rates.select("cur_code", "cur_rate"),
-                      "vacancies": vac_tables["vacancies"],
-                      "vacancy_quarantine": vac_tables["vacancy_quarantine"],
-                      "employer_quarantine": employer_quarantine,
-                      "load_summary": vac_tables["load_summary"]},
-                     ["employer_pages", "vacancy_pages", "currency_dicts"],
-                     check=_require_valid(employers, rates))
-    vac, emp, new_rates = tables["vacancies"], tables["employers"], tables["exchange_rate"]
-    priced = R.price_vacancies(vac, new_rates)
-    return (priced.join(emp.select("employer_id", "employer_outid", "empl_name"), "employer_id")
+    records, summary = _parsed_vacancies(spark, data_dir)
+    return publish(spark, store_dir, {
+        **loaded, "employers": employers, "exchange_rate": rates.select("cur_code", "cur_rate"),
+        **_vacancy_tables(records, employers, rates, summary)}, check=_require_valid(employers, rates))
+
+
+def rebuild_dataset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild all stored tables from landed responses; return the new vacancies with their employer and income."""
+    tables = rebuilt_tables(spark, data_dir, store_dir)
+    priced = R.price_vacancies(tables["vacancies"], tables["exchange_rate"])
+    return (priced.join(tables["employers"].select("employer_id", "employer_outid", "empl_name"), "employer_id")
             .select("employer_outid", "vac_outid", "vac_name", "empl_name", "sal_currency", "income"))
 
 
+def rebuild_and_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild all stored tables, then give the five reports over exactly the tables just published.
+
+    One row per row of each report: its name (``report``), its number in it, and what it shows. Rebuilt vacancies are
+    keyed in the order of their employer's external id, so that id decides where the rankings' other values tie.
+    """
+    tables = rebuilt_tables(spark, data_dir, store_dir)
+    vacancies, employers, rates = tables["vacancies"], tables["employers"], tables["exchange_rate"]
+    reports = {
+        "company_vacancy_counts": (R.company_vacancy_counts(vacancies, employers), "vacancy_count"),
+        "all_vacancies": (R.all_vacancies(vacancies, employers, rates), "income"),
+        "average_income": (R.average_income(vacancies, rates).withColumn("n", F.lit(1)), "avg_income"),
+        "above_average_vacancies": (R.above_average_vacancies(vacancies, employers, rates), "income"),
+        "keyword_vacancies": (R.keyword_vacancies(vacancies, employers, rates), "income")}
+    shown = [rows.select(F.lit(name).alias("report"), F.col("n").cast("long").alias("n"), *[
+        (F.col(c) if c in rows.columns else F.lit(None).cast("string")).alias(c) for c in ("empl_name", "vac_name", "vac_url")],
+        F.col(value).cast("double").alias("value")) for name, (rows, value) in reports.items()]
+    return reduce(DataFrame.unionByName, shown)
+
+
+@releasing_copies
+def merge_repeated_employers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep one stored employer per external id, point the vacancies of the others to it, and publish both tables together."""
+    employers, vacancies = current_tables(spark, data_dir, store_dir, "employers", "vacancies")
+    kept, moved = L.merge_employers(employers, vacancies)
+    tables = publish(spark, store_dir, {"employers": kept, "vacancies": L.vacancy_table(moved)})
+    known = tables["employers"].select("employer_id", "employer_outid", "empl_name")
+    return tables["vacancies"].select("vac_id", "vac_outid", "employer_id").join(known, "employer_id", "left").select(
+        "vac_id", "vac_outid", "employer_id", "employer_outid", "empl_name")
+
+
 # Employer name terms selected by default: supply, pharma and granite companies.
 DEFAULT_EMPLOYER_TERMS = ["снаб", "фарм", "гранит"]
 
@@ -215,21 +194,13 @@ def reload_employer_selection(spark: SparkSession, data_dir: str, terms: list[st
 def _reload_selected_tables(spark: SparkSession, data_dir: str, terms: list[str],
                             store_dir: str | None) -> dict[str, DataFrame]:
     """Publish employers matching ``terms`` and their vacancies; return the published tables."""
-    employer_pages = read_table(spark, data_dir, "employer_pages")
-    vacancy_pages = read_table(spark, data_dir, "vacancy_pages")
-    rates = read_table(spark, data_dir, "exchange_rate")
-    employers, _ = L.employer_rows(I.employer_records(employer_pages))
-    records, summary = _parsed_vacancies(vacancy_pages)
+    (rates,) = current_tables(spark, data_dir, store_dir, "exchange_rate")
+    employers, _ = L.employer_rows(I.employer_records(read_table(spark, data_dir, "employer_pages")))
+    records, summary = _parsed_vacancies(spark, data_dir)
     with_items = records.select("request_key").distinct()
     chosen = (employers.where(name_matches_any(F.col("empl_name"), terms))
               .withColumn("request_key", F.col("employer_outid").cast("string"))
               .join(with_items, "request_key", "left_semi").drop("request_key"))
     chosen = materialize(chosen, "selected-employers")
-    vac_tables = _vacancy_tables(records, chosen, rates, summary)
-    params = "\x1f".join(sorted(t.lower() for t in terms))
-    tables = publish(spark, data_dir, "reload_employer_selection", store_dir,
-                     {"employers": chosen, "vacancies": vac_tables["vacancies"],
-                      "vacancy_quarantine": vac_tables["vacancy_quarantine"]},
-                     ["employer_pages", "vacancy_pages", "exchange_rate"], params=params,
-                     check=_require_valid(chosen, rates))
-    return tables
+    return publish(spark, store_dir, {"employers": chosen, **_vacancy_tables(records, chosen, rates, summary)},
+                   check=_require_valid(chosen, rates))

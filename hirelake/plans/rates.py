@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import rates as RT
 from hirelake.operators import reports as R
-from hirelake.plans.loads import publish
-from hirelake.session import materialize
+from hirelake.published import current_tables, publish
+from hirelake.session import materialize, releasing_copies
 from hirelake.sources.tables import read_table
 
 
@@ -22,34 +22,31 @@ def exchange_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.exchange_rate_history(read_table(spark, data_dir, "currency_dicts"))
 
 
-def _checked_new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked_new_rates(spark: SparkSession, data_dir: str, vacancies: DataFrame) -> DataFrame:
     new = materialize(RT.ingest_exchange_rates(read_table(spark, data_dir, "currency_dicts"))
                       .select("cur_code", "cur_rate"), "new-rates")
-    RT.check_currencies_known(read_table(spark, data_dir, "vacancies"), new)
+    RT.check_currencies_known(vacancies, new)
     return new
 
 
+@releasing_copies
 def refresh_exchange_rates(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the rate table with the newest snapshot once every used currency is known in it."""
-    new = _checked_new_rates(spark, data_dir)
-    tables = publish(spark, data_dir, "refresh_exchange_rates", store_dir, {"exchange_rate": new},
-                     ["currency_dicts", "vacancies"])
-    return tables["exchange_rate"]
+    (vacancies,) = current_tables(spark, data_dir, store_dir, "vacancies")
+    return publish(spark, store_dir, {"exchange_rate": _checked_new_rates(spark, data_dir, vacancies)})["exchange_rate"]
 
 
+@releasing_copies
 def reprice_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Refresh the rates and recompute every stored vacancy's income with them.
 
-    The new rate table and the repriced incomes are published in one commit.
+    The new rate table and the repriced incomes are published together.
     """
-    new = _checked_new_rates(spark, data_dir)
-    vacancies = read_table(spark, data_dir, "vacancies")
+    (vacancies,) = current_tables(spark, data_dir, store_dir, "vacancies")
+    new = _checked_new_rates(spark, data_dir, vacancies)
     priced = R.price_vacancies(vacancies.select("vac_id", "sal_from", "sal_to", "sal_gross", "sal_currency"), new)
-    tables = publish(spark, data_dir, "reprice_vacancies", store_dir,
-                     {"exchange_rate": new,
-                      "vacancy_income": priced.select("vac_id", "sal_currency", "rate", "income")},
-                     ["currency_dicts", "vacancies"])
-    return tables["vacancy_income"]
+    return publish(spark, store_dir, {
+        "exchange_rate": new, "vacancy_income": priced.select("vac_id", "sal_currency", "rate", "income")})["vacancy_income"]
 
 
 def reprice_and_average(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -11,32 +11,24 @@ from pyspark.sql import functions as F
 from hirelake.functions.income import DEFAULT_TAX, take_home_pay as take_home_expr
 from hirelake.functions.text import DEFAULT_KEYWORDS, contains_terms
 from hirelake.operators import reports as R
-from hirelake.schemas import TABLE_SCHEMAS
-from hirelake.sources.tables import read_table
-from hirelake.store import TableStore
-
-
-def _tables(spark: SparkSession, data_dir: str, store_dir: str | None, *names: str) -> list[DataFrame]:
-    """Tables as last published to the store ``store_dir``; those it lacks, or all without a store, from ``data_dir``."""
-    store = TableStore(spark, store_dir) if store_dir else None
-    return [store.read(n, TABLE_SCHEMAS[n]) if store and store.paths(n) else read_table(spark, data_dir, n) for n in names]
+from hirelake.published import current_tables
 
 
 def net_income(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Take-home pay in roubles for every stored vacancy, with the rate used."""
-    vac, rates = _tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
+    vac, rates = current_tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
     return R.net_income_table(vac, rates)
 
 
 def rank_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every stored vacancy numbered 1..N by income, then external id, then id."""
-    vac, rates = _tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
+    vac, rates = current_tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
     return R.rank_by_income(vac, rates)
 
 
 def join_employers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stored vacancies enriched with their employer's name, external id and page."""
-    vac, emp = _tables(spark, data_dir, store_dir, "vacancies", "employers")
+    vac, emp = current_tables(spark, data_dir, store_dir, "vacancies", "employers")
     return R.join_employers(vac.select("vac_id", "vac_outid", "vac_name", "employer_id", "area_name"),
                             emp).select("vac_id", "vac_outid", "vac_name", "employer_id", "employer_outid",
                                         "empl_name", "empl_url", "area_name")
@@ -44,87 +36,87 @@ def join_employers(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def company_vacancy_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Company names ranked by their number of stored vacancies."""
-    vac, emp = _tables(spark, data_dir, store_dir, "vacancies", "employers")
+    vac, emp = current_tables(spark, data_dir, store_dir, "vacancies", "employers")
     return R.company_vacancy_counts(vac, emp)
 
 
 def all_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Vacancies with an employer, ranked by take-home income."""
-    vac, emp, rates = _tables(spark, data_dir, store_dir, "vacancies", "employers", "exchange_rate")
+    vac, emp, rates = current_tables(spark, data_dir, store_dir, "vacancies", "employers", "exchange_rate")
     return R.all_vacancies(vac, emp, rates)
 
 
 def average_income(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Mean positive take-home income over all stored vacancies (one row)."""
-    vac, rates = _tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
+    vac, rates = current_tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
     return R.average_income(vac, rates)
 
 
 def above_average_vacancies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Vacancies with an employer paying strictly more than the mean positive income."""
-    vac, emp, rates = _tables(spark, data_dir, store_dir, "vacancies", "employers", "exchange_rate")
+    vac, emp, rates = current_tables(spark, data_dir, store_dir, "vacancies", "employers", "exchange_rate")
     return R.above_average_vacancies(vac, emp, rates)
 
 
 def keyword_vacancies(spark: SparkSession, data_dir: str, keywords: str = DEFAULT_KEYWORDS,
                       store_dir: str | None = None) -> DataFrame:
     """Vacancies with an employer whose title or requirements mention a keyword."""
-    vac, emp, rates = _tables(spark, data_dir, store_dir, "vacancies", "employers", "exchange_rate")
+    vac, emp, rates = current_tables(spark, data_dir, store_dir, "vacancies", "employers", "exchange_rate")
     return R.keyword_vacancies(vac, emp, rates, keywords)
 
 
 def filter_keywords(spark: SparkSession, data_dir: str, keywords: str = DEFAULT_KEYWORDS,
                     store_dir: str | None = None) -> DataFrame:
     """Ids of stored vacancies (with or without employer) matching any keyword."""
-    (vac,) = _tables(spark, data_dir, store_dir, "vacancies")
+    (vac,) = current_tables(spark, data_dir, store_dir, "vacancies")
     return R.filter_keywords(vac, keywords)
 
 
 def take_home_pay(spark: SparkSession, data_dir: str, tax: float = DEFAULT_TAX,
                   store_dir: str | None = None) -> DataFrame:
     """Whole-rouble pay after tax from salary bounds alone, zero bounds counting as missing."""
-    (vac,) = _tables(spark, data_dir, store_dir, "vacancies")
+    (vac,) = current_tables(spark, data_dir, store_dir, "vacancies")
     return vac.select("vac_id", take_home_expr(F.col("sal_from"), F.col("sal_to"), tax).alias("take_home"))
 
 
 def filter_terms(spark: SparkSession, data_dir: str, entries: list[str] | None = None,
                  mode: str = "all", store_dir: str | None = None) -> DataFrame:
     """Whether each vacancy's requirements contain the given terms ('*' joins parts)."""
-    (vac,) = _tables(spark, data_dir, store_dir, "vacancies")
+    (vac,) = current_tables(spark, data_dir, store_dir, "vacancies")
     entries = ["Python", "SQL*Git"] if entries is None else entries
     return vac.select("vac_id", contains_terms(F.col("vac_requirements"), entries, mode).alias("matches"))
 
 
 def lookup_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The rate each stored vacancy is priced with: its currency's rate, else 1."""
-    vac, rates = _tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
+    vac, rates = current_tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
     priced = R.price_vacancies(vac.select("vac_id", "sal_from", "sal_to", "sal_gross", "sal_currency"), rates)
     return priced.select("vac_id", "sal_currency", "rate")
 
 
 def filter_positive_income(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stored vacancies with a positive take-home income (unstated salaries drop out)."""
-    vac, rates = _tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
+    vac, rates = current_tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
     return R.net_income_table(vac, rates).where(F.col("income") > 0).select("vac_id", "income")
 
 
 def mean_income(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Mean take-home income over every stored vacancy (NULL for an empty table)."""
-    vac, rates = _tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
+    vac, rates = current_tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
     return R.net_income_table(vac, rates).agg(F.avg("income").alias("mean_income"))
 
 
 def filter_above_mean(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stored vacancies, with or without employer, paid strictly above the mean positive income."""
-    vac, rates = _tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
+    vac, rates = current_tables(spark, data_dir, store_dir, "vacancies", "exchange_rate")
     mean = R.average_income(vac, rates).scalar()
     return R.net_income_table(vac, rates).where(F.col("income") > mean).select("vac_id", "income")
 
 
 def count_by_company(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Number of stored vacancies per company name (namesakes merge), unranked."""
-    vac, emp = _tables(spark, data_dir, store_dir, "vacancies", "employers")
-    return R.company_vacancy_counts(vac, emp).select("empl_name", "vacancy_count")
+    vac, emp = current_tables(spark, data_dir, store_dir, "vacancies", "employers")
+    return R.count_by_company(vac, emp)
 
 
 def sort_by_income(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -31,15 +31,17 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
-def with_document(rows: DataFrame, column: str, schema: T.StructType) -> DataFrame:
+def with_document(rows: DataFrame, column: str, schema: T.StructType, once: bool = True) -> DataFrame:
     """Add ``column``: the JSON document that ``body`` holds, NULL unless it is exactly one.
 
     The parser stops after the first value, so the body is read as the only element of an
-    array; text behind the document, or a second one, then shows.
+    array; text behind the document, or a second one, then shows. With ``once`` the array comes out of a
+    generator, because the optimizer would otherwise repeat the parsing in every column that refers to it;
+    without, a query that needs none of these columns skips the parsing.
     """
     array = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
-    return rows.withColumn("_all", array).withColumn(
-        column, F.when(F.size("_all") == 1, F.col("_all")[0])).drop("_all")
+    parsed = rows.select("*", (F.explode(F.array(array)) if once else array).alias("_all"))
+    return parsed.withColumn(column, F.when(F.size("_all") == 1, F.col("_all")[0])).drop("_all")
 
 
 def _envelope(element: T.DataType) -> T.StructType:
@@ -55,10 +57,10 @@ def parse_pages(landed: DataFrame, item_schema: T.StructType | None = None) -> D
     for rows without typed items is the body parsed again with items as raw
     JSON text, and each element is then parsed on its own.
     """
-    element = item_schema if item_schema is not None else _NO_MEMBERS
-    typed = with_document(landed, "_t", _envelope(element)).withColumn(
+    element, once = (item_schema, True) if item_schema is not None else (_NO_MEMBERS, False)
+    typed = with_document(landed, "_t", _envelope(element), once).withColumn(
         "body", F.when(F.col("_t.items").isNull(), F.col("body")))
-    parsed = with_document(typed, "_r", _envelope(T.StringType()))
+    parsed = with_document(typed, "_r", _envelope(T.StringType()), once)
     items = F.coalesce(F.col("_t.items"),
                        F.transform(F.col("_r.items"), lambda x: F.from_json(x, element, JSON_OPTIONS)))
     usable = F.col("_t.items").isNotNull() | F.col("_r.items").isNotNull()
@@ -74,116 +76,83 @@ def parse_pages(landed: DataFrame, item_schema: T.StructType | None = None) -> D
 META_COLUMNS = ["fetch_id", "request_key", "page", "fetched_at", "usable", "declared_pages", "item_count"]
 
 
-def page_meta(landed: DataFrame) -> DataFrame:
-    """One row per landed row without items: the metadata that page choices need."""
-    return parse_pages(landed).select(*META_COLUMNS)
-
-
-def landed_rows(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Everything later jobs need from one parse of the bodies.
-
-    One row per item of a usable response (``pos`` from 0, typed ``rec``), and
-    one row with ``pos`` NULL for a response without items, usable or not.
-    Every row carries its response's metadata, so page audits and current
-    items can both be derived from a single materialized parse.
-    """
-    return (parse_pages(landed, item_schema)
-            .select(*META_COLUMNS, F.posexplode_outer("items").alias("pos", "rec")))
-
-
-def meta_of(rows: DataFrame) -> DataFrame:
-    """Response metadata from ``landed_rows``: one row per landed response (copies not removed)."""
-    return rows.where(F.col("pos").isNull() | (F.col("pos") == 0)).select(*META_COLUMNS)
-
-
-def usable_rows_of(rows: DataFrame) -> DataFrame:
-    """Item and marker rows of usable responses from ``landed_rows``."""
-    return rows.where(F.col("usable")).select("fetch_id", "request_key", "page", "fetched_at", "pos", "rec")
+def page_meta(responses: DataFrame) -> DataFrame:
+    """The metadata of parsed responses that page choices need, copies removed."""
+    return responses.select(*META_COLUMNS).dropDuplicates(["fetch_id"])
 
 
 def _newest() -> Column:
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
-def page_stats(landed: DataFrame) -> DataFrame:
-    """Per landed (request_key, page): response counts and the current response."""
-    return stats_of_meta(page_meta(landed))
-
-
-def stats_of_meta(meta: DataFrame) -> DataFrame:
-    """Per (request_key, page) from response metadata.
+def page_stats(responses: DataFrame) -> DataFrame:
+    """Per landed (request_key, page): response counts and the current response, from ``parse_pages``.
 
     Copies are removed per fetch_id first, combined map-side; the grouping key
     is the page, and every aggregate is partial, so no single key can dominate
     a task.
     """
-    meta = meta.dropDuplicates(["fetch_id"])
-    newest_usable = F.when(F.col("usable"), _newest())
     current = F.struct("fetch_id", "fetched_at", "item_count", "declared_pages")
-    return (meta.groupBy(*PAGE_KEYS).agg(
+    return (page_meta(responses).groupBy(*PAGE_KEYS).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(~F.col("usable")).alias("unusable"),
         F.bool_or(F.col("usable")).alias("has_usable"),
-        F.max_by(current, newest_usable).alias("current")))
+        F.max_by(current, F.when(F.col("usable"), _newest())).alias("current")))
 
 
 def current_responses(landed: DataFrame) -> DataFrame:
     """The current response of every page that has a usable one."""
-    return (page_stats(landed).where(F.col("has_usable"))
+    return (page_stats(parse_pages(landed)).where(F.col("has_usable"))
             .select(*PAGE_KEYS, "current.fetch_id", "current.fetched_at",
                     F.col("current.item_count").cast("int").alias("item_count"),
                     F.col("current.declared_pages").cast("int").alias("declared_pages")))
 
 
-def raw_items(landed: DataFrame) -> DataFrame:
-    """One row per element of every usable landed row, the element kept as JSON text.
+def current_items(responses: DataFrame) -> DataFrame:
+    """Typed items (``rec``) of the current response of every page, from ``parse_pages``.
 
-    ``pos`` counts from 0. Copies of a response are not removed here.
+    The newest response of a page is a partial aggregate over whole responses: copies and older ones
+    are dropped where they lie, so one row a page and task is shuffled, however often a page
+    was fetched. An empty newer response makes an older one non-current.
     """
-    return (with_document(landed, "_r", _envelope(T.StringType())).where(F.col("_r.items").isNotNull())
-            .select("fetch_id", "request_key", "page", "fetched_at",
-                    F.posexplode("_r.items").alias("pos", "item")))
+    newest = responses.where("usable").groupBy(*PAGE_KEYS).agg(
+        F.max_by(F.struct("fetch_id", "fetched_at", "items"), _newest()).alias("_cur"))
+    return newest.select("_cur.fetch_id", *PAGE_KEYS, "_cur.fetched_at", F.posexplode("_cur.items").alias("pos", "rec"))
 
 
-def typed_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """One row per element of every usable landed row, parsed into the struct ``rec``."""
-    return (parse_pages(landed, item_schema).where(F.col("usable"))
-            .select("fetch_id", "request_key", "page", "fetched_at",
-                    F.posexplode("items").alias("pos", "rec")))
+def usable_items(responses: DataFrame) -> DataFrame:
+    """Typed items (``rec``) of every usable response, copies and retries included, from ``parse_pages``."""
+    return responses.where("usable").select("fetch_id", *PAGE_KEYS, "fetched_at", F.posexplode("items").alias("pos", "rec"))
 
 
-def usable_item_rows(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Typed items of every usable landed row; an empty response gives one marker row (``pos`` NULL).
+def without_copies(landed: DataFrame) -> DataFrame:
+    """One row for each ``fetch_id``. Only the few responses that landed more than once are shuffled."""
+    repeated = landed.groupBy("fetch_id").agg(F.count("*").alias("n")).where("n > 1").select("fetch_id")
+    return landed.join(repeated, "fetch_id", "left_anti").unionByName(
+        landed.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
 
-    Markers let an empty response take part in choosing the current response,
-    because an empty newer response makes an older one non-current.
-    """
-    parsed = parse_pages(landed, item_schema).where(F.col("usable"))
-    return parsed.select("fetch_id", "request_key", "page", "fetched_at",
-                         F.posexplode_outer("items").alias("pos", "rec"))
 
+# Everything in front of a number: other characters, and strings as a whole. Possessive, so that it never goes back.
+_BEFORE_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+_NUMBER = r"(-?[0-9][0-9.eE+-]*+)"
+# Marks a string that was a number; it begins with a control character, which JSON text must escape.
+_MARK = "\u0001number:"
+_MARK_IN_JSON = r"\\u0001number:"
 
-def newest_per_page(rows: DataFrame, keep_markers: bool = False) -> DataFrame:
-    """Rows of the newest response per page among item and marker rows, copies removed.
 
-    Copies are dropped first, combined map-side, so a response landed many
-    times costs one row per task before the shuffle. The newest response of
-    each page comes from a partial aggregate (one row per page), and a semi
-    join on page and fetch_id keeps its rows; hashing on fetch_id as well
-    spreads a page with very many retries over many tasks.
-    """
-    unique = rows.dropDuplicates(["request_key", "page", "fetch_id", "pos"])
-    chosen = (unique.groupBy(*PAGE_KEYS).agg(F.max(_newest()).alias("_cur"))
-              .select(*PAGE_KEYS, F.col("_cur.fetch_id").alias("fetch_id")))
-    current = unique.join(chosen, [*PAGE_KEYS, "fetch_id"], "left_semi")
-    if not keep_markers:
-        current = current.where(F.col("pos").isNotNull())
-    return current
+def raw_items(landed: DataFrame) -> DataFrame:
+    """One row for each element of every usable response, with its JSON text (``item``), in which numbers are marked strings.
 
+    Parsers give numbers back in a form of their own, so they travel as strings; ``as_written`` turns
+    the values taken from an item, or the whole item, into the text that the body had.
+    """
+    body = F.regexp_replace("body", _BEFORE_NUMBER + _NUMBER, f'$1"{_MARK_IN_JSON}$2"')
+    return (with_document(without_copies(landed).withColumn("body", body), "_r", _envelope(T.StringType()))
+            .where(F.col("_r.items").isNotNull())
+            .select("fetch_id", *PAGE_KEYS, "fetched_at", F.posexplode("_r.items").alias("pos", "item")))
 
-def current_items(landed: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Typed items of the current response of every page, copies removed.
 
-    Items are parsed before the shuffle, so only typed members move.
-    """
-    return newest_per_page(usable_item_rows(landed, item_schema))
+def as_written(value: Column) -> Column:
+    """Text of a value from ``raw_items``: numbers as in the body, alone or inside JSON text."""
+    inside = F.regexp_replace(value, rf'"{_MARK_IN_JSON}([^"]*)"', "$1")
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))).otherwise(inside)

@@ -1,216 +1,79 @@
 """Streaming loads of landed page responses.
 
-Responses arrive as Parquet files in a landing folder and are read with an
-explicit schema. Each micro-batch is merged, in ``foreachBatch``, into tables
-of the store that are split into buckets by a hash of the request key, and
-only the buckets the batch touches are rewritten (copy-on-write):
-
-* ``page_state``: the items of the newest response of every page. A late
-  response never replaces a newer one; a row that arrives twice changes
-  nothing.
-* ``candidates``: per bucket, what the load keeps from those items (for
-  vacancies, the latest good record per employer and vacancy id, plus the
-  quarantined records). Vacancies of one employer come from one request key,
-  so these groups never cross buckets.
-
-A final step over the narrow candidate rows applies the rules that span
-buckets (a vacancy URL held by two employers, the newest record of an employer
-found by several searches) and assigns keys: rows already loaded keep their
-key, new rows continue after the largest. Once the landing folder is consumed
-the tables equal the batch load, apart from key values.
-
-Every micro-batch publishes with one commit whose key is the batch id; a batch
-replayed after a restart finds its commit and does nothing, while Spark's
-checkpoint resumes the stream without loss.
+Responses arrive as Parquet files in a landing folder. The stream parses each body once and appends
+what it holds to a folder of parsed responses; its progress and the commits of that folder are Structured
+Streaming's own, so a stop loses and repeats nothing. When all that has landed is parsed, the tables are derived
+from the parsed responses by the same steps as a batch load. So late responses never replace newer
+ones, and the result equals a batch load. Rows that were published before keep their keys, and new
+rows continue after the largest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.operators import ingest as I
 from hirelake.operators import loads as L
-from hirelake.operators import quality as Q
 from hirelake.operators.numbering import number_rows
-from hirelake.schemas import EMPLOYER_ITEM, EMPLOYERS, LANDED_PAGES, VACANCY_ITEM
-from hirelake.session import materialize
-from hirelake.sources.landed import newest_per_page, usable_item_rows
-from hirelake.store import TableStore
-
-STATE_TABLE = "page_state"
-CANDIDATES_TABLE = "candidates"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(request_key, buckets: int):
-    return F.pmod(F.xxhash64(request_key), F.lit(buckets)).cast("int")
-
+from hirelake.published import publish, published_folders
+from hirelake.schemas import EMPLOYER_ITEM, LANDED_PAGES, VACANCY_ITEM
+from hirelake.session import materialize, releasing_copies
+from hirelake.sources.landed import current_items, parse_pages
 
-def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    """Stream the Parquet files of a landing path, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
 
+def parse_landed(spark: SparkSession, landing: str, schema: T.StructType, parse: Callable[[DataFrame], DataFrame],
+                 parsed: str, progress: str, files_per_trigger: int) -> DataFrame:
+    """Append ``parse`` of every new file in ``landing`` to the folder ``parsed``; return all that it holds.
 
-class BucketedPageSink:
-    """``foreachBatch`` target: merge a batch into the bucketed page state and derive the loaded tables.
-
-    ``to_candidates`` maps the current items of some buckets to candidate rows
-    (it must keep ``bucket``); ``finish`` maps all candidates and the previous
-    published tables to the tables to publish.
+    ``progress`` is the stream's checkpoint folder. ``parse`` must work row by row.
     """
-
-    def __init__(self, store: TableStore, name: str, item_schema: T.StructType,
-                 to_candidates: Callable[[DataFrame], DataFrame],
-                 finish: Callable[[DataFrame, dict[str, DataFrame | None]], dict[str, DataFrame]],
-                 buckets: int = DEFAULT_BUCKETS):
-        self.store = store
-        self.name = name
-        self.item_schema = item_schema
-        self.to_candidates = to_candidates
-        self.finish = finish
-        self.buckets = buckets
-
-    def _read_buckets(self, table: str, chosen: list[int], schema: T.StructType) -> DataFrame | None:
-        paths = [p for b, p in self.store.bucket_paths(table).items() if b in chosen]
-        if not paths:
-            return None
-        return self.store.spark.read.schema(schema).parquet(*paths)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key = f"{self.name}-batch-{batch_id:012d}"
-        self.store.refresh()
-        if self.store.is_committed(key):
-            return
-        spark = batch.sparkSession
-        rows = materialize(usable_item_rows(batch, self.item_schema)
-                           .withColumn("bucket", bucket_of(F.col("request_key"), self.buckets)), "stream-batch")
-        # At most one value per bucket, so the list is bounded by the bucket count.
-        touched = [int(r["bucket"]) for r in rows.select("bucket").distinct().collect()]
-        if not touched and self.store.paths(STATE_TABLE) is not None:
-            return  # the first batch publishes its tables even when they are empty
-        state_schema = T.StructType([f for f in rows.schema.fields if f.name != "bucket"])
-        old = self._read_buckets(STATE_TABLE, touched, state_schema)
-        if old is not None:
-            rows = rows.unionByName(old.withColumn("bucket", bucket_of(F.col("request_key"), self.buckets)))
-        state = newest_per_page(rows, keep_markers=True)
-        state_paths = {**self.store.bucket_paths(STATE_TABLE)}
-        for b in touched:
-            state_paths.pop(b, None)
-        state_paths.update(self.store.write_buckets(state, STATE_TABLE, key))
-        written = [state_paths[b] for b in touched if b in state_paths]
-        current = (spark.read.schema(state_schema).parquet(*written) if written
-                   else spark.createDataFrame([], state_schema)).withColumn(
-            "bucket", bucket_of(F.col("request_key"), self.buckets))
-        candidates = self.to_candidates(current.where(F.col("pos").isNotNull()))
-        cand_paths = {**self.store.bucket_paths(CANDIDATES_TABLE)}
-        for b in touched:
-            cand_paths.pop(b, None)
-        cand_paths.update(self.store.write_buckets(candidates, CANDIDATES_TABLE, key))
-        cand_schema = T.StructType([f for f in candidates.schema.fields if f.name != "bucket"])
-        all_candidates = (spark.read.schema(cand_schema).parquet(*cand_paths.values()) if cand_paths
-                          else spark.createDataFrame([], cand_schema))
-        previous = {}
-        for name in ("vacancies", "employers"):
-            paths = self.store.paths(name)
-            previous[name] = None if not paths else spark.read.parquet(*paths)
-        tables = self.finish(all_candidates, previous)
-        paths = {name: [self.store.write(df, name, key)] for name, df in tables.items()}
-        self.store.commit(key, {STATE_TABLE: sorted(state_paths.values()),
-                                CANDIDATES_TABLE: sorted(cand_paths.values()), **paths})
-
-
-def _keep_or_continue(rows: DataFrame, previous: DataFrame | None, keys: list[str], key_col: str) -> DataFrame:
-    """Reuse the key of rows published before; give new rows keys after the largest published key."""
-    if previous is None:
-        return number_rows(rows, [F.col(k).asc() for k in keys], column=key_col)
-    old = previous.select(*keys, key_col)
-    kept = rows.join(old, keys, "inner")
-    new = rows.join(old, keys, "left_anti")
-    top = previous.agg(F.coalesce(F.max(key_col), F.lit(0)).alias("m")).scalar()
-    numbered = number_rows(new, [F.col(k).asc() for k in keys], column="_k")
-    fresh = numbered.withColumn(key_col, (F.col("_k") + top).cast("long")).drop("_k")
-    return kept.unionByName(fresh)
-
-
-def vacancy_page_sink(store: TableStore, employers: DataFrame, rates: DataFrame,
-                      buckets: int = DEFAULT_BUCKETS) -> BucketedPageSink:
-    carried = ["fetched_at", "fetch_id", "pos", "request_key", "page", *L.RECORD_FIELDS]
-
-    def to_candidates(items: DataFrame) -> DataFrame:
-        checked = Q.quarantine(I.vacancy_fields(items, keep=["bucket"]), employers, rates)
-        bad = (checked.where(~F.col("good"))
-               .select("bucket", F.lit(None).cast("long").alias("employer_id"), *carried, "reasons"))
-        good = I.attach_records(checked.where(F.col("good")).drop("good", "reasons"), employers)
-        latest = L.latest_per(good, ["bucket", "employer_id", "vac_outid"], carried)
-        return (latest.withColumn("reasons", F.lit(None).cast("array<string>"))
-                .select("bucket", "employer_id", *carried, "reasons").unionByName(bad))
-
-    def finish(candidates: DataFrame, previous: dict) -> dict[str, DataFrame]:
-        # The candidates are read from the bucket files just written, a stable
-        # copy that every consumer below sees identically.
-        loaded = candidates.where(F.col("reasons").isNull()).drop("reasons")
-        shared = (loaded.where(F.col("vac_url").isNotNull()).groupBy("vac_url")
-                  .agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1).select("vac_url"))
-        duplicates = (loaded.join(shared, "vac_url", "left_semi")
-                      .withColumn("reasons", F.array(F.lit("duplicate_url"))))
-        keep = loaded.join(shared, "vac_url", "left_anti")
-        keyed = _keep_or_continue(keep, previous.get("vacancies"), ["employer_id", "vac_outid"], "vac_id")
-        quarantined = (candidates.where(F.col("reasons").isNotNull()).select(*L.QUARANTINE_COLUMNS)
-                       .unionByName(duplicates.select(*L.QUARANTINE_COLUMNS)))
-        return {"vacancies": L.vacancy_table(keyed), "vacancy_quarantine": quarantined}
-
-    return BucketedPageSink(store, "stream_vacancy_pages", VACANCY_ITEM, to_candidates, finish, buckets)
-
-
-def employer_page_sink(store: TableStore, buckets: int = DEFAULT_BUCKETS) -> BucketedPageSink:
-    def to_candidates(items: DataFrame) -> DataFrame:
-        records = I.employer_fields(items, keep=["bucket"])
-        return (L.latest_per(records, ["bucket", "employer_outid"],
-                             ["fetched_at", "fetch_id", "pos", "request_key", "page", "empl_name", "empl_url"]))
-
-    def finish(candidates: DataFrame, previous: dict) -> dict[str, DataFrame]:
-        with_id = candidates.where(F.col("employer_outid").isNotNull())
-        latest = L.latest_per(with_id, ["employer_outid"], ["fetched_at", "fetch_id", "pos", "empl_name", "empl_url"])
-        keyed = _keep_or_continue(latest.select("employer_outid", "empl_name", "empl_url"),
-                                  previous.get("employers"), ["employer_outid"], "employer_id")
-        quarantined = (candidates.where(F.col("employer_outid").isNull())
-                       .select("fetch_id", "request_key", "page", "pos", "empl_name", "empl_url",
-                               F.array(F.lit("employer_outid_not_whole_number")).alias("reasons")))
-        return {"employers": keyed.select("employer_id", "employer_outid", "empl_name", "empl_url"),
-                "employer_quarantine": quarantined}
-
-    return BucketedPageSink(store, "stream_employer_pages", EMPLOYER_ITEM, to_candidates, finish, buckets)
-
-
-def _run(spark: SparkSession, landing: str, sink: BucketedPageSink, checkpoint_location: str,
-         files_per_trigger: int, query_name: str) -> None:
-    query = (read_landing(spark, landing, LANDED_PAGES, files_per_trigger).writeStream
-             .queryName(query_name)
-             .foreachBatch(sink)
-             .option("checkpointLocation", checkpoint_location)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-
-
-def stream_vacancy_pages(spark: SparkSession, landing: str, employers: DataFrame, rates: DataFrame,
-                         store: TableStore, checkpoint_location: str, files_per_trigger: int = 1) -> DataFrame:
-    """Consume every vacancy response available in ``landing``; return the loaded vacancies."""
-    _run(spark, landing, vacancy_page_sink(store, employers, rates), checkpoint_location, files_per_trigger,
-         "stream_vacancy_pages")
-    store.refresh()
-    return store.read("vacancies", T.StructType(L.vacancy_table_schema()))
-
-
-def stream_employer_pages(spark: SparkSession, landing: str, store: TableStore, checkpoint_location: str,
-                          files_per_trigger: int = 1) -> DataFrame:
-    """Consume every employer response available in ``landing``; return the loaded employers."""
-    _run(spark, landing, employer_page_sink(store), checkpoint_location, files_per_trigger,
-         "stream_employer_pages")
-    store.refresh()
-    return store.read("employers", EMPLOYERS)
+    arriving = parse(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
+    arriving.writeStream.format("parquet").option("path", parsed).option("checkpointLocation", progress).trigger(
+        availableNow=True).start().awaitTermination()
+    try:
+        return spark.read.schema(arriving.schema).parquet(parsed)
+    except AnalysisException:  # nothing has landed yet
+        return spark.createDataFrame([], arriving.schema)
+
+
+def with_lasting_keys(spark: SparkSession, store_dir: str, table: str, rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Give each row in ``column`` the key that its ``keys`` have in the published table, or the next free one."""
+    folders = published_folders(spark, store_dir, table)
+    order = [F.col(k).asc() for k in keys]
+    if not folders:
+        return number_rows(rows, order, column=column)
+    published = spark.read.parquet(*folders)
+    known = materialize(rows.join(published.groupBy(*keys).agg(F.min(column).alias(column)), keys, "left"), "keyed-rows")
+    top = published.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
+    fresh = number_rows(known.where(F.col(column).isNull()).drop(column), order, column=column)
+    return known.where(F.col(column).isNotNull()).unionByName(fresh.withColumn(column, F.col(column) + top))
+
+
+@releasing_copies
+def stream_vacancy_pages(spark: SparkSession, landing: str, employers: DataFrame, rates: DataFrame, store_dir: str,
+                         files_per_trigger: int = 1) -> DataFrame:
+    """Take in every vacancy response that landed since the last run; return the loaded vacancies, as published."""
+    responses = parse_landed(spark, landing, LANDED_PAGES, lambda rows: parse_pages(rows, VACANCY_ITEM),
+                             f"{store_dir}/parsed/vacancy_pages", f"{store_dir}/progress/vacancy_pages", files_per_trigger)
+    records = materialize(I.vacancy_fields(current_items(responses)), "crawl-records")
+    loadable, quarantined = L.split_loadable(records, employers, rates)
+    keyed = with_lasting_keys(spark, store_dir, "vacancies", loadable, ["employer_id", "vac_outid"], "vac_id")
+    return publish(spark, store_dir, {"vacancies": L.vacancy_table(keyed), "vacancy_quarantine": quarantined,
+                                      "load_summary": I.summary_of(responses)}, label="stream")["vacancies"]
+
+
+@releasing_copies
+def stream_employer_pages(spark: SparkSession, landing: str, store_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Take in every employer response that landed since the last run; return the loaded employers, as published."""
+    responses = parse_landed(spark, landing, LANDED_PAGES, lambda rows: parse_pages(rows, EMPLOYER_ITEM),
+                             f"{store_dir}/parsed/employer_pages", f"{store_dir}/progress/employer_pages", files_per_trigger)
+    latest, quarantined = L.latest_employers(I.employer_fields(current_items(responses)))
+    keyed = with_lasting_keys(spark, store_dir, "employers", latest, ["employer_outid"], "employer_id")
+    return publish(spark, store_dir, {
+        "employers": keyed.select("employer_id", "employer_outid", "empl_name", "empl_url"),
+        "employer_quarantine": quarantined}, label="stream")["employers"]

@@ -1,72 +1,21 @@
 """Streaming refresh of the rate table from currency dictionary responses.
 
-The state is the newest usable snapshot seen so far, kept as a table of the
-store with its response's fetch time and id. Each micro-batch offers its own
-newest usable response; the newer of the two, by ``fetched_at`` then
-``fetch_id``, becomes the rate table, so late or repeated responses never
-replace a newer one. An empty snapshot keeps one marker row without a code.
+The stream appends each response's parsed entries to a folder. The rate table then comes from the newest usable
+response by fetch time, so late or repeated responses never replace a newer one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hirelake.operators.rates import usable_dictionaries
+from hirelake.operators.rates import newest_rates, parse_dictionaries
+from hirelake.published import publish
 from hirelake.schemas import CURRENCY_DICTS
-from hirelake.store import TableStore
+from hirelake.streaming.pages import parse_landed
 
-STATE_TABLE = "rate_snapshot"
 
-SNAPSHOT = T.StructType([
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("cur_code", T.StringType()),
-    T.StructField("cur_rate", T.DoubleType()),
-])
-
-
-def snapshot_rows(usable: DataFrame) -> DataFrame:
-    """Last listed rate per code of each response, with a marker row for an empty response."""
-    entries = usable.select("fetch_id", "fetched_at", F.posexplode_outer("currency").alias("pos", "e"))
-    valid = entries.where(F.col("e.code").isNotNull() | F.col("pos").isNull())
-    last = F.max_by(F.struct(F.col("e.rate").alias("rate")), F.col("pos"))
-    return (valid.groupBy("fetch_id", "fetched_at", F.col("e.code").alias("cur_code"))
-            .agg(last.alias("_l")).select("fetch_id", "fetched_at", "cur_code", F.col("_l.rate").alias("cur_rate")))
-
-
-class RateSnapshotSink:
-    def __init__(self, store: TableStore, name: str = "stream_exchange_rates"):
-        self.store = store
-        self.name = name
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key = f"{self.name}-batch-{batch_id:012d}"
-        self.store.refresh()
-        if self.store.is_committed(key):
-            return
-        usable = usable_dictionaries(batch)
-        newest = usable.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m")).select("m.fetch_id")
-        # One row by construction, so the broadcast is bounded.
-        offered = snapshot_rows(usable.join(F.broadcast(newest), "fetch_id", "left_semi"))
-        if self.store.paths(STATE_TABLE) is not None:
-            offered = offered.unionByName(self.store.read(STATE_TABLE, SNAPSHOT))
-        best = offered.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m")).select("m.fetch_id")
-        state = (offered.join(F.broadcast(best), "fetch_id", "left_semi")
-                 .dropDuplicates(["fetch_id", "cur_code"]))
-        path = self.store.write(state, STATE_TABLE, key)
-        self.store.commit(key, {STATE_TABLE: [path]})
-
-
-def stream_exchange_rates(spark: SparkSession, landing: str, store: TableStore, checkpoint_location: str,
-                          files_per_trigger: int = 1) -> DataFrame:
-    """Consume every dictionary response available in ``landing``; return the current rate table."""
-    query = (spark.readStream.schema(CURRENCY_DICTS).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(landing).writeStream.queryName("stream_exchange_rates")
-             .foreachBatch(RateSnapshotSink(store))
-             .option("checkpointLocation", checkpoint_location)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return (store.read(STATE_TABLE, SNAPSHOT).where(F.col("cur_code").isNotNull())
-            .select("cur_code", "cur_rate", "fetch_id"))
+def stream_exchange_rates(spark: SparkSession, landing: str, store_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Take in every dictionary response that landed since the last run; return the current rate table, as published."""
+    responses = parse_landed(spark, landing, CURRENCY_DICTS, parse_dictionaries, f"{store_dir}/parsed/currency_dicts",
+                             f"{store_dir}/progress/currency_dicts", files_per_trigger)
+    return publish(spark, store_dir, {"exchange_rate": newest_rates(responses)}, label="stream")["exchange_rate"]

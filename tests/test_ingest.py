@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import json
+
 import pytest
 
+from hirelake.operators import ingest as I
 from hirelake.plans import ingest as P
+from hirelake.schemas import TABLE_SCHEMAS
 from tests import brute
 from tests.conftest import data_dir
 
@@ -88,3 +93,22 @@ def test_scan_items_round_trip(spark):
     want = {(r["fetch_id"], pos): it for r in brute.responses(d, "vacancy_pages") if r["usable"]
             for pos, it in enumerate(r["json"]["items"])}
     assert got == want
+
+
+def test_numbers_keep_their_written_form(spark):
+    # Made-up bodies with numbers in unusual forms, next to texts that look like numbers.
+    body = r'{"items":[{"id": 1.50, "name":"a \"2.50\" \\", "salary":{"from":1e5,"to":-0.0,"x":[1.10,"2.20",true,null]},"b":true},' \
+           r'{"id":"007","salary":12,"snippet":{"requirement":null}}, 5],"pages":1e0}'
+    again = '{"items": [{"id": 1, "id": 2.0}]}'
+    at = datetime.datetime(2026, 1, 1)
+    pages = spark.createDataFrame([(1, "k", 0, at, 200, body), (1, "k", 0, at, 200, body), (2, "k", 1, at, 200, again),
+                                   (3, "k", 2, at, 200, body + " trailing")], TABLE_SCHEMAS["vacancy_pages"])
+    items = {(r.fetch_id, r.pos): (r.item_id, r.item) for r in I.scan_json_pages(pages).collect()}
+    assert {k: v[0] for k, v in items.items()} == {(1, 0): "1.50", (1, 1): "007", (1, 2): None, (2, 0): "2.0"}
+    assert json.loads(items[1, 0][1]) == json.loads(body)["items"][0] and "1e5" in items[1, 0][1] and items[1, 2][1] == "5"
+    paths = ["id", "name", "salary", "salary|from", "salary|to", "salary|x", "b", "snippet|requirement", "SALARY", "salary|from|a|b"]
+    got = {(r.fetch_id, r.pos, r.path): r.value for r in I.project_paths(pages, paths).collect()}
+    assert len(got) == 4 * len(paths)
+    assert [got[1, 0, p] for p in paths if p != "salary"] == ["1.50", 'a "2.50" \\', "1e5", "-0.0", '[1.10,"2.20",true,null]', "true", *[None] * 3]
+    assert json.loads(got[1, 0, "salary"])["from"] == 1e5 and got[1, 1, "salary"] == "12" and got[1, 1, "id"] == "007"
+    assert got[2, 0, "id"] == "2.0" and not any(v for (f, i, _), v in got.items() if (f, i) == (1, 2))

@@ -56,6 +56,13 @@ def test_validation_finds_injected_faults(spark):
     assert len(checks) >= 11
 
 
+def test_every_offending_row_is_listed(spark):
+    rows = [_vacancy(1, vac_url=None)] * 3 + [_vacancy(2)]
+    got = Q.validate_stored_tables(spark.createDataFrame([(1, 1, "a", None)], EMPLOYERS), spark.createDataFrame(rows, VACANCIES),
+                                   spark.createDataFrame([("RUR", 1.0)], EXCHANGE_RATE))
+    assert [tuple(r) for r in got.collect()] == [("vacancies", "pk", "vac_id", "1")] * 3
+
+
 def test_assign_keys_continue_after_largest(spark):
     d = data_dir("sf0.01")
     top = int(brute.load(d, "vacancies")["vac_id"].max())
@@ -67,16 +74,11 @@ def test_assign_keys_continue_after_largest(spark):
 
 def _brute_changes(d):
     """Change kind and employer of every vacancy id, computed row by row in Python."""
-    def order(r):
-        # Employers that share an external id share the record; the smallest employer_id counts.
-        known = not pd.isna(r["employer_id"])
-        return r["fetched_at"], r["fetch_id"], r["pos"], known, -r["employer_id"] if known else 0
-
-    latest = {}
+    latest = {}  # the rows of each id's latest record, one for each employer that shares its external id
     for r in brute.attach(d):
-        k = r["vac_outid"]
-        if k is not None and (k not in latest or order(r) > order(latest[k])):
-            latest[k] = r
+        k, at = r["vac_outid"], (r["fetched_at"], r["fetch_id"], r["pos"])
+        if k is not None and (k not in latest or at >= latest[k][0]):
+            latest[k] = (at, [*(latest[k][1] if k in latest and latest[k][0] == at else []), r])
     stored = {}
     for r in brute.load(d, "vacancies").to_dict("records"):
         stored.setdefault(r["vac_outid"], []).append(r)
@@ -92,12 +94,12 @@ def _brute_changes(d):
     want = {}
     for k in set(latest) | set(stored):
         if k not in stored:
-            want[k] = ("new", latest[k]["employer_id"])
+            want[k] = ("new", min(r["employer_id"] for r in latest[k][1]))
         elif k not in latest:
             want[k] = ("closed", stored_employer(stored[k]))
         else:
-            kind = "same" if any(same(latest[k], s) for s in stored[k]) else "changed"
-            want[k] = (kind, latest[k]["employer_id"])
+            equal = [r for r in latest[k][1] if any(same(r, s) for s in stored[k])]
+            want[k] = ("same" if equal else "changed", min(r["employer_id"] for r in equal or latest[k][1]))
     return want
 
 

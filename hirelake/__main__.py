@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from hirelake.plans import crawl, employers, ingest, loads, market, rates, reports, text
+from hirelake.plans import crawl, employers, ingest, loads, market, pay, rates, reports, text
 
-_MODULES = [reports, ingest, crawl, employers, rates, loads, text, market]
+_MODULES = [reports, ingest, crawl, employers, rates, loads, text, market, pay]
 
 
 def available_jobs() -> dict:
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder holding the <table>.parquet datasets")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's own)")
-    parser.add_argument("--store", default=None, help="versioned store folder that load jobs publish to and reports read")
+    parser.add_argument("--store", default=None, help="folder that load jobs publish tables to and other jobs read them from")
     parser.add_argument("--checkpoints", default=None, help="shared checkpoint folder (spark.checkpoint.dir)")
     parser.add_argument("--out", default=None, help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")

@@ -17,6 +17,17 @@ def lower_text(text: Column) -> Column:
     return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
 
 
+def normal_name(text: Column) -> Column:
+    """``text`` in lower case, with every run of white space (no-break space included) as one space, trimmed."""
+    return F.trim(F.regexp_replace(lower_text(text), r"(?U)\s+", " "))
+
+
+def words_of(text: Column) -> Column:
+    """The words of ``text`` in lower case: runs of letters, marks, digits, '+', '#' and '-' that hold a letter."""
+    runs = F.regexp_extract_all(lower_text(text), F.lit(r"[\p{L}\p{M}\p{Nd}+#-]+"), F.lit(0))
+    return F.filter(runs, lambda word: word.rlike(r"\p{L}"))
+
+
 def keyword_terms(keywords: str) -> list[str]:
     """Lower-case the whole query and split it on '+', keeping spaces and empty terms."""
     return keywords.replace("Σ", "σ").lower().split("+")

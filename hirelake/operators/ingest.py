@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,10 +101,11 @@ def vacancy_records(landed: DataFrame) -> DataFrame:
     return vacancy_fields(current_items(parse_pages(landed, VACANCY_ITEM)))
 
 
-def vacancy_fields(items: DataFrame) -> DataFrame:
-    """Map typed vacancy items (``rec``) to record columns."""
+def vacancy_fields(items: DataFrame, *more: Column) -> DataFrame:
+    """Map typed vacancy items (``rec``) to record columns, and ``more`` columns taken from them."""
     r = F.col("rec")
     return items.select(
+        *more,
         "fetch_id", "request_key", "page", F.col("pos").cast("int").alias("pos"), "fetched_at",
         whole_number(r["id"]).alias("vac_outid"),
         r["name"].alias("vac_name"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import quality as Q
+from hirelake.operators.numbering import number_rows
 from hirelake.plans.loads import DEFAULT_EMPLOYER_TERMS, name_matches_any
 from hirelake.published import current_tables, publish
 
@@ -41,6 +42,19 @@ def repeated_employer_outids(spark: SparkSession, data_dir: str, store_dir: str
         .where(F.col("employer_outid").isNotNull()))
 
 
+def employer_directory(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """All stored employers numbered in Russian alphabetical order, with their page and number of vacancies.
+
+    Names follow the Unicode collation for Russian, then employer_id; employers without a name come last. Vacancies are
+    counted before the join, so a dominant employer is one row there.
+    """
+    employers, vacancies = current_tables(spark, data_dir, store_dir, "employers", "vacancies")
+    counts = vacancies.where("employer_id IS NOT NULL").groupBy("employer_id").agg(F.count("*").alias("vacancies"))
+    listed = employers.join(counts, "employer_id", "left").withColumn("vacancies", F.coalesce("vacancies", F.lit(0)))
+    order = [F.collate("empl_name", "ru").asc_nulls_last(), F.col("employer_id").asc()]
+    return number_rows(listed, order).select("employer_id", "n", "empl_name", "empl_url", "vacancies")
+
+
 def validate_stored_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                            fail: bool = True) -> DataFrame:
     """Check the stored tables against every declared rule.

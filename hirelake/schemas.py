@@ -87,6 +87,9 @@ VACANCY_ITEM = T.StructType([
     T.StructField("snippet", T.StructType([T.StructField("requirement", T.StringType())])),
 ])
 
+# The same with the time of publication, which no stored table keeps.
+PUBLISHED_VACANCY_ITEM = T.StructType([*VACANCY_ITEM.fields, T.StructField("published_at", T.StringType())])
+
 EMPLOYER_ITEM = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

@@ -3,12 +3,10 @@
 A line that many different documents of one host carry is boilerplate. Lines are
 normalised (case, white space and digits don't count) and hashed, documents are
 counted per host and line, and lines above the limit are removed. A document
-left with too little of its text is rejected.
+left with too little of its text is rejected. Documents with equal texts count as one.
 
-Copies and near copies of one document should not make its own lines boilerplate.
-So each group of them counts as one document. Every text gets a few sketches, each of
-the smallest hashes of three words in two classes; near copies nearly always share one
-of them, and the most common of a text's sketches names its group.
+Near copies of one article share most of its lines, so a host with many of them loses
+them all. To keep one of them, let the first document with a line keep it (``spare_first``).
 """
 
 from __future__ import annotations
@@ -24,9 +22,6 @@ MAX_REPEAT_PERCENT = 50
 MAX_DOCUMENTS = 100
 MIN_LEFT_PERCENT = 20
 
-#: Sketches of each text.
-SKETCHES = 3
-
 _GAP = WORD_GAP.replace("\\", "\\\\")
 
 
@@ -37,7 +32,7 @@ _OWNER = "xxhash64(doc_id IS NULL, doc_id, source IS NULL, source)"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, source, text) as one row a document with its statistics, sketch and hashed lines."""
+    """``docs`` (doc_id, source, text) as one row a document with its statistics and hashed lines."""
     words = docs.selectExpr(
         "doc_id", "source", "xxhash64(text) AS digest", "coalesce(text, '') AS text").selectExpr(
         "doc_id", "digest", "source", "text", f"array_remove(split(text, '{_GAP}'), '') AS words",
@@ -53,13 +48,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "* EXCEPT (hashes)",
         """CASE WHEN n_words > 2 THEN transform(slice(hashes, 1, size(hashes) - 2),
                 (h, i) -> shiftright(xxhash64(h, hashes[i + 1], hashes[i + 2]), 1)) ELSE array() END AS triples""")
-    least = "array_min(filter(triples, h -> pmod(h, {}) = {}))"
-    sketches = ", ".join(f"xxhash64({k}, n_words < 3, {least.format(2 * SKETCHES, 2 * k)}, {least.format(2 * SKETCHES, 2 * k + 1)})"
-                         for k in range(SKETCHES))
     # Each triple's hash and place in one number, so that sorting brings equal triples together.
     placed = triples.selectExpr(
-        "* EXCEPT (triples)", f"array({sketches}) AS sketches",
-        "sort_array(transform(triples, (h, i) -> h - pmod(h, n_words) + i)) AS placed")
+        "* EXCEPT (triples)", "sort_array(transform(triples, (h, i) -> h - pmod(h, n_words) + i)) AS placed")
     repeated = placed.selectExpr(
         "* EXCEPT (placed)",
         """sort_array(transform(filter(placed, (x, i) ->
@@ -73,15 +64,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             AS n_repeat_words""")
 
 
-def _groups(judged: DataFrame) -> DataFrame:
-    """``row_id`` and ``group`` of each row: the most common of its sketches."""
-    sketches = judged.select("row_id", F.explode("sketches").alias("sketch"))
-    return sketches.join(sketches.groupBy("sketch").count(), "sketch").groupBy("row_id").agg(
-        F.max(F.struct("count", "sketch"))["sketch"].alias("group"))
-
-
 def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT,
-                    max_documents: int = MAX_DOCUMENTS, min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
+                    max_documents: int = MAX_DOCUMENTS, min_left_percent: int = MIN_LEFT_PERCENT,
+                    spare_first: bool = False) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, source, text) with its statistics and verdict.
 
     Columns: doc_id; n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words;
@@ -89,18 +74,23 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     (share of the line characters that are boilerplate); kept; digest (a hash of the text, which with
     doc_id names the row); text without its boilerplate lines; and ``row``, if ``docs`` has it.
     The statistics are those of the text as given. ``source`` is the host;
-    documents with a null source form one host. A null text has no words and fails. Repeated
+    documents with a null source form one host. With ``spare_first`` the document with the smallest doc_id (null
+    first) among those that carry a line keeps it, however common the line is. A null text has no words and fails. Repeated
     rows are judged one by one. An empty table gives an empty table.
     """
     judged = materialize(text_statistics(docs).withColumn("row_id", F.monotonically_increasing_id()), "lines")
-    carried = judged.select("row_id", F.explode(F.expr("array_distinct(transform(lines, line -> line.key))")).alias("key"))
-    common = carried.join(_groups(judged), "row_id").select("key", "group").distinct().groupBy("key").count().where(
-        F.col("count") > max_documents).select("key")
-    removed = judged.select("row_id", F.explode("lines").alias("line")).select("row_id", "line.*").join(
-        common, "key").groupBy("row_id").agg(
+    name = F.struct("owner", "digest")
+    carried = judged.select("doc_id", "digest", name.alias("name"), F.explode(
+        F.expr("array_distinct(transform(lines, line -> line.key))")).alias("key"))
+    common = carried.groupBy("key", "digest").agg(F.min(F.struct("doc_id", "name")).alias("first")).groupBy("key").agg(
+        F.count("*").alias("documents"), F.min("first")["name"].alias("first")).where(
+        F.col("documents") > max_documents).select("key", "first")
+    lines = judged.select("row_id", name.alias("name"), F.explode("lines").alias("line")).select("row_id", "name", "line.*")
+    spared = F.lit(spare_first) & (F.col("name") == F.col("first"))
+    removed = lines.join(common, "key").where(~spared).groupBy("row_id").agg(
         F.sum("chars").alias("removed"), F.collect_set("key").alias("gone"))
     total = F.expr("aggregate(lines, 0L, (n, line) -> n + line.chars)")
-    out = judged.withColumn("chars", total).drop("lines", "sketches").join(removed, "row_id", "left")
+    out = judged.withColumn("chars", total).drop("lines").join(removed, "row_id", "left")
     share = F.coalesce(100 * F.col("removed") / F.col("chars"), F.lit(0.0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     verdicts = out.select("owner", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -99,17 +99,43 @@ def test_quality_rules(documents, odd_rows):
     assert {r.doc_id for r in got if r.removed_percent > 0} == {*range(500, 540), 600}
 
 
-def test_lines_of_near_copies_are_no_boilerplate(documents):
-    base = "\n".join(prose(30 + i, 20) for i in range(6))
-    rows = [(i, base + f"\nnumber{i}", "en", "host") for i in range(60)]
-    assert all(r.kept for r in judge_documents(documents(rows), max_documents=10).collect())
-
-
-def test_copies_of_one_page_do_not_hide_a_shared_line(documents):
-    line = "all rights reserved by the host"
-    rows = [(i, f"{prose(i, 60)}\n{line}", "en", "host") for i in range(700, 740)]
-    rows += [(i, f"{prose(699, 60)}\n{line}", "en", "host") for i in range(800, 1000)]
-    assert all(0 < r.removed_percent < 50 for r in judge_documents(documents(rows), max_documents=20).collect())
+def test_common_lines_against_brute_force(documents, odd_rows):
+    r = random.Random(8)
+    common = [f"{prose(900 + i, 12)}" for i in range(30)]
+    rows = [(i, "\n".join([prose(i, r.randint(20, 60)), *r.choices(common[: 1 + i % 30], k=r.randint(0, 12))]), "en", "xy"[i % 2])
+            for i in range(3000, 3300)] + [(4000 + i, common[29] + "\n" + prose(5, 50), "en", "x") for i in range(80)] + odd_rows
+    normal = lambda line: re.sub(r"[\x20\x09-\x0D0-9]+", " ", line.lower()).strip(" ")
+    holders = {}
+    for doc_id, text, _, source, *_ in set(rows):
+        for line in (text or "").split("\n"):
+            holders.setdefault((source, normal(line)), {}).setdefault(text, []).append((doc_id is not None, doc_id or 0))
+    for spare in (False, True):
+        got = {(x.doc_id, x.removed_percent.__round__(6), x.kept, x.text) for x in judge_documents(
+            documents(rows), max_documents=25, spare_first=spare).collect()}
+        want = set()
+        for doc_id, text, _, source, *_ in rows:
+            lines = (text or "").split("\n")
+
+            def gone(line):
+                found = holders[source, normal(line)]
+                first = min(min(ids) for ids in found.values())
+                return bool(words(line)) and len(found) > 25 and not (spare and first == (doc_id is not None, doc_id or 0))
+            chars = sum(len(x) for x in lines if words(x))
+            share = 100 * sum(len(x) for x in lines if gone(x)) / chars if chars else 0.0
+            w = words(text)
+            grams = Counter(zip(w, w[1:], w[2:]))
+            again = {i + k for i in range(len(w) - 2) if grams[tuple(w[i : i + 3])] > 1 for k in range(3)}
+            failed = len(w) < 50 or 100 * len(again) > 50 * len(w)
+            left = text if not share else "\n".join(x for x in lines if not gone(x))
+            want.add((doc_id, round(share, 6), not failed and share <= 80, left or ""))
+        assert {(*g[:3], g[3] or "") for g in got} == want
+
+
+def test_pages_of_boilerplate_are_rejected_but_for_the_first_if_asked(documents):
+    footer = "\n".join(prose(30 + i, 20) for i in range(12))
+    rows = [(i, f"{prose(i, 12)}\n{footer}", "en", "host") for i in range(400)]
+    assert not any(r.kept for r in judge_documents(documents(rows)).collect())
+    assert [r.doc_id for r in judge_documents(documents(rows), spare_first=True).where("kept").collect()] == [0]
 
 
 def test_sharding(documents, odd_rows):

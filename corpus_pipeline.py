@@ -26,8 +26,11 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without their boilerplate lines; ``n_chars`` follows the text."""
-    kept = judge_documents(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).where("kept")
+    """Documents that pass the quality rules, without their boilerplate lines; ``n_chars`` follows the text.
+
+    The first document with a common line keeps it, so of an article with many near copies one is left for the next stage.
+    """
+    kept = judge_documents(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), spare_first=True).where("kept")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(F.col("removed_percent") > 0, F.length("text").cast(

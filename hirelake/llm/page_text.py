@@ -1,21 +1,22 @@
 """Main text of web pages, by the template that the pages of a host share.
 
-Pages of one host come from few templates. Containers that occur on exactly the
-same pages of a host (one occurrence vector) form an equivalence class; the class
-of the page's root holds what every page has. A class is valid when
-its members nest, and the containers of the root's class, nested in each other, are
-the template. The slot to extract is the innermost container of the template that
-holds nearly all text outside menus, adverts and the like.
+Pages of one host come from few templates. Tokens are containers, named by their path of
+tags, and runs of text within them. Those that occur on exactly the same pages of a host (one occurrence
+vector) form an equivalence class. A class is valid when its members nest: text that stands on every page
+that has its container belongs to the template with it, and is removed, be it marked as a
+menu or not. The containers that every page has, nested in each other, lead to the slot to extract: the innermost
+one that holds nearly all text outside menus, adverts and the like.
 
 Occurrence vectors are never gathered: each page adds a hash of its
 number to a fingerprint, combined by exclusive or in each task first, so a host of any
-size costs one row for each kind of container and task.
+size costs one row for each kind of token and task.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,9 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.texts import mix
+from hirelake.session import materialize
 
 #: Share of a host's text, and of each page's, that the slot must hold.
 MIN_SHARE = 0.9
+#: Pages on which text must recur to belong to a template.
+MIN_PAGES = 5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title|select)\b.*?(?:</\1\s*>|\Z)"
@@ -49,6 +53,10 @@ _ASIDE_HINTS = set("ad ads advert advertisement adverts banner breadcrumb breadc
                    "subscribe toolbar widget".split())
 
 
+#: An article's own header holds its headline.
+_HEADERS = set("header masthead".split())
+_ARTICLES = set("article main".split())
+
 #: Readers' comments can outgrow the text that they are about.
 _COMMENTS = set("comment comments disqus".split())
 
@@ -73,7 +81,7 @@ def pieces(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """Each run of text with its containers from outside in, and whether it begins a new block.
 
     Containers are written ``name`` or ``name.class``. Text in menus, adverts, forms, scripts,
-    comments and the like is left out; a form, or an element that only its class, id or role marks
+    comments and the like is left out, but not in the header of an article; a form, or an element that only its class, id or role marks
     as such, is kept if it holds the page's article or most of its text. An end tag without a start is ignored, and one that
     closes an outer element closes what is open inside.
     """
@@ -106,8 +114,10 @@ def pieces(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                     break
         elif name in _CONTAINERS or name in _ASIDE or (match[4] and name in ("span", "p", "li", "td")):
             hints = " ".join("".join(h) for h in _HINT.findall(match[4])).lower() if match[4] else ""
-            marked = name not in ("html", "body", "main", "article") and not _ASIDE_HINTS.isdisjoint(re.split(r"[^a-z]+", hints))
-            aside = name in _ASIDE and name != "form" or not _COMMENTS.isdisjoint(hints.split()) and marked
+            within = any(s[0] in _ARTICLES for s in stack)
+            asides = _ASIDE_HINTS - _HEADERS if within else _ASIDE_HINTS
+            marked = name not in ("html", "body", "main", "article") and not asides.isdisjoint(re.split(r"[^a-z]+", hints))
+            aside = name in _ASIDE and name != "form" and not (within and name == "header") or not _COMMENTS.isdisjoint(hints.split()) and marked
             maybe = not aside and (marked or name == "form")
             if aside or maybe or name in _CONTAINERS:
                 number = match.start() + 1 if maybe or name in ("main", "article") else 0
@@ -126,37 +136,52 @@ def pieces(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             yield path, new_block, text
 
 
-def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprint and text length of each container of each host, summed over a batch."""
+def _text_token(path: tuple[str, ...], text: str) -> str | None:
+    """Name of a run of text in its container; None within an article, whose recurring headings are its own."""
+    if any(role.partition(".")[0] in _ARTICLES for role in path) or not text.strip():
+        return None
+    return f"{'/'.join(path)}\n{hashlib.blake2b(text.strip().encode('utf-8', 'surrogatepass'), digest_size=8).hexdigest()}"
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprint, pages and text length of each token of each host, summed over a batch, and the range of its pages' digests."""
     for batch in batches:
-        prints: dict[tuple[str, str], int] = defaultdict(int)
-        chars: Counter[tuple[str, str]] = Counter()
-        for page_id, host, html in zip(*(batch.column(c).to_pylist() for c in ("page_key", "host", "html"))):
+        found: dict[tuple[str, str], list[int]] = {}
+        for page_id, host, html, digest in zip(*(batch.column(c).to_pylist() for c in ("page_key", "host", "html", "digest"))):
             seen: Counter[str] = Counter()
             for path, _, text in pieces(html or ""):
                 size = len(text.strip())
                 for depth in range(len(path) + 1) if size else ():
                     seen["/".join(path[:depth])] += size
+                token = _text_token(path, text)
+                if token:
+                    seen[token] += size
             page = int(mix(np.array([page_id], np.int64).view(np.uint64))[0])
-            for role, size in seen.items():
-                prints[host, role] ^= page
-                chars[host, role] += size
+            for token, size in seen.items():
+                known = found.setdefault((host, token), [0, 0, 0, digest, digest])
+                known[:] = known[0] ^ page, known[1] + 1, known[2] + size, min(known[3], digest), max(known[4], digest)
+        prints, pages, chars, least, most = zip(*found.values()) if found else ((),) * 5
         yield pa.record_batch({
-            "host": pa.array([k[0] for k in prints], pa.string()), "role": pa.array([k[1] for k in prints], pa.string()),
-            "print": np.array(list(prints.values()), np.uint64).view(np.int64),
-            "chars": pa.array([chars[k] for k in prints], pa.int64())})
+            "host": pa.array([k[0] for k in found], pa.string()), "token": pa.array([k[1] for k in found], pa.string()),
+            "print": np.array(prints, np.uint64).view(np.int64), "pages": pa.array(pages, pa.int64()),
+            "chars": pa.array(chars, pa.int64()), "least": pa.array(least, pa.int64()), "most": pa.array(most, pa.int64())})
 
 
 def _extract(min_share: float):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist()):
+            for html, slot, common in zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "common"))):
                 inner, whole = [], []
                 held_chars = chars = 0
+                common, gap = set(common or ()), False
                 for path, new_block, text in pieces(html or ""):
+                    gap |= new_block
+                    if common and _text_token(path, text) in common:
+                        continue
                     joined, size = "/".join(path), len(text.strip())
-                    whole.append((" " if new_block else "") + text)
+                    whole.append((" " if gap else "") + text)
+                    gap = False
                     chars += size
                     if not slot or joined == slot or joined.startswith(slot + "/"):
                         inner.append(whole[-1])
@@ -168,15 +193,24 @@ def _extract(min_share: float):
     return extract
 
 
-def template_slots(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """For each host the container that holds its pages' main text, written as a path (``slot``)."""
-    keyed = pages.select(F.xxhash64("page_id", "url").alias("page_key"), "host", "html")
-    roles = keyed.mapInArrow(_containers, "host string, role string, print long, chars long").groupBy("host", "role").agg(
-        F.bit_xor("print").alias("print"), F.sum("chars").alias("chars"))
-    root = roles.where("role = ''").select("host", F.col("print").alias("root_print"), F.col("chars").alias("all_chars"))
-    return roles.join(root, "host").where(
+def templates(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+    """For each host the container of its pages' main text (``slot``, a path) and the text that its template repeats (``common``)."""
+    keyed = pages.select(F.xxhash64("page_id", "url").alias("page_key"), "host", "html", F.xxhash64("html").alias("digest"))
+    tokens = materialize(keyed.mapInArrow(
+        _tokens, "host string, token string, print long, pages long, chars long, least long, most long").groupBy("host", "token").agg(
+        F.bit_xor("print").alias("print"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
+        F.min("least").alias("least"), F.max("most").alias("most")), "page-tokens")
+    root = tokens.where("token = ''").select("host", F.col("print").alias("root_print"), F.col("chars").alias("all_chars"))
+    containers = tokens.where(~F.col("token").contains("\n"))
+    slots = containers.join(root, "host").where(
         (F.col("print") == F.col("root_print")) & (F.col("chars") >= min_share * F.col("all_chars"))).groupBy("host").agg(
-        F.max(F.struct(F.length("role"), "role"))["role"].alias("slot"))
+        F.max(F.struct(F.length("token"), "token"))["token"].alias("slot"))
+    # Text on few pages, or on copies of one page only, is no template. What is left is about as much as one page holds.
+    recurring = tokens.where(F.col("token").contains("\n") & (F.col("pages") >= min_pages) & (F.col("least") < F.col("most")))
+    common = recurring.withColumn("container", F.substring_index("token", "\n", 1)).join(containers.select(
+        "host", F.col("token").alias("container"), "print", "pages"), ["host", "container", "print", "pages"]).groupBy("host").agg(
+        F.collect_set("token").alias("common"))
+    return slots.join(common, "host", "full")
 
 
 def main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -185,10 +219,12 @@ def main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks
     are joined by one space in page order. A null or empty page, or one without text outside
     menus and the like, gives an empty text. Pages with a null url form one host. Repeated rows
-    give repeated rows. A page whose text stands to less than ``min_share`` in its host's slot
+    give repeated rows. Text that every page with its container repeats, on MIN_PAGES pages or more, is left out
+    unless it stands in an article. A page whose text stands to less than ``min_share`` in its host's slot
     is taken whole but for its menus, adverts and so on. An empty table gives an empty table.
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    return hosted.join(template_slots(hosted, min_share), "host", "left").select(
-        "page_id", "url", "html", "slot").mapInArrow(_extract(min_share), "page_id long, url string, text string")
+    # Written first, so that Spark knows its size and broadcasts it only if it is small.
+    known = materialize(templates(hosted, min_share), "page-templates")
+    return hosted.join(known, "host", "left").select("page_id", "url", "html", "slot", "common").mapInArrow(_extract(min_share), "page_id long, url string, text string")

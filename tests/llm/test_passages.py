@@ -78,6 +78,26 @@ def test_a_rare_template_keeps_its_article(spark):
     assert got == {i: prose(i, 90) for i in range(20)} | {20: "Head " + prose(20, 90)}
 
 
+@pytest.mark.parametrize("menu,footer", [("<ul><li>Home</li><li><a href='/x'>News</a></li></ul>", "<p>All rights reserved</p>"),
+                                         ("<div>Home | <b>News</b></div>", "<div>Imprint</div>Contact")])
+def test_unmarked_menus_and_footers_go_and_headlines_stay(spark, menu, footer):
+    text = {i: [f"Title {i % 17}", f"Body &amp; more {i}", "Repeated by most" if i % 5 else "or not"] for i in range(20)}
+    plain = [(i, f"https://a.example/{i}", f"<html><body>{menu}<div><h1>{a}</h1><p>{b}<p>{c}</div>{footer}</body></html>") for i, (a, b, c) in text.items()]
+    marked = [(100 + i, f"https://b.example/{i}", f"<body>{menu}<article><header class='entry-header'><h1>{a}</h1></header><h2>Summary</h2><p>{b}<p>{c}"
+               f"</article>{footer}</body>") for i, (a, b, c) in text.items()]
+    copies = [(200 + i, f"https://c.example/{i}", plain[0][2]) for i in range(9)]
+    odd = [(300, None, None), (301, None, ""), (302, "https://d.example", "<p>only one")]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(plain + marked + copies + odd, "page_id long, url string, html string")).collect()}
+    clean = lambda parts: " ".join(parts).replace("&amp;", "&")
+    assert {i: got[i] for i in text} == {i: clean(parts) for i, parts in text.items()}
+    assert {i: got[100 + i] for i in text} == {i: clean([parts[0], "Summary", *parts[1:]]) for i, parts in text.items()}
+    assert all("Body & more 0" in got[200 + i] for i in range(9)) and (got[300], got[301], got[302]) == ("", "", "only one")
+
+
+def test_no_pages(spark):
+    assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_licenses(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/x.c", prose(60, 9)), ("a/b/c/y.c", None),
             ("a/b/z.c", "int a;\n// Licensed under the Apache License, Version 2.0.\n"), ("q.c", "the license of the work"), (None, "")]

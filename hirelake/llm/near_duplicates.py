@@ -140,8 +140,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
         "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>"), "signatures")
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = sets.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    copies = sets.join(nodes, ["set_a", "set_b"])
-    entries = copies.where("doc_id = node").select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    # Only numbers meet on a set that many copies share; the buckets come from the one document that stands for it.
+    copies = sets.select("doc_id", "set_a", "set_b").join(nodes, ["set_a", "set_b"])
+    entries = sets.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_a", "set_b"], "left_semi").select(
+        F.col("doc_id").alias("node"), "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"),
                                            F.count("*").alias("members")).where("centre < last")
     members = materialize(entries.join(shared.drop("last"), "bucket"), "buckets")

@@ -131,11 +131,19 @@ def test_kept_documents_lose_their_boilerplate_lines(spark, documents, folder):
     rows = [(i, f"{line} {i}\n{prose(i, 60)}\n\n{prose(-i, 9)}\n{line}", "en", "host", 7) for i in range(700, 850)]
     rows.append((1, prose(1, 60), "en", "other", 7))
     kept = corpus_pipeline.keep_good(spark, documents(rows), folder).collect()
-    texts = {i: f"{prose(i, 60)}\n\n{prose(-i, 9)}" for i in range(700, 850)}
-    assert sorted(map(tuple, kept)) == [(1, prose(1, 60), "en", "other", 7), *(
+    texts = {i: f"{prose(i, 60)}\n\n{prose(-i, 9)}" for i in range(701, 850)}
+    # The first document with the line keeps it.
+    assert sorted(map(tuple, kept)) == [(1, prose(1, 60), "en", "other", 7), rows[0], *(
         (i, text, "en", "host", len(text)) for i, text in texts.items())]
 
 
+def test_one_of_many_near_copies_stays(spark, documents, folder):
+    article = "\n".join(prose(30 + i, 20) for i in range(10))
+    rows = [(i, f"{article}\n{prose(i, 3)}", "en", "host", 7) for i in range(300)] + [(999, prose(999, 60), "en", "host", 7)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.keep_good(spark, documents(rows), folder), folder)
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[-1]]
+
+
 def test_stages_keep_columns_whatever_their_names(spark, documents, odd_rows, folder):
     extra = ", size string, copies string, digest string, row string, node long, shard string, slot string"
     rows = [*odd_rows, *((i, prose(i, 70), "en", "a") for i in range(80, 90)), (95, prose(70, 30) + " " + prose(71, 40), "en", "a")]

@@ -13,15 +13,20 @@ hold equal strings, so no task sees the whole corpus:
 
 A key that many documents share is thinned out where it arises: of equal keys, and
 of equal stretches, in one batch of documents only the first travels to the key's task.
+If the different stretches of one key still outgrow an array, as they do around a passage
+that stands in very many texts, that task hands them on, divided by the hashes of longer
+runs and in the end by whole strings. Equal strings meet again under each of these keys, and
+no task holds more than about two arrays' worth of passages.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,29 +35,37 @@ from hirelake.llm.texts import blocks, mix, utf8
 from hirelake.session import materialize, shuffle_partitions
 
 LENGTH = 100
-#: Bytes of the runs whose hashes make up a key, as a power of two.
-RUN_POWER = 5
-#: Bytes of passages that one suffix array covers, unless one key has more.
+#: Bytes of the runs whose hashes make up a key.
+RUN = 32
+#: Bytes of passages that one suffix array covers, about.
 ARRAY_BYTES = 4_000_000
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWEST = -(2**63)
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def run_lengths(length: int) -> tuple[int, int, int]:
+    """Bytes of the runs that make up keys: at first, for a key with too many passages, and for the rest."""
+    run = min(RUN, 1 << (length.bit_length() - 1))
+    return run, (run + 3 * length) // 4, length
+
+
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int, run: int) -> tuple[np.ndarray, ...]:
     """First place, last place and key of each stretch of strings of ``length`` bytes that share a key.
 
+    A string's key is the smallest hash of the runs of ``run`` bytes in it.
+
     The last array tells whether a stretch may repeat strings of its own: the run that gave its key
     then occurs in it again after the first occurrence was left behind. Places count from the start of
     ``data``; no string crosses from one text to the next.
     """
-    run = 1 << min(RUN_POWER, length.bit_length() - 1)
     if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
     hashes, width = _CODES[data], 1
     while width < run:
-        hashes = hashes[:-width] * np.uint64(0xD6E8FEB86659FD93) + (hashes[width:] ^ (hashes[width:] >> np.uint64(32)))
-        width *= 2
+        step = min(width, run - width)
+        hashes = hashes[:-step] * np.uint64(0xD6E8FEB86659FD93) + (hashes[step:] ^ (hashes[step:] >> np.uint64(32)))
+        width += step
     hashes = mix(hashes)
     least, span, wanted = hashes, 1, length - run + 1
     while span * 2 <= wanted:
@@ -87,7 +100,7 @@ def _keys(length: int):
             found = []
             for first, last in blocks(offsets):
                 at = offsets[first : last + 1]
-                places, _, values, own = stretches(data[at[0] : at[-1]], at - at[0], length)
+                places, _, values, own = stretches(data[at[0] : at[-1]], at - at[0], length, run_lengths(length)[0])
                 owner = np.searchsorted(at - at[0], places, side="right") - 1
                 found.append((values, docs[first:last][owner], (places - (at - at[0])[owner]) * 2 + own))
             if not found:
@@ -134,7 +147,7 @@ def _passages(length: int):
             seen: dict[bytes, tuple] = {}
             for first, last in blocks(offsets):
                 at = offsets[first : last + 1]
-                starts, ends, keys, _ = stretches(data[at[0] : at[-1]], at - at[0], length)
+                starts, ends, keys, _ = stretches(data[at[0] : at[-1]], at - at[0], length, run_lengths(length)[0])
                 marked = marks[mark_offsets[first] : mark_offsets[last]] + np.repeat(
                     at[:-1] - at[0], np.diff(mark_offsets[first : last + 1]))
                 use = np.isin(starts, marked)
@@ -155,39 +168,70 @@ def _passages(length: int):
     return passages
 
 
-_SPANS = "doc long, digest long, first long, end long"
+def _repeats(length: int, finer: int | None, array_bytes: int):
+    """Repeats among passages in the order of their keys: rows without bytes, one a run of removed strings.
 
-
-def _spans(length: int):
-    """Removed spans (first byte, end) from passages in the order of their keys."""
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        size = 0
+    Where the passages of one key outgrow an array, the first ones with each string come back instead,
+    divided by runs of ``finer`` bytes. Without ``finer``, the strings of a key are equal and only the first is held.
+    """
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, divided = None, None
         for batch in batches:
-            known = batch.column("passage").is_null()
-            if known.true_count:
-                yield _span_rows(*(batch.filter(known).column(c).to_numpy() for c in ("doc", "digest", "place", "strings")), length)
-                batch = batch.filter(known.invert() if hasattr(known, "invert") else pa.compute.invert(known))
-            if not batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            known = pc.is_null(table.column("passage"))
+            yield from table.filter(known).to_batches()
+            table = table.filter(pc.invert(known))
+            if divided is not None:
+                same = pc.equal(table.column("key"), divided)
+                yield from _divided(table.filter(same), length, finer)
+                table = table.filter(pc.invert(same))
+            if not table.num_rows:
                 continue
-            held.append(batch)
-            size += batch.column("passage").nbytes
-            if size >= ARRAY_BYTES:
-                table = pa.Table.from_batches(held).combine_chunks()
-                keys = table.column("key").to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
-                if cut:
-                    yield _search(table.slice(0, cut), length)
-                    table = table.slice(cut)
-                held = table.to_batches()
-                size = sum(b.column("passage").nbytes for b in held)
-        if held:
-            yield _search(pa.Table.from_batches(held), length)
-    return spans
-
-
-def _search(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Spans of the strings in ``table``'s passages that also begin earlier, in the order of doc, digest and place."""
+            held = pa.concat_tables([held, table]) if held is not None else table
+            if held.column("passage").nbytes < array_bytes:
+                continue
+            keys = held.column("key").to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+            if cut:
+                yield _search(held.slice(0, cut), length)[0]
+                held = held.slice(cut)
+            if held.column("passage").nbytes >= array_bytes // 2:
+                found, held = _search(held, length)
+                yield found
+                if finer and held.column("passage").nbytes >= array_bytes // 2:
+                    yield from _divided(held, length, finer)
+                    held, divided = None, int(keys[-1])
+        if held is not None:
+            yield _search(held, length)[0]
+    return repeats
+
+
+def _divided(table: pa.Table, length: int, run: int) -> Iterator[pa.RecordBatch]:
+    """The passages of ``table`` as stretches whose strings share a run of ``run`` bytes."""
+    for batch in table.to_batches(max_chunksize=10_000):
+        data, offsets = utf8(batch.column("passage"))
+        doc, digest, place = (batch.column(c).to_numpy() for c in ("doc", "digest", "place"))
+        for first, last in blocks(offsets):
+            at = offsets[first : last + 1]
+            content = data[at[0] : at[-1]]
+            starts, ends, keys, _ = stretches(content, at - at[0], length, run)
+            owner = np.searchsorted(at - at[0], starts, side="right") - 1
+            content = content.tobytes()
+            yield _rows(keys.view(np.int64), doc[first:last][owner], digest[first:last][owner],
+                        place[first:last][owner] + starts - (at - at[0])[owner], ends - starts + 1,
+                        [content[a : b + length] for a, b in zip(starts.tolist(), ends.tolist())])
+
+
+def _rows(key, doc, digest, place, strings, passage) -> pa.RecordBatch:
+    return pa.record_batch({"key": pa.array(key, pa.int64()), "doc": doc, "digest": digest, "place": place,
+                            "strings": strings, "passage": pa.array(passage, pa.binary())})
+
+
+def _search(table: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
+    """Runs of strings in ``table``'s passages that also begin earlier, in the order of doc, digest and place.
+
+    The second value holds the passages with a string that does not.
+    """
     table = table.sort_by([(c, "ascending") for c in ("doc", "digest", "place")]).combine_chunks()
     doc, digest, place, strings = (table.column(c).to_numpy() for c in ("doc", "digest", "place", "strings"))
     fresh = np.ones(len(doc), bool)  # repeated rows of a table bring a passage twice
@@ -198,16 +242,13 @@ def _search(table: pa.Table, length: int) -> pa.RecordBatch:
     np.add.at(change, (offsets[:-1] + strings)[fresh], -1)
     copies = later_copies(data, np.cumsum(change[:-1]) > 0, length)
     owner = np.searchsorted(offsets, copies, side="right") - 1
+    new = table.filter(pa.array(fresh & (np.bincount(owner, minlength=len(doc)) < strings)))
     opens = np.ones(len(copies), bool)
     opens[1:] = (copies[1:] != copies[:-1] + 1) | (owner[1:] != owner[:-1])
     first = np.flatnonzero(opens)
     count = np.diff(np.append(first, len(copies)))
     owner, at = owner[first], copies[first]
-    return _span_rows(doc[owner], digest[owner], place[owner] + at - offsets[owner], count, length)
-
-
-def _span_rows(doc, digest, first, strings, length: int) -> pa.RecordBatch:
-    return pa.record_batch({"doc": doc, "digest": digest, "first": first, "end": first + strings + length - 1})
+    return _rows([None] * len(at), doc[owner], digest[owner], place[owner] + at - offsets[owner], count, [None] * len(at)), new
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +277,7 @@ def document_key() -> tuple:
     return F.coalesce("doc_id", F.lit(_LOWEST)).alias("doc"), F.xxhash64("text").alias("digest")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """The documents that lose text, each with what is left of it.
 
     Reads doc_id and text of ``docs``. A byte is removed if a string of ``length`` bytes that
@@ -245,7 +286,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     digest (see ``document_key``), n_removed (bytes), n_spans (separate runs) and kept (the other
     bytes; a cut may fall within a character). Documents that aren't returned stay whole: among
     them null, empty and short ones. Rows with equal doc_id and text count as one document; different
-    texts under one doc_id are ordered by their hash.
+    texts under one doc_id are ordered by their hash. ``array_bytes`` bounds the passages a task
+    holds, not the result.
     """
     spark = docs.sparkSession
     texts = docs.select(*document_key(), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
@@ -253,8 +295,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marked = keyed.repartition(shuffle_partitions(spark), "key").sortWithinPartitions("key").mapInArrow(
         _repeated, "doc long, place long").groupBy("doc").agg(F.collect_set("place").alias("places"))
     candidates = materialize(texts.join(marked, "doc"), "candidates")
-    passages = candidates.mapInArrow(_passages(length), _PASSAGES)
-    spans = passages.repartition(shuffle_partitions(spark), "key").sortWithinPartitions("key").mapInArrow(
-        _spans(length), _SPANS).groupBy("doc", "digest").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    passages, repeats = candidates.mapInArrow(_passages(length), _PASSAGES), []
+    for finer in (*run_lengths(length)[1:], None):
+        found = materialize(passages.repartition(shuffle_partitions(spark), "key").sortWithinPartitions("key").mapInArrow(
+            _repeats(length, finer, array_bytes), _PASSAGES), "repeats")
+        repeats.append(found.where("passage IS NULL"))
+        passages = found.where("passage IS NOT NULL")
+        if passages.isEmpty():
+            break
+    spans = reduce(DataFrame.union, repeats).groupBy("doc", "digest").agg(F.collect_list(F.struct(
+        F.col("place").alias("first"), (F.col("place") + F.col("strings") + length - 1).alias("end"))).alias("spans"))
     return candidates.select("doc", "digest", "text").join(spans, ["doc", "digest"]).mapInArrow(
         _cut, "doc long, digest long, n_removed long, n_spans long, kept binary").dropDuplicates(["doc", "digest"])

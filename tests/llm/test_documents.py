@@ -8,7 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from hirelake.llm import repeated_text
 from hirelake.llm.language_id import identify_languages, learn_profiles
 from hirelake.llm.mixing import mix_documents
 from hirelake.llm.near_duplicates import near_duplicates
@@ -16,6 +18,7 @@ from hirelake.llm.quality_classifier import score_documents, train
 from hirelake.llm.quality_rules import judge_documents
 from hirelake.llm.repeated_text import without_repeats
 from hirelake.llm.sharding import shard_documents
+from hirelake.session import materialize
 from tests.llm.conftest import SCHEMA, prose
 
 
@@ -34,7 +37,28 @@ def test_repeated_text(documents):
     shared = prose(10, 40)
     rows = [(1, prose(11, 30) + shared), (2, shared + prose(12, 30)), (3, "é" * 200), (4, shared), (4, shared),
             (5, "short"), (6, None), (7, ""), (None, shared[20:200]), (8, "xyz" * 60 + prose(13, 9))]
-    got = {r.doc: r for r in without_repeats(documents(rows)).collect()}
+    check_repeats(rows, without_repeats(documents(rows)))
+
+
+def test_repeated_text_of_one_passage_in_many_texts(spark, documents, monkeypatch):
+    """The passage's surroundings differ, fill many arrays, and sometimes agree by a few bytes or by many."""
+    passes = []
+    monkeypatch.setattr(repeated_text, "materialize", lambda df, label: passes.append(label) or materialize(df, label))
+    shared = prose(14, 30)
+    rows = [(i, f"{prose(i % 1700, 6)} {i % 10}{shared}{i % 9} {prose(i % 1300, 6)}") for i in range(4000)]
+    rows += rows[:50] + [(7000 + i, "a" * (100 + i)) for i in range(30)]
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "200")
+    try:
+        check_repeats(rows, without_repeats(documents(rows), array_bytes=20_000))
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert passes.count("repeats") == 3
+
+
+def check_repeats(rows, found):
+    got = {r.doc: r for r in found.collect()}
     seen, lowest = set(), -(2**63)
     for doc_id, text in sorted(set(rows), key=lambda r: r[0] if r[0] is not None else lowest):
         data = (text or "").encode()
@@ -181,6 +205,17 @@ def test_mixing(documents, odd_rows):
         assert gap <= max(0.03 * targets[s], max(r.size for r in own) / 2)
 
 
+def test_mixing_and_sharding_keep_every_other_column(documents):
+    names = ["_at", "_arc", "_rank", "_key", "_lot", "arc", "rank", "lot", "n", "document", "of_source"]
+    docs = documents([(i, prose(i, 5), "en", "ab"[i % 2]) for i in range(40)]).select(
+        "*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names),
+        F.struct(F.create_map("lang", "doc_id").alias("map")).alias("nested"))
+    for result, new in ((shard_documents(docs, 3), ["shard", "slot"]),
+                        (mix_documents(docs), ["size", "source_size", "target", "copies"])):
+        assert result.columns == docs.columns + new
+        assert sorted(map(str, result.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+
+
 def test_language_id_on_held_out_documents(documents, odd_rows):
     r = random.Random(5)
     sounds = {"xx": ["ka", "to", "mi", "ra"], "yy": ["schn", "eu", "ßt", "ern"]}

@@ -32,6 +32,10 @@ _GNU = ("This {0} is free software: you can redistribute it and/or modify it und
 _GNU_REST = (" This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
              "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details. You should "
              "have received a copy of the GNU {1} along with this {0}. If not, see <https://www.gnu.org/licenses/>.")
+#: Kinds of Creative Commons licences by the last part of their identifiers.
+_CC_KINDS = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 _CC = ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
        "this Creative Commons {0} 4.0 International Public License (\"Public License\"). To the extent this Public License may "
        "be interpreted as a contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms "
@@ -45,6 +49,8 @@ def _gnu(kind: str, license: str, version: str) -> list[str]:
 
 #: Sentences and headers by which a file commonly states each licence, by SPDX identifier.
 NOTICES = {
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3",
+                 *_gnu("program", "Affero General Public License", "3")],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License.",
@@ -55,11 +61,9 @@ NOTICES = {
                    "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
                    "permissions and limitations under the License."],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "Released under the BSD License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under the Creative Commons Attribution 4.0 International License",
-                  _CC.format("Attribution")],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License",
-                     _CC.format("Attribution-NonCommercial")],
+    **{f"CC-{code}-4.0": [f"Licensed under CC {code} 4.0",
+                          f"Licensed under the Creative Commons {kind} 4.0 International License", _CC.format(kind)]
+       for code, kind in _CC_KINDS.items()},
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
                 *_gnu("program", "General Public License", "2")],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",

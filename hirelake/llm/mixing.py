@@ -125,21 +125,20 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_sha
     words. Documents with a null source form one source. Equal documents may get different
     numbers of copies. Reruns over the same rows agree. An empty table gives an empty table.
     """
-    docs = docs.drop("size", "source_size", "target", "copies", "_lot", "_rank")
-    columns = docs.columns
+    docs = docs.drop("size", "source_size", "target", "copies")
     gap = WORD_GAP.replace("\\", "\\\\")
-    by = F.xxhash64("doc_id", "text")
-    sized = docs.withColumn("size", F.expr(
-        f"CAST(size(array_remove(split(coalesce(text, ''), '{gap}'), '')) AS bigint)")).withColumn(
-        "_key", by).withColumn("_lot", F.pmod(F.xxhash64("_key"), F.lit(LOTS)))
-    groups = materialize(sized.groupBy("source", "size", F.col("_lot").alias("lot")).agg(F.count("*").alias("n")), "sizes")
+    sized = docs.select(
+        F.struct("*").alias("document"), "doc_id", "source", F.xxhash64("doc_id", "text").alias("key"),
+        F.expr(f"CAST(size(array_remove(split(coalesce(text, ''), '{gap}'), '')) AS bigint)").alias("size")).withColumn(
+        "lot", F.pmod(F.xxhash64("key"), F.lit(LOTS)))
+    groups = materialize(sized.groupBy("source", "size", "lot").agg(F.count("*").alias("n")), "sizes")
     targets = source_targets(groups, weights, total_share, max_copies)
     copied = _copies(groups, tilted_rates(groups, targets, max_copies), max_copies).select(
-        F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("lot"), "n", F.col("copies").alias("_copies"))
-    totals = materialize(targets.withColumnRenamed("source", "_of"), "targets")
-    rank = F.row_number().over(Window.partitionBy("source", "size", "_lot").orderBy("_key", "doc_id"))
-    ranked = sized.withColumn("_rank", rank)
-    joined = ranked.join(copied, ranked["source"].eqNullSafe(copied["_source"]) & (ranked["size"] == copied["_size"])
-                         & (ranked["_lot"] == copied["lot"])).join(totals, F.col("source").eqNullSafe(F.col("_of")))
-    copies = F.expr("_copies div n") + (F.col("_rank") <= F.col("_copies") % F.col("n")).cast("long")
-    return joined.select(*(ranked[c] for c in columns), "size", "source_size", "target", copies.alias("copies"))
+        F.col("source").alias("of_source"), F.col("size").alias("of_size"), F.col("lot").alias("of_lot"), "n", "copies")
+    totals = materialize(targets.withColumnRenamed("source", "total_of"), "targets")
+    rank = F.row_number().over(Window.partitionBy("source", "size", "lot").orderBy("key", "doc_id"))
+    joined = sized.withColumn("rank", rank).join(
+        copied, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size"))
+        & (F.col("lot") == F.col("of_lot"))).join(totals, F.col("source").eqNullSafe(F.col("total_of")))
+    copies = F.expr("copies div n") + (F.col("rank") <= F.col("copies") % F.col("n")).cast("long")
+    return joined.select("document.*", "size", "source_size", "target", copies.alias("copies"))

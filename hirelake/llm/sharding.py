@@ -68,14 +68,14 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, slack: float = 0.0) -
     replaced. Documents with a null doc_id share a place on the ring, as do repeated
     rows; both are divided by rank like any others. An empty table gives an empty table.
     """
-    docs = docs.drop("shard", "slot", "_at", "_arc", "_rank")
-    at = F.xxhash64("doc_id")
-    others = [F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith("map")]
-    order = Window.partitionBy("_arc").orderBy("_at", F.xxhash64(*others))
-    ranked = materialize(docs.withColumn("_at", at).withColumn(
-        "_arc", F.shiftrightunsigned("_at", 48)).withColumn("_rank", F.row_number().over(order) - 1), "arcs")
-    counts = {r[0]: r[1] for r in ranked.groupBy("_arc").count().collect()}
+    docs = docs.drop("shard", "slot")
+    others = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]  # maps have no hash
+    placed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id").alias("at"), F.xxhash64(*others).alias("tie"))
+    order = Window.partitionBy("arc").orderBy("at", "tie")
+    ranked = materialize(placed.withColumn("arc", F.shiftrightunsigned("at", 48)).select(
+        "document", "arc", (F.row_number().over(order) - 1).alias("rank")), "arcs")
+    counts = {r[0]: r[1] for r in ranked.groupBy("arc").count().collect()}
     pieces = docs.sparkSession.createDataFrame(
-        place_counts(counts, shards, slack), "_arc long, _from long, _to long, shard int, _slot long")
-    return ranked.join(F.broadcast(pieces), "_arc").where("_rank >= _from AND _rank < _to").select(
-        *(ranked[c] for c in docs.columns), "shard", (F.col("_slot") + F.col("_rank") - F.col("_from")).alias("slot"))
+        place_counts(counts, shards, slack), "arc long, first long, end long, shard int, first_slot long")
+    return ranked.join(F.broadcast(pieces), "arc").where("rank >= first AND rank < end").select(
+        "document.*", "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot"))

@@ -115,6 +115,8 @@ def test_license_texts_headers_and_spdx_lines(spark):
     wanted |= {"a.c": ("MIT", "// SPDX-License-Identifier: MIT\nint a;"), "b.c": ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
                "c.c": ("Apache-2.0", "# Copyright 2020 Foo. Licensed under the Apache License, Version 2.0."),
                "d.c": ("GPL-2.0", f"/* Foo, a tool for bars\n * Copyright 2020 Foo\n *\n * {header}\n */\nint a;"),
+               "f.c": ("AGPL-3.0", "/* Copyright 2020 Foo\n\n" + known_texts()["AGPL-3.0"][2] + "\n*/\nint a;"),
+               "g.c": ("CC-BY-SA-4.0", "# Licensed under CC BY-SA 4.0"),
                "e.c": (None, "You need permission to enter the hall.")}
     files = spark.createDataFrame([(path, text) for path, (_, text) in wanted.items()], "path string, text string")
     assert {r.path: r.license for r in scan_licenses(files).collect()} == {path: name for path, (name, _) in wanted.items()}

@@ -38,7 +38,7 @@ LENGTH = 100
 #: Bytes of the runs whose hashes make up a key.
 RUN = 32
 #: Bytes of passages that one suffix array covers, about.
-ARRAY_BYTES = 4_000_000
+ARRAY_BYTES = 2_000_000
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWEST = -(2**63)

@@ -3,10 +3,16 @@
 Every choice of "the latest record" is a keyed aggregate (``max_by`` over the
 fetch time, fetch id and position), partially aggregated map-side; surrogate
 keys come from the gap-free global numbering, so reruns give the same keys.
+
+Records are wide, and a pair of ``employer_id`` and ``vac_outid`` names one latest record. So
+duplicates, numbers and stored keys are worked out for the pairs alone and joined to the records at the end: all
+these joins use the pair, so the records are shuffled once for them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +25,8 @@ from hirelake.session import materialize
 RECORD_FIELDS = ["vac_outid", "vac_name", "vac_url", "sal_from", "sal_to", "sal_currency", "sal_gross",
                  "area_name", "address", "vac_requirements"]
 
+PAIR = ["employer_id", "vac_outid"]
+
 QUARANTINE_COLUMNS = ["fetch_id", "request_key", "page", "pos", "employer_id", "reasons", *RECORD_FIELDS]
 
 
@@ -37,6 +45,13 @@ def latest_per(df: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in carried])
 
 
+def join_same(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys``, with NULL equal to NULL."""
+    renamed = others.withColumnsRenamed({k: f"_other_{k}" for k in keys})
+    equal = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys])
+    return rows.join(renamed, equal, how).drop(*[f"_other_{k}" for k in keys])
+
+
 def split_loadable(records: DataFrame, employers: DataFrame, rates: DataFrame,
                    host: str = BOARD_HOST) -> tuple[DataFrame, DataFrame]:
     """Loadable vacancy rows (without keys) and quarantined records with their reasons.
@@ -45,23 +60,20 @@ def split_loadable(records: DataFrame, employers: DataFrame, rates: DataFrame,
     vac_outid) the latest record wins; a non-NULL URL held by more than one
     remaining pair sends all of them to quarantine as 'duplicate_url'.
 
-    The latest pairs, flagged for shared URLs, are written once to the
-    checkpoint folder: the loadable rows and the duplicates both read that copy,
-    so the pairing and its two shuffles run once for both outputs.
+    The latest records are written once to the checkpoint folder, and so are the pairs that share a URL,
+    which are usually few: the loadable rows and the duplicates both read these copies.
     """
     checked = quarantine(records, employers, rates, host)
     bad = checked.where(~F.col("good")).withColumn("employer_id", F.lit(None).cast("long"))
     good = checked.where(F.col("good")).drop("good", "reasons")
     paired = attach_records(good, employers, host)
     carried = ["fetched_at", "fetch_id", "pos", "request_key", "page", *RECORD_FIELDS]
-    latest = latest_per(paired, ["employer_id", "vac_outid"], carried)
-    shared = (latest.where(F.col("vac_url").isNotNull()).groupBy("vac_url")
-              .agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
-              .select("vac_url", F.lit(True).alias("_shared")))
-    flagged = materialize(latest.join(shared, "vac_url", "left"), "latest-pairs")
-    duplicates = (flagged.where(F.col("_shared").isNotNull())
-                  .withColumn("reasons", F.array(F.lit("duplicate_url"))))
-    loadable = flagged.where(F.col("_shared").isNull()).drop("_shared")
+    latest = materialize(latest_per(paired, PAIR, carried), "latest-pairs")
+    named = latest.where(F.col("vac_url").isNotNull()).select(*PAIR, "vac_url")
+    shared = named.groupBy("vac_url").agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
+    clashing = materialize(named.join(shared, "vac_url", "left_semi").select(*PAIR), "shared-urls")
+    duplicates = join_same(latest, clashing, PAIR, "left_semi").withColumn("reasons", F.array(F.lit("duplicate_url")))
+    loadable = join_same(latest, clashing, PAIR, "left_anti")
     quarantined = bad.select(*QUARANTINE_COLUMNS).unionByName(duplicates.select(*QUARANTINE_COLUMNS))
     return loadable, quarantined
 
@@ -81,8 +93,8 @@ def load_vacancy_rows(records: DataFrame, employers: DataFrame, rates: DataFrame
                       host: str = BOARD_HOST) -> tuple[DataFrame, DataFrame]:
     """Loadable rows with surrogate keys in (employer_id, vac_outid) order, and the quarantine."""
     loadable, quarantined = split_loadable(records, employers, rates, host)
-    keyed = with_vacancy_keys(loadable, [F.col("employer_id").asc(), F.col("vac_outid").asc()])
-    return keyed, quarantined
+    keys = with_vacancy_keys(loadable.select(*PAIR), [F.col(k).asc() for k in PAIR])
+    return join_same(loadable, keys, PAIR), quarantined
 
 
 def latest_employers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,8 +125,8 @@ def append_rows(loadable: DataFrame, stored: DataFrame) -> tuple[DataFrame, Data
     return keyed, clash.select(*QUARANTINE_COLUMNS)
 
 
-def merge_rows(crawl: DataFrame, stored: DataFrame) -> DataFrame:
-    """Upsert by vac_outid: stored rows whose id the crawl lacks stay; crawl rows replace the rest.
+def merge_rows(crawl: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert by vac_outid: the stored rows whose id the crawl lacks, which stay, and the crawl rows, which replace the rest.
 
     A crawl row takes over the vac_id of a stored row with its vac_outid and employer_id. Failing that, the
     only crawl row of a vac_outid takes over the smallest vac_id stored for it. Others get fresh keys after the
@@ -124,14 +136,13 @@ def merge_rows(crawl: DataFrame, stored: DataFrame) -> DataFrame:
     any_id = stored.groupBy("vac_outid").agg(F.min("vac_id").alias("_any"))
     per_id = crawl.groupBy("vac_outid").agg(F.count(F.lit(1)).alias("_rows"))
     kept = stored.join(per_id.select("vac_outid"), "vac_outid", "left_anti")
-    matched = materialize(crawl.drop("vac_id").join(own, ["vac_outid", "employer_id"], "left").join(per_id, "vac_outid").join(
-        any_id, "vac_outid", "left").withColumn(
-        "vac_id", F.coalesce("_own", F.when(F.col("_rows") == 1, F.col("_any")))), "matched-crawl")
+    matched = materialize(crawl.select(*PAIR).join(own, ["vac_outid", "employer_id"], "left").join(per_id, "vac_outid").join(
+        any_id, "vac_outid", "left").select(
+        *PAIR, F.coalesce("_own", F.when(F.col("_rows") == 1, F.col("_any"))).alias("vac_id")), "matched-keys")
     top = stored.agg(F.coalesce(F.max("vac_id"), F.lit(0)).alias("m")).scalar()
-    fresh = with_vacancy_keys(matched.where("vac_id IS NULL"), [F.col("employer_id").asc(), F.col("vac_outid").asc()], top)
-    return (vacancy_table(kept)
-            .unionByName(vacancy_table(matched.where("vac_id IS NOT NULL")))
-            .unionByName(vacancy_table(fresh)))
+    fresh = with_vacancy_keys(matched.where("vac_id IS NULL").select(*PAIR), [F.col(k).asc() for k in PAIR], top)
+    keys = matched.where("vac_id IS NOT NULL").unionByName(fresh)
+    return vacancy_table(kept), vacancy_table(join_same(crawl.drop("vac_id"), keys, PAIR))
 
 
 def merge_employers(employers: DataFrame, vacancies: DataFrame) -> tuple[DataFrame, DataFrame]:

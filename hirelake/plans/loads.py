@@ -39,13 +39,10 @@ def input_identity(spark: SparkSession, data_dir: str, table: str) -> str:
     return hashlib.sha1(f"{data_dir}|{table}|{seen[0]}|{seen[1]}".encode()).hexdigest()
 
 
-def _require_valid(employers: DataFrame, rates: DataFrame, loaded: DataFrame | None = None):
-    """A check of the written vacancies, or of those whose ``vac_outid`` is in ``loaded``; other tables' faults don't count."""
+def _require_valid(employers: DataFrame, rates: DataFrame):
+    """A check of the newly written vacancies; other tables' faults don't count."""
     def check(written: dict[str, DataFrame]) -> None:
-        rows = written["vacancies"]
-        if loaded is not None:
-            rows = rows.join(loaded.select("vac_outid").distinct(), "vac_outid", "left_semi")
-        violations = Q.validate_stored_tables(employers, rows, rates).where("table_name = 'vacancies'")
+        violations = Q.validate_stored_tables(employers, written["vacancies"], rates).where("table_name = 'vacancies'")
         found = violations.limit(20).collect()
         if found:
             raise ValidationError(f"loaded vacancies break table rules {violations.count()} times, among them: " + "; ".join(
@@ -115,8 +112,9 @@ def upsert_vacancy_crawl(spark: SparkSession, data_dir: str, store_dir: str | No
     employers, rates, stored = current_tables(spark, data_dir, store_dir, "employers", "exchange_rate", "vacancies")
     records = materialize(I.vacancy_records(read_table(spark, data_dir, "vacancy_pages")), "crawl-records")
     crawl, quarantined = L.load_vacancy_rows(records, employers, rates)
-    return publish(spark, store_dir, {"vacancies": L.merge_rows(crawl, stored), "vacancy_quarantine": quarantined},
-                   check=_require_valid(employers, rates, loaded=crawl))["vacancies"]
+    kept, merged = L.merge_rows(crawl, stored)
+    return publish(spark, store_dir, {"vacancies": merged, "vacancy_quarantine": quarantined},
+                   check=_require_valid(employers, rates), unchanged={"vacancies": kept})["vacancies"]
 
 
 @releasing_copies

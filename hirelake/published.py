@@ -46,20 +46,25 @@ def current_tables(spark: SparkSession, data_dir: str, store_dir: str | None, *n
 
 def publish(spark: SparkSession, store_dir: str | None, frames: Mapping[str, DataFrame],
             check: Callable[[dict[str, DataFrame]], None] | None = None, label: str = "load",
-            behind: Mapping[str, list[str]] | None = None) -> dict[str, DataFrame]:
+            behind: Mapping[str, list[str]] | None = None,
+            unchanged: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Write ``frames`` as the new version of their tables; return them as written.
 
     ``check`` gets the written tables and may raise, which leaves the version before in place. ``behind``
-    names folders that a table keeps in front of the new rows. Without a store the tables go to a folder
+    names folders that a table keeps in front of the new rows; ``unchanged`` has rows that it keeps from the version before,
+    which are written beside the new ones and not checked again. Without a store the tables go to a folder
     of their own under the shared checkpoint folder, where no other job looks for them.
     """
     folder = f"{store_dir}/data/{label}-{uuid.uuid4().hex}" if store_dir else scratch_path(spark, label)
+    kept = {name: f"{folder}/{name}-unchanged" for name in unchanged or {}}
+    for name, path in kept.items():
+        unchanged[name].write.mode("errorifexists").parquet(path)
     for name, frame in frames.items():
         frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
     read = lambda name, paths: spark.read.schema(frames[name].schema).parquet(*paths)
     if check is not None:
         check({name: read(name, [f"{folder}/{name}"]) for name in frames})
-    paths = {name: [*(behind or {}).get(name, []), f"{folder}/{name}"] for name in frames}
+    paths = {name: [*(behind or {}).get(name, []), *([kept[name]] if name in kept else []), f"{folder}/{name}"] for name in frames}
     if store_dir:
         last, tables = _current(spark, store_dir)
         spark.createDataFrame([(last + 1, tables | paths)], _VERSION).coalesce(1).write.mode("errorifexists").json(

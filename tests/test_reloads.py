@@ -6,6 +6,7 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hirelake.operators.loads import crawl_changes
 from hirelake.operators.rates import MissingCurrencyError, check_currencies_known
@@ -75,6 +76,22 @@ def test_stream_keeps_published_keys(spark, tmp_path):
         seen = keys
 
 
+def test_upsert_copies_whole_records_twice_at_most(spark, tmp_path, monkeypatch):
+    put(spark, tmp_path, "employers", [(1, 7, "Company", "https://jobs.example/employer/7")])
+    put(spark, tmp_path, "exchange_rate", [("RUR", 1.0)])
+    put(spark, tmp_path, "vacancies", [])
+    put(spark, tmp_path, "vacancy_pages", [vacancy_page(1, 51, 52)])
+    copied, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        if "vac_requirements" in writer._df.columns and not path.startswith(str(tmp_path)):
+            copied.append(path)
+        return write(writer, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    assert loads.upsert_vacancy_crawl(spark, str(tmp_path), str(tmp_path / "store")).count() == 2
+    assert 1 <= len(copied) <= 2
+
+
 def test_every_missing_currency_is_named(spark):
     codes = [f"C{i:02}" for i in range(70)]
     with pytest.raises(MissingCurrencyError) as error:

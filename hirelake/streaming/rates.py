@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.operators.rates import newest_rates, parse_dictionaries
 from hirelake.published import publish
 from hirelake.schemas import CURRENCY_DICTS
-from hirelake.streaming.pages import parse_landed
+from hirelake.streaming.pages import FILES_PER_TRIGGER, parse_landed
 
 
-def stream_exchange_rates(spark: SparkSession, landing: str, store_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_exchange_rates(spark: SparkSession, landing: str, store_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Take in every dictionary response that landed since the last run; return the current rate table, as published."""
     responses = parse_landed(spark, landing, CURRENCY_DICTS, parse_dictionaries, f"{store_dir}/parsed/currency_dicts",
                              f"{store_dir}/progress/currency_dicts", files_per_trigger)

@@ -76,6 +76,14 @@ def test_stream_keeps_published_keys(spark, tmp_path):
         seen = keys
 
 
+def test_stream_takes_in_files_that_landed_together_at_once(spark, tmp_path):
+    pages = spark.createDataFrame([employer_page(n, n) for n in range(6)], TABLE_SCHEMAS["employer_pages"])
+    pages.repartition(6, "fetch_id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "landing"))
+    assert stream_employer_pages(spark, str(tmp_path / "landing"), str(tmp_path / "store")).count() == 6
+    batches = (tmp_path / "store" / "progress" / "employer_pages" / "commits").glob("[0-9]*")
+    assert len(list(batches)) == 1
+
+
 def test_upsert_copies_whole_records_twice_at_most(spark, tmp_path, monkeypatch):
     put(spark, tmp_path, "employers", [(1, 7, "Company", "https://jobs.example/employer/7")])
     put(spark, tmp_path, "exchange_rate", [("RUR", 1.0)])
